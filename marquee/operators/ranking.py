@@ -13,20 +13,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Ratings are summed as exact decimals so a mean does not depend on the order
-# in which partial sums meet; 18 decimals keep every digit of a rating that
-# passed through a 32-bit float.
-RATING_DECIMAL = "decimal(38,18)"
+# Ratings are summed as whole multiples of 1e-12, in exact decimals, so a mean
+# does not depend on the order in which partial sums meet, and two names with
+# the same true mean always tie. Twelve places keep a rating that passed
+# through a 32-bit float (7.099999904632568) to within 5e-13.
+RATING_SCALE = 10**12
 
 
-def exact_sum(c: Column) -> Column:
-    """Sum of a double column as an exact decimal, independent of summation order."""
-    return F.sum(c.cast(RATING_DECIMAL))
+def scaled_sum(c: Column) -> Column:
+    """Exact sum of a rating column, each value rounded to a multiple of 1/RATING_SCALE."""
+    return F.sum(F.round(c * F.lit(float(RATING_SCALE))).cast("decimal(38,0)"))
 
 
-def exact_mean(decimal_sum: Column, count: Column) -> Column:
-    """A mean from an exact decimal sum and a count; NULL when the count is zero."""
-    return F.when(count > 0, (decimal_sum / count).cast("double"))
+def exact_mean(scaled: Column, count: Column) -> Column:
+    """A mean from a ``scaled_sum`` and a count: one double division; NULL when the count is zero."""
+    return F.when(count > 0, scaled.cast("double") / (count.cast("double") * F.lit(float(RATING_SCALE))))
 
 
 def score_order(score: str = "score", name: str = "name") -> list[Column]:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from marquee.assets import NAME_BASICS, TITLE_BASICS, TITLE_PRINCIPALS, TITLE_RATINGS, Asset
 from marquee.operators.cleaning import typed
-from marquee.operators.ranking import exact_mean, exact_sum, score_order, with_positions
+from marquee.operators.ranking import exact_mean, scaled_sum, score_order, with_positions
 
 ACTING_CATEGORIES = ("actor", "actress")
 DEFAULT_PROFESSION = "actor"
@@ -109,7 +109,7 @@ def leaderboard_from_view(view: DataFrame, profession: str | None = None) -> Dat
     return (
         rows.groupBy("name")
         .agg(
-            exact_mean(exact_sum(F.col("averagerating")), F.count("averagerating")).alias("score"),
+            exact_mean(scaled_sum(F.col("averagerating")), F.count("averagerating")).alias("score"),
             F.count_distinct("tconst").alias("number_of_titles_as_principal"),
             F.sum("runtimeminutes").cast("bigint").alias("total_runtime_minutes"),
         )
@@ -124,7 +124,7 @@ def title_measures(rated: DataFrame) -> DataFrame:
     key check) contributes every pairing, as the view would.
     """
     return rated.groupBy("tconst").agg(
-        exact_sum(F.col("averagerating")).alias("rating_sum"),
+        scaled_sum(F.col("averagerating")).alias("rating_sum"),
         F.count("averagerating").alias("ratings"),
         F.sum("runtimeminutes").alias("runtime_sum"),
     )

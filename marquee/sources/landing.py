@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from marquee.assets import ASSETS, LANDED_AT, SNAPSHOT_DATE, Asset
+from marquee.assets import ASSETS, LANDED_AT, SNAPSHOT_DATE, TITLE_RATINGS, Asset
 from marquee.functions.records import asset_label, date_label, dump_path
+from marquee.session import scratch_folder
 from marquee.sources.dumps import landing_manifest, read_all_raw, read_day_dumps
 
 
@@ -37,7 +38,7 @@ def landing_counts(raws: Mapping[Asset, DataFrame]) -> DataFrame:
     return out
 
 
-def landing_audit(raws: Mapping[Asset, DataFrame]) -> DataFrame:
+def audit_landings(raws: Mapping[Asset, DataFrame]) -> DataFrame:
     """Every landing with its line count, whether it is in force, and how it compares to the one in force.
 
     The window runs over the landing counts, one row per landing, not over
@@ -57,7 +58,7 @@ def landing_audit(raws: Mapping[Asset, DataFrame]) -> DataFrame:
     )
 
 
-def snapshot_labels(raws: Mapping[Asset, DataFrame]) -> DataFrame:
+def label_days(raws: Mapping[Asset, DataFrame]) -> DataFrame:
     """Storage labels of every asset and day present: asset, snapshot_date, asset_label, date_label, path."""
     days = landing_manifest(raws).select("asset", SNAPSHOT_DATE)
     return days.select(
@@ -140,25 +141,28 @@ def store_summary(spark: SparkSession, store: str, assets=ASSETS) -> DataFrame:
 # -- jobs over a folder of landed raw tables ----------------------------------------
 
 
-def snapshot_land(spark: SparkSession, root: str, store: str) -> DataFrame:
-    """Land every asset's dumps from the raw tables under ``root`` into ``store``; returns the store summary."""
+def snapshot_land(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Land every asset's dumps from the raw tables under ``root`` into ``store``; returns the store summary.
+
+    ``store`` defaults to a new folder under the session's checkpoint folder.
+    """
+    store = store or scratch_folder(spark, "landing-store")
     for asset, raw in read_all_raw(spark, root).items():
         land(spark, raw, store, asset)
     return store_summary(spark, store)
 
 
-def snapshot_read(spark: SparkSession, root: str, day=None, asset: Asset | None = None) -> DataFrame:
+def snapshot_read(spark: SparkSession, root: str, day=None, asset: Asset = TITLE_RATINGS) -> DataFrame:
     """Exactly one day's dump of one asset (ratings by default), every field as raw text."""
-    from marquee.assets import TITLE_RATINGS
-
-    asset = asset or TITLE_RATINGS
     dumps, _ = read_day_dumps(spark, root, (asset,), day)
     return dumps[asset].select(*asset.raw_columns, SNAPSHOT_DATE, LANDED_AT)
 
 
-def snapshot_labels_job(spark: SparkSession, root: str) -> DataFrame:
-    return snapshot_labels(read_all_raw(spark, root))
+def snapshot_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Storage labels of every landed asset and day."""
+    return label_days(read_all_raw(spark, root))
 
 
-def landing_audit_job(spark: SparkSession, root: str) -> DataFrame:
-    return landing_audit(read_all_raw(spark, root))
+def landing_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every landing of every asset and day with its line count and whether it is in force."""
+    return audit_landings(read_all_raw(spark, root))
