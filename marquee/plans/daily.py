@@ -22,7 +22,7 @@ from marquee.operators.cleaning import distinct_rows as _distinct_rows
 from marquee.operators.cleaning import type_fields, typed
 from marquee.operators.ranking import score_order, with_positions
 from marquee.plans import credits as C
-from marquee.sources.dumps import read_all_raw, read_day_dumps
+from marquee.sources.dumps import latest_days, read_all_raw, read_day_dumps
 
 Day = dt.date | str | None
 
@@ -253,15 +253,33 @@ def leaderboard_json(spark: SparkSession, root: str, profession: str | None = "a
 # -- day-to-day changes -----------------------------------------------------------
 
 
-def title_changes(spark: SparkSession, root: str, day_a: Day = "2027-01-02", day_b: Day = "2027-01-03") -> DataFrame:
-    """Titles added, removed or changed between two days' typed title dumps: tconst, change."""
+def _two_latest(spark: SparkSession, root: str, asset, day_a: Day, day_b: Day) -> tuple[Day, Day]:
+    """The given days, else the asset's two latest landed days (older first)."""
+    if day_a is not None and day_b is not None:
+        return day_a, day_b
+    days = latest_days(read_all_raw(spark, root, (asset,)), 2)[asset]
+    if len(days) < 2:
+        raise ValueError(f"{asset.name} has fewer than two landed days")
+    return day_a or days[0], day_b or days[1]
+
+
+def title_changes(spark: SparkSession, root: str, day_a: Day = None, day_b: Day = None) -> DataFrame:
+    """Titles added, removed or changed between two days' typed title dumps: tconst, change.
+
+    The days default to the title asset's two latest landed days.
+    """
+    day_a, day_b = _two_latest(spark, root, TITLE_BASICS, day_a, day_b)
     a = _tables(spark, root, day_a, assets=(TITLE_BASICS,))["titles"]
     b = _tables(spark, root, day_b, assets=(TITLE_BASICS,))["titles"]
     return keyed_set_changes(a, b, "tconst")
 
 
-def rating_changes(spark: SparkSession, root: str, day_a: Day = "2027-01-02", day_b: Day = "2027-01-03") -> DataFrame:
-    """How each title's rating and votes moved between two days' typed rating dumps."""
+def rating_changes(spark: SparkSession, root: str, day_a: Day = None, day_b: Day = None) -> DataFrame:
+    """How each title's rating and votes moved between two days' typed rating dumps.
+
+    The days default to the rating asset's two latest landed days.
+    """
+    day_a, day_b = _two_latest(spark, root, TITLE_RATINGS, day_a, day_b)
     a = _tables(spark, root, day_a, assets=(TITLE_RATINGS,))["ratings"]
     b = _tables(spark, root, day_b, assets=(TITLE_RATINGS,))["ratings"]
     return rating_moves(a, b)

@@ -451,3 +451,51 @@ def snapshot_read_sql(day: str | None = None) -> str:
 
 
 SNAPSHOT_READ_SQL = snapshot_read_sql()
+
+
+# -- loads and exports ------------------------------------------------------------
+
+
+def full_refresh_sql(day: str | None = None) -> str:
+    long_ids = {
+        "titles": "length(tconst) > 255",
+        "ratings": "length(tconst) > 255",
+        "credits": "length(tconst) > 255 OR length(nconst) > 255",
+        "people": "length(nconst) > 255 OR length(tconst) > 255",
+    }
+    parts = []
+    for alias, (_, asset) in RAW_TABLES.items():
+        if alias in ("titles", "ratings"):
+            bad = (
+                f"(SELECT CAST(coalesce(sum(n), 0) AS BIGINT) FROM (SELECT tconst, count(*) AS n FROM {alias} "
+                f"GROUP BY tconst) k WHERE tconst IS NULL OR n > 1)"
+            )
+        else:
+            bad = "CAST(0 AS BIGINT)"
+        parts.append(
+            f"SELECT '{asset}' AS asset, (SELECT max(landed_at) FROM {alias}_dump) AS landed_at, "
+            f"(SELECT count(*) FROM {alias}_dump) AS rows_read, (SELECT count(*) FROM {alias}) AS rows_loaded, "
+            f"{bad} AS bad_keys, (SELECT count(*) FROM {alias} WHERE {long_ids[alias]}) AS long_ids"
+        )
+    return with_typed(
+        list(RAW_TABLES),
+        day,
+        f", m AS ({' UNION ALL '.join(parts)})\n"
+        f"SELECT asset, {day_sql(day, list(RAW_TABLES))} AS snapshot_date, landed_at, rows_read, rows_loaded, "
+        "bad_keys, long_ids, bad_keys = 0 AND long_ids = 0 AS passed, "
+        "bool_and(bad_keys = 0 AND long_ids = 0) OVER () AS published FROM m",
+    )
+
+
+FULL_REFRESH_SQL = full_refresh_sql()
+
+
+def tsv_scan_sql(day: str | None = None) -> str:
+    raw = [c for c, _ in TYPED_COLUMNS["titles"]]
+    ragged = " OR ".join(f"{c} IS NULL" for c in raw)
+    cols = ", ".join(f"{fn(c)} AS {c}" for c, fn in TYPED_COLUMNS["titles"])
+    d = day_sql(day, ["titles"])
+    return f"WITH {dump_cte('titles', d)}\nSELECT {cols}, ({ragged}) AS ragged FROM titles_dump"
+
+
+TSV_SCAN_SQL = tsv_scan_sql()

@@ -105,6 +105,14 @@ def landings_in_force(
     return out
 
 
+def latest_days(raws: Mapping[Asset, DataFrame], n: int = 2) -> dict[Asset, list[dt.date]]:
+    """The ``n`` latest landed days of each asset, oldest first (from the small landing manifest)."""
+    by_asset: dict[str, set[dt.date]] = {}
+    for r in landing_manifest(raws).collect():
+        by_asset.setdefault(r["asset"], set()).add(r[SNAPSHOT_DATE])
+    return {a: sorted(by_asset.get(a.name, set()))[-n:] for a in raws}
+
+
 def select_landing(raw: DataFrame, landing: Landing | None) -> DataFrame:
     """The rows of one landing, keeping every raw column."""
     if landing is None:
