@@ -27,7 +27,8 @@ from marquee.sources.dumps import latest_days, read_all_raw, read_day_dumps
 Day = dt.date | str | None
 
 
-def _tables(spark: SparkSession, root: str, day: Day, profile: str = "clean", assets=ASSETS) -> dict[str, DataFrame]:
+def typed_tables(spark: SparkSession, root: str, day: Day = None, profile: str = "clean", assets=ASSETS) -> dict[str, DataFrame]:
+    """The typed tables of a day's dumps, keyed titles, ratings, credits and people (those of ``assets``)."""
     dumps, _ = read_day_dumps(spark, root, assets, day)
     full = {a: dumps.get(a) for a in ASSETS}
     out = {}
@@ -42,22 +43,22 @@ def _tables(spark: SparkSession, root: str, day: Day, profile: str = "clean", as
 
 def clean_titles(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
     """One day's title dump typed into the title table; every line kept."""
-    return _tables(spark, root, day, assets=(TITLE_BASICS,))["titles"]
+    return typed_tables(spark, root, day, assets=(TITLE_BASICS,))["titles"]
 
 
 def clean_ratings(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
     """One day's rating dump typed into the ratings table; every line kept."""
-    return _tables(spark, root, day, assets=(TITLE_RATINGS,))["ratings"]
+    return typed_tables(spark, root, day, assets=(TITLE_RATINGS,))["ratings"]
 
 
 def clean_credits(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
     """One day's credit dump typed into the credits table; every category and repeat kept."""
-    return _tables(spark, root, day, assets=(TITLE_PRINCIPALS,))["credits"]
+    return typed_tables(spark, root, day, assets=(TITLE_PRINCIPALS,))["credits"]
 
 
 def clean_people(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
     """One day's people dump typed, one row per listed known-for title."""
-    return _tables(spark, root, day, assets=(NAME_BASICS,))["people"]
+    return typed_tables(spark, root, day, assets=(NAME_BASICS,))["people"]
 
 
 def distinct_rows(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
@@ -86,7 +87,7 @@ def widen_rating(spark: SparkSession, root: str) -> DataFrame:
 
 def primary_key_check(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
     """Title and rating keys that are NULL or repeated on the day: asset, tconst, rows."""
-    t = _tables(spark, root, day, assets=(TITLE_BASICS, TITLE_RATINGS))
+    t = typed_tables(spark, root, day, assets=(TITLE_BASICS, TITLE_RATINGS))
     return checks.key_violations(t["titles"], TITLE_BASICS).unionByName(
         checks.key_violations(t["ratings"], TITLE_RATINGS)
     )
@@ -94,7 +95,7 @@ def primary_key_check(spark: SparkSession, root: str, day: Day = None) -> DataFr
 
 def length_check(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
     """Ids over the stored length limit in the day's typed tables."""
-    t = _tables(spark, root, day)
+    t = typed_tables(spark, root, day)
     parts = [
         checks.long_ids(t["titles"], TITLE_BASICS),
         checks.long_ids(t["ratings"], TITLE_RATINGS),
@@ -115,7 +116,7 @@ def type_failure_report(spark: SparkSession, root: str, day: Day = None) -> Data
 
 def orphan_references(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
     """Counts of references between the day's typed tables that point at absent ids."""
-    return checks.orphan_references(_tables(spark, root, day))
+    return checks.orphan_references(typed_tables(spark, root, day))
 
 
 def quarantine_ragged(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
@@ -129,19 +130,19 @@ def quarantine_ragged(spark: SparkSession, root: str, day: Day = None) -> DataFr
 
 def rated_titles(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
     """Titles with a runtime paired with their ratings."""
-    t = _tables(spark, root, day, assets=(TITLE_BASICS, TITLE_RATINGS))
+    t = typed_tables(spark, root, day, assets=(TITLE_BASICS, TITLE_RATINGS))
     return C.rated_titles(t["titles"], t["ratings"])
 
 
 def acting_credits(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
     """Distinct (name, tconst, category) of acting credits on listed titles."""
-    t = _tables(spark, root, day, assets=(TITLE_PRINCIPALS, NAME_BASICS))
+    t = typed_tables(spark, root, day, assets=(TITLE_PRINCIPALS, NAME_BASICS))
     return C.acting_credits(t["credits"], t["people"])
 
 
 def credit_details(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
     """The acting-credit view of the day."""
-    return C.credit_details(_tables(spark, root, day))
+    return C.credit_details(typed_tables(spark, root, day))
 
 
 def filter_profession(spark: SparkSession, root: str, profession: str | None = "actor", day: Day = None) -> DataFrame:
@@ -152,7 +153,7 @@ def filter_profession(spark: SparkSession, root: str, profession: str | None = "
 
 def merged_namesakes(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
     """Names whose matched acting credits come from more than one person: category, name, people, titles."""
-    t = _tables(spark, root, day, assets=(TITLE_PRINCIPALS, NAME_BASICS))
+    t = typed_tables(spark, root, day, assets=(TITLE_PRINCIPALS, NAME_BASICS))
     acting = t["credits"].where(F.col("category").isin(*C.ACTING_CATEGORIES)).select("tconst", "nconst", "category")
     listed = t["people"].select("nconst", F.col("primaryName").alias("name"), "tconst")
     matched = listed.join(acting, ["tconst", "nconst"], "inner").select("category", "name", "nconst", "tconst").distinct()
@@ -165,7 +166,7 @@ def merged_namesakes(spark: SparkSession, root: str, day: Day = None) -> DataFra
 
 def known_for_coverage(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
     """Per acting category: credits, those the known-for rule keeps, and those it drops."""
-    t = _tables(spark, root, day, assets=(TITLE_PRINCIPALS, NAME_BASICS))
+    t = typed_tables(spark, root, day, assets=(TITLE_PRINCIPALS, NAME_BASICS))
     acting = t["credits"].where(F.col("category").isin(*C.ACTING_CATEGORIES)).select("tconst", "nconst", "category")
     listed = t["people"].select("tconst", "nconst").distinct()
     flagged = acting.join(
@@ -192,7 +193,7 @@ def known_for_coverage(spark: SparkSession, root: str, day: Day = None) -> DataF
 def leaderboard(spark: SparkSession, root: str, profession: str | None = "actor", day: Day = None, profile: str = "clean") -> DataFrame:
     """The served ranking of one acting profession, in rank order."""
     profession = C.check_profession(profession)
-    return C.leaderboard(_tables(spark, root, day, profile), profession)
+    return C.leaderboard(typed_tables(spark, root, day, profile), profession)
 
 
 def leaderboard_actor(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
@@ -212,7 +213,7 @@ def compat_leaderboard(spark: SparkSession, root: str, profession: str | None =
 
 def leaderboard_all_professions(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
     """Both rankings with each name's rank within its category."""
-    return C.leaderboard_all_professions(_tables(spark, root, day))
+    return C.leaderboard_all_professions(typed_tables(spark, root, day))
 
 
 # Names with up to this many titles keep an exact count in the approximate ranking.
@@ -227,7 +228,7 @@ def approx_leaderboard(spark: SparkSession, root: str, day: Day = None, relative
     sketch replaces it only above ``APPROX_EXACT_BELOW``, where its relative
     error (``relative_error`` standard deviation) is far inside 5%.
     """
-    t = _tables(spark, root, day)
+    t = typed_tables(spark, root, day)
     acting = C.acting_credits(t["credits"], t["people"])
     rated = C.rated_titles(t["titles"], t["ratings"])
     joined = acting.join(C.title_measures(rated), "tconst", "inner")
@@ -245,7 +246,7 @@ def approx_leaderboard(spark: SparkSession, root: str, day: Day = None, relative
 def leaderboard_json(spark: SparkSession, root: str, profession: str | None = "actor", day: Day = None) -> DataFrame:
     """A full ranking as ordered JSON records: position, record."""
     profession = C.check_profession(profession)
-    board = C.leaderboard(_tables(spark, root, day), profession)
+    board = C.leaderboard(typed_tables(spark, root, day), profession)
     ranked = with_positions(board, [], score_order(), position="position")
     return ranked.select("position", leaderboard_record().alias("record"))
 
@@ -269,8 +270,8 @@ def title_changes(spark: SparkSession, root: str, day_a: Day = None, day_b: Day
     The days default to the title asset's two latest landed days.
     """
     day_a, day_b = _two_latest(spark, root, TITLE_BASICS, day_a, day_b)
-    a = _tables(spark, root, day_a, assets=(TITLE_BASICS,))["titles"]
-    b = _tables(spark, root, day_b, assets=(TITLE_BASICS,))["titles"]
+    a = typed_tables(spark, root, day_a, assets=(TITLE_BASICS,))["titles"]
+    b = typed_tables(spark, root, day_b, assets=(TITLE_BASICS,))["titles"]
     return keyed_set_changes(a, b, "tconst")
 
 
@@ -280,6 +281,6 @@ def rating_changes(spark: SparkSession, root: str, day_a: Day = None, day_b: Day
     The days default to the rating asset's two latest landed days.
     """
     day_a, day_b = _two_latest(spark, root, TITLE_RATINGS, day_a, day_b)
-    a = _tables(spark, root, day_a, assets=(TITLE_RATINGS,))["ratings"]
-    b = _tables(spark, root, day_b, assets=(TITLE_RATINGS,))["ratings"]
+    a = typed_tables(spark, root, day_a, assets=(TITLE_RATINGS,))["ratings"]
+    b = typed_tables(spark, root, day_b, assets=(TITLE_RATINGS,))["ratings"]
     return rating_moves(a, b)
