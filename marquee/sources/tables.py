@@ -67,7 +67,13 @@ def publish(spark: SparkSession, df: DataFrame, store: str, table: str, namespac
 
 
 def read_published(spark: SparkSession, table: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
-    """The published version of a catalog table, as stored; nothing is recomputed."""
+    """The published version of a catalog table, as stored; nothing is recomputed.
+
+    The table's cached file listing is refreshed first: it may have been
+    switched to a new version from another session (a streaming micro-batch
+    runs in a clone of its query's session).
+    """
+    spark.catalog.refreshTable(f"{namespace}.{table}")
     return spark.table(f"{namespace}.{table}")
 
 
