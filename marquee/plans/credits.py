@@ -33,10 +33,12 @@ VIEW_COLUMNS = ("name", "tconst", "category", "runtimeminutes", "averagerating")
 LEADERBOARD_COLUMNS = ("name", "score", "number_of_titles_as_principal", "total_runtime_minutes")
 
 
-def check_profession(profession: str | None) -> str:
-    """The profession to rank: ``actor`` when absent; anything but actor or actress is an error."""
-    if profession is None:
-        return DEFAULT_PROFESSION
+def check_profession(profession: str = DEFAULT_PROFESSION) -> str:
+    """The profession to rank, checked: only the exact texts ``actor`` and ``actress`` are accepted.
+
+    Leaving the argument out means ``actor``; anything else, NULL included,
+    raises ``ValueError`` before any data is read.
+    """
     if not isinstance(profession, str) or profession not in ACTING_CATEGORIES:
         raise ValueError(f"invalid profession {profession!r}; choose 'actor' or 'actress'")
     return profession
@@ -89,7 +91,7 @@ def credit_details(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def filter_profession(view: DataFrame, profession: str | None = None) -> DataFrame:
+def filter_profession(view: DataFrame, profession: str = DEFAULT_PROFESSION) -> DataFrame:
     """The view's rows of one acting profession; the value is checked before anything is read."""
     profession = check_profession(profession)
     return view.where(F.col("category") == F.lit(profession))
@@ -98,7 +100,7 @@ def filter_profession(view: DataFrame, profession: str | None = None) -> DataFra
 # -- rankings -----------------------------------------------------------------
 
 
-def leaderboard_from_view(view: DataFrame, profession: str | None = None) -> DataFrame:
+def leaderboard_from_view(view: DataFrame, profession: str = DEFAULT_PROFESSION) -> DataFrame:
     """The served ranking, computed over a stored credit view.
 
     score is the unweighted mean of non-NULL ratings over the name's rows,
@@ -146,7 +148,7 @@ def professional_scores(acting: DataFrame, rated: DataFrame) -> DataFrame:
     )
 
 
-def leaderboard(tables: Mapping[str, DataFrame], profession: str | None = None) -> DataFrame:
+def leaderboard(tables: Mapping[str, DataFrame], profession: str = DEFAULT_PROFESSION) -> DataFrame:
     """The served ranking of one profession from the four typed tables, in rank order."""
     profession = check_profession(profession)
     acting = acting_credits(

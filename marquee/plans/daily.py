@@ -145,7 +145,7 @@ def credit_details(spark: SparkSession, root: str, day: Day = None) -> DataFrame
     return C.credit_details(typed_tables(spark, root, day))
 
 
-def filter_profession(spark: SparkSession, root: str, profession: str | None = "actor", day: Day = None) -> DataFrame:
+def filter_profession(spark: SparkSession, root: str, profession: str = "actor", day: Day = None) -> DataFrame:
     """The view's rows of one acting profession; an invalid profession raises before any read."""
     profession = C.check_profession(profession)
     return C.filter_profession(credit_details(spark, root, day), profession)
@@ -190,7 +190,7 @@ def known_for_coverage(spark: SparkSession, root: str, day: Day = None) -> DataF
 # -- rankings ---------------------------------------------------------------------
 
 
-def leaderboard(spark: SparkSession, root: str, profession: str | None = "actor", day: Day = None, profile: str = "clean") -> DataFrame:
+def leaderboard(spark: SparkSession, root: str, profession: str = "actor", day: Day = None, profile: str = "clean") -> DataFrame:
     """The served ranking of one acting profession, in rank order."""
     profession = C.check_profession(profession)
     return C.leaderboard(typed_tables(spark, root, day, profile), profession)
@@ -206,7 +206,7 @@ def leaderboard_actress(spark: SparkSession, root: str, day: Day = None) -> Data
     return leaderboard(spark, root, "actress", day)
 
 
-def compat_leaderboard(spark: SparkSession, root: str, profession: str | None = "actor", day: Day = None) -> DataFrame:
+def compat_leaderboard(spark: SparkSession, root: str, profession: str = "actor", day: Day = None) -> DataFrame:
     """The ranking as served from tables typed by a plain CSV read, quirks included."""
     return leaderboard(spark, root, profession, day, profile="compat")
 
@@ -243,7 +243,7 @@ def approx_leaderboard(spark: SparkSession, root: str, day: Day = None, relative
     return C.leaderboard_all_professions(t, scores)
 
 
-def leaderboard_json(spark: SparkSession, root: str, profession: str | None = "actor", day: Day = None) -> DataFrame:
+def leaderboard_json(spark: SparkSession, root: str, profession: str = "actor", day: Day = None) -> DataFrame:
     """A full ranking as ordered JSON records: position, record."""
     profession = C.check_profession(profession)
     board = C.leaderboard(typed_tables(spark, root, day), profession)

@@ -491,11 +491,16 @@ FULL_REFRESH_SQL = full_refresh_sql()
 
 
 def tsv_scan_sql(day: str | None = None) -> str:
+    """Typed titles with ``ragged``: a line ends after its last non-NULL field, so it is short when
+    ``genres`` is NULL; a line with no text at all is blank and gives no row."""
     raw = [c for c, _ in TYPED_COLUMNS["titles"]]
-    ragged = " OR ".join(f"{c} IS NULL" for c in raw)
+    blank = " AND ".join([f"coalesce({raw[0]}, '') = ''"] + [f"{c} IS NULL" for c in raw[1:]])
     cols = ", ".join(f"{fn(c)} AS {c}" for c, fn in TYPED_COLUMNS["titles"])
     d = day_sql(day, ["titles"])
-    return f"WITH {dump_cte('titles', d)}\nSELECT {cols}, ({ragged}) AS ragged FROM titles_dump"
+    return (
+        f"WITH {dump_cte('titles', d)}\nSELECT {cols}, ({raw[-1]} IS NULL) AS ragged FROM titles_dump "
+        f"WHERE NOT ({blank})"
+    )
 
 
 TSV_SCAN_SQL = tsv_scan_sql()
