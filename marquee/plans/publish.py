@@ -320,3 +320,103 @@ def jdbc_overwrite(
     dumps, _ = read_day_dumps(spark, root, (TITLE_RATINGS,), day)
     jdbc.replace_rows(typed(dumps[TITLE_RATINGS], TITLE_RATINGS), url, table, properties)
     return jdbc.read_rows(spark, url, table, properties)
+
+
+# -- loading one asset ---------------------------------------------------------------
+
+
+def load_asset(
+    spark: SparkSession,
+    root: str,
+    asset: Asset,
+    day=None,
+    store: str | None = None,
+    namespace: str = tables.DEFAULT_NAMESPACE,
+) -> DataFrame:
+    """Type one asset's dump for a day and publish its table, unless its checks fail.
+
+    The key and id-length checks run before anything is written. When they
+    pass, the typed rows are published as a new version of the asset's table
+    and returned as read back from it; when they fail, nothing is written and
+    the typed rows are returned unpublished.
+    """
+    dumps, chosen = read_day_dumps(spark, root, (asset,), day)
+    metrics = load_checks(dumps)
+    table = typed(dumps[asset], asset)
+    if not _passed(chosen, metrics)[asset.name]:
+        return table
+    tables.publish(spark, table, _store(spark, store), asset.table, namespace)
+    return tables.read_published(spark, asset.table, namespace)
+
+
+def load_titles(spark: SparkSession, root: str, day=None, store: str | None = None, namespace: str = tables.DEFAULT_NAMESPACE) -> DataFrame:
+    """Type and publish one day's title dump (refused on a NULL, empty, repeated or over-long tconst)."""
+    return load_asset(spark, root, TITLE_BASICS, day, store, namespace)
+
+
+def load_ratings(spark: SparkSession, root: str, day=None, store: str | None = None, namespace: str = tables.DEFAULT_NAMESPACE) -> DataFrame:
+    """Type and publish one day's rating dump (refused on a NULL, empty, repeated or over-long tconst)."""
+    return load_asset(spark, root, TITLE_RATINGS, day, store, namespace)
+
+
+def load_credits(spark: SparkSession, root: str, day=None, store: str | None = None, namespace: str = tables.DEFAULT_NAMESPACE) -> DataFrame:
+    """Type and publish one day's credit dump (refused on an over-long id)."""
+    return load_asset(spark, root, TITLE_PRINCIPALS, day, store, namespace)
+
+
+def load_people(spark: SparkSession, root: str, day=None, store: str | None = None, namespace: str = tables.DEFAULT_NAMESPACE) -> DataFrame:
+    """Type and publish one day's people dump, one row per listed title (refused on an over-long id or element)."""
+    return load_asset(spark, root, NAME_BASICS, day, store, namespace)
+
+
+# -- reports that are kept ------------------------------------------------------------
+
+QUARANTINE_TABLE = "quarantine"
+
+
+def quarantine_ragged(
+    spark: SparkSession, root: str, day=None, store: str | None = None, namespace: str = tables.DEFAULT_NAMESPACE
+) -> DataFrame:
+    """Set aside the day's lines that ended early in a quarantine table; returns the table.
+
+    The lines are still loaded, NULL-padded, by the typed tables.
+    """
+    from marquee.plans import daily
+
+    flagged = daily.quarantine_ragged(spark, root, day)
+    tables.publish(spark, flagged, _store(spark, store), QUARANTINE_TABLE, namespace)
+    return tables.read_published(spark, QUARANTINE_TABLE, namespace)
+
+
+def leaderboard_json(
+    spark: SparkSession, root: str, profession: str = "actor", day=None, folder: str | None = None
+) -> DataFrame:
+    """Write a full ranking as JSON Lines in rank order and return (position, record).
+
+    The records are range-partitioned by position and sorted, so the part
+    files, read in name order, list the ranking from first to last.
+    """
+    from marquee.plans import daily
+
+    ranked = daily.leaderboard_json(spark, root, profession, day)
+    folder = folder or scratch_folder(spark, "leaderboard-json")
+    ranked.orderBy("position").select("record").write.mode("errorifexists").text(folder)
+    return ranked
+
+
+def served_leaderboard(
+    spark: SparkSession,
+    root: str,
+    profession: str = "actor",
+    day=None,
+    store: str | None = None,
+    namespace: str = tables.DEFAULT_NAMESPACE,
+) -> DataFrame:
+    """Rank one profession from the stored credit view, as the serving path reads it, after publishing the day's view.
+
+    Grouping reads only the stored view's rows of that category; nothing of
+    the view is recomputed.
+    """
+    C.check_profession(profession)
+    view_refresh(spark, root, day, store, namespace)
+    return C.leaderboard_from_view(tables.read_published(spark, VIEW_TABLE, namespace), profession)

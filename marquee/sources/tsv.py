@@ -58,13 +58,17 @@ def write_dump(dump: DataFrame, path: str, asset: Asset, header: list[str] | Non
     )
 
 
-def read_dump(spark: SparkSession, path: str, asset: Asset) -> DataFrame:
+def read_dump(spark: SparkSession, path: str, asset: Asset, partitions: int | None = None) -> DataFrame:
     """Read gzip TSV dumps into the asset's raw text fields, by position, with a ragged flag.
 
     Each file's first line is its header and is skipped; blank lines give no
     row. A line is split on every tab and field i is its i-th piece, so header
     names never matter. ``ragged`` is true for a line with fewer fields than
     the layout; its missing fields are NULL, and extra fields are ignored.
+
+    A gzip file cannot be split, so one task reads each file. For a dump
+    published as a single large file, ``partitions`` spreads the lines over
+    that many partitions (one round-robin shuffle) before anything else runs.
     """
     lines = (
         spark.read.schema(StructType([StructField(LINE, StringType())]))
@@ -75,6 +79,8 @@ def read_dump(spark: SparkSession, path: str, asset: Asset) -> DataFrame:
         .option("nullValue", None)
         .csv(path)
     )
+    if partitions:
+        lines = lines.repartition(partitions)
     fields = F.split(F.col(LINE), "\t", -1)
     n = len(asset.raw_columns)
     return lines.select(

@@ -106,3 +106,28 @@ def test_profession_is_checked_before_reading(spark):
         daily.filter_profession(spark, "/nonexistent-folder", "director")
     with pytest.raises(ValueError):
         daily.leaderboard(spark, "/nonexistent-folder", None)
+
+
+def test_asset_load_refuses_a_failing_dump(spark, odd, sf001, scratch):
+    ns = "loads_refused"
+    # The odd copy's latest title dump repeats keys, so it is typed but not written.
+    rows = publish.load_titles(spark, odd, store=scratch, namespace=ns).count()
+    assert rows == daily.clean_titles(spark, odd).count()
+    assert tables.published_location(spark, TITLE_BASICS.table, ns) is None
+    publish.load_titles(spark, sf001, store=scratch, namespace=ns)
+    assert tables.published_location(spark, TITLE_BASICS.table, ns) is not None
+
+
+def test_json_lines_files_are_in_rank_order(spark, sf001, scratch):
+    import glob
+    import json
+
+    folder = f"{scratch}/board"
+    ranked = publish.leaderboard_json(spark, sf001, "actress", folder=folder)
+    by_position = [r["record"] for r in sorted(ranked.collect(), key=lambda r: r["position"])]
+    lines = []
+    for path in sorted(glob.glob(f"{folder}/part-*")):
+        with open(path, encoding="utf-8") as f:
+            lines.extend(line.rstrip("\n") for line in f)
+    assert [json.loads(x) for x in lines] == [json.loads(x) for x in by_position]
+    assert all("total_runtime_minutes" in json.loads(x) for x in lines)

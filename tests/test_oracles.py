@@ -46,8 +46,15 @@ JOBS = {
     "tsv_scan": (publish.tsv_scan, S.TSV_SCAN_SQL),
     "leaderboard_export": (publish.leaderboard_export, S.LEADERBOARD_ALL_PROFESSIONS_SQL),
     "credit_details_incremental": (incremental.credit_details_incremental, S.CREDIT_DETAILS_SQL),
+    "load_titles": (publish.load_titles, S.CLEAN_TITLES_SQL),
+    "load_ratings": (publish.load_ratings, S.CLEAN_RATINGS_SQL),
+    "load_credits": (publish.load_credits, S.CLEAN_CREDITS_SQL),
+    "load_people": (publish.load_people, S.CLEAN_PEOPLE_SQL),
+    "quarantine_ragged_table": (publish.quarantine_ragged, S.QUARANTINE_RAGGED_SQL),
+    "leaderboard_json_files": (publish.leaderboard_json, S.LEADERBOARD_JSON_SQL),
+    "served_leaderboard": (publish.served_leaderboard, S.LEADERBOARD_ACTOR_SQL),
 }
-ORDERED = {"leaderboard_actor", "leaderboard_actress"}
+ORDERED = {"leaderboard_actor", "leaderboard_actress", "served_leaderboard"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
