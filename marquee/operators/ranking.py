@@ -18,16 +18,48 @@ from pyspark.sql import functions as F
 # the same true mean always tie. Twelve places keep a rating that passed
 # through a 32-bit float (7.099999904632568) to within 5e-13.
 RATING_SCALE = 10**12
+# Ratings at or beyond this size do not fit the exact sum; a group holding one
+# takes a plain double mean instead of failing.
+RATING_LIMIT = 1e9
 
+PARTIALS = ("rating_sum", "ratings", "large_ratings", "float_sum")
 
-def scaled_sum(c: Column) -> Column:
-    """Exact sum of a rating column, each value rounded to a multiple of 1/RATING_SCALE."""
-    return F.sum(F.round(c * F.lit(float(RATING_SCALE))).cast("decimal(38,0)"))
 
+def _exact_part(c: Column) -> Column:
+    return F.when(F.abs(c) < F.lit(RATING_LIMIT), F.round(c * F.lit(float(RATING_SCALE))).cast("decimal(38,0)"))
 
-def exact_mean(scaled: Column, count: Column) -> Column:
-    """A mean from a ``scaled_sum`` and a count: one double division; NULL when the count is zero."""
-    return F.when(count > 0, scaled.cast("double") / (count.cast("double") * F.lit(float(RATING_SCALE))))
+
+def rating_partials(c: Column) -> list[Column]:
+    """Aggregates of a rating column that later sums merge: the exact scaled sum, counts and a double sum."""
+    return [
+        F.sum(_exact_part(c)).alias("rating_sum"),
+        F.count(c).alias("ratings"),
+        F.count(F.when(F.abs(c) >= F.lit(RATING_LIMIT), 1)).alias("large_ratings"),
+        F.sum(c).alias("float_sum"),
+    ]
+
+
+def merged_partials() -> list[Column]:
+    """Sums of ``rating_partials`` columns, for a second level of aggregation."""
+    return [F.sum(n).alias(n) for n in PARTIALS]
+
+
+def mean_from(rating_sum: Column, ratings: Column, large: Column, float_sum: Column) -> Column:
+    """The mean from its partials: one double division of the exact sum; NULL when there is no rating."""
+    exact = rating_sum.cast("double") / (ratings.cast("double") * F.lit(float(RATING_SCALE)))
+    return F.when(ratings > 0, F.when(large > 0, float_sum / ratings).otherwise(exact))
+
+
+def mean_rating(c: Column) -> Column:
+    """Aggregate: the order-independent mean of a rating column."""
+    return mean_from(
+        F.sum(_exact_part(c)), F.count(c), F.count(F.when(F.abs(c) >= F.lit(RATING_LIMIT), 1)), F.sum(c)
+    )
+
+
+def mean_of_partials() -> Column:
+    """The mean over columns named as in ``rating_partials``."""
+    return mean_from(*[F.col(n) for n in PARTIALS])
 
 
 def score_order(score: str = "score", name: str = "name") -> list[Column]:

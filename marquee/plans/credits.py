@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from marquee.assets import NAME_BASICS, TITLE_BASICS, TITLE_PRINCIPALS, TITLE_RATINGS, Asset
 from marquee.operators.cleaning import typed
-from marquee.operators.ranking import exact_mean, scaled_sum, score_order, with_positions
+from marquee.operators.ranking import mean_of_partials, mean_rating, merged_partials, rating_partials, score_order, with_positions
 
 ACTING_CATEGORIES = ("actor", "actress")
 DEFAULT_PROFESSION = "actor"
@@ -111,7 +111,7 @@ def leaderboard_from_view(view: DataFrame, profession: str = DEFAULT_PROFESSION)
     return (
         rows.groupBy("name")
         .agg(
-            exact_mean(scaled_sum(F.col("averagerating")), F.count("averagerating")).alias("score"),
+            mean_rating(F.col("averagerating")).alias("score"),
             F.count_distinct("tconst").alias("number_of_titles_as_principal"),
             F.sum("runtimeminutes").cast("bigint").alias("total_runtime_minutes"),
         )
@@ -126,8 +126,7 @@ def title_measures(rated: DataFrame) -> DataFrame:
     key check) contributes every pairing, as the view would.
     """
     return rated.groupBy("tconst").agg(
-        scaled_sum(F.col("averagerating")).alias("rating_sum"),
-        F.count("averagerating").alias("ratings"),
+        *rating_partials(F.col("averagerating")),
         F.sum("runtimeminutes").alias("runtime_sum"),
     )
 
@@ -142,10 +141,10 @@ def professional_scores(acting: DataFrame, rated: DataFrame) -> DataFrame:
     """
     joined = acting.join(title_measures(rated), "tconst", "inner")
     return joined.groupBy("category", "name").agg(
-        exact_mean(F.sum("rating_sum"), F.sum("ratings")).alias("score"),
+        *merged_partials(),
         F.count(F.lit(1)).alias("number_of_titles_as_principal"),
         F.sum("runtime_sum").cast("bigint").alias("total_runtime_minutes"),
-    )
+    ).select("category", "name", mean_of_partials().alias("score"), "number_of_titles_as_principal", "total_runtime_minutes")
 
 
 def leaderboard(tables: Mapping[str, DataFrame], profession: str = DEFAULT_PROFESSION) -> DataFrame:

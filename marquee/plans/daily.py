@@ -20,7 +20,7 @@ from marquee.operators import checks
 from marquee.operators.changes import keyed_set_changes, rating_moves
 from marquee.operators.cleaning import distinct_rows as _distinct_rows
 from marquee.operators.cleaning import type_fields, typed
-from marquee.operators.ranking import score_order, with_positions
+from marquee.operators.ranking import mean_of_partials, merged_partials, score_order, with_positions
 from marquee.plans import credits as C
 from marquee.sources.dumps import latest_days, read_all_raw, read_day_dumps
 
@@ -234,12 +234,12 @@ def approx_leaderboard(spark: SparkSession, root: str, day: Day = None, relative
     joined = acting.join(C.title_measures(rated), "tconst", "inner")
     rows = F.count(F.lit(1))
     scores = joined.groupBy("category", "name").agg(
-        C.exact_mean(F.sum("rating_sum"), F.sum("ratings")).alias("score"),
+        *merged_partials(),
         F.when(rows <= APPROX_EXACT_BELOW, rows)
         .otherwise(F.approx_count_distinct("tconst", relative_error))
         .alias("number_of_titles_as_principal"),
         F.sum("runtime_sum").cast("bigint").alias("total_runtime_minutes"),
-    )
+    ).select("category", "name", mean_of_partials().alias("score"), "number_of_titles_as_principal", "total_runtime_minutes")
     return C.leaderboard_all_professions(t, scores)
 
 

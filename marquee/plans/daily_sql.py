@@ -292,8 +292,10 @@ CREDIT_DETAILS_SQL = credit_details_sql()
 FILTER_PROFESSION_SQL = filter_profession_sql()
 
 BOARD_MEASURES = (
-    "CASE WHEN count(averagerating) > 0 THEN CAST(sum(CAST(round(averagerating * 1e12) AS DECIMAL(38,0))) AS DOUBLE) "
-    "/ (CAST(count(averagerating) AS DOUBLE) * 1e12) END AS score, count(DISTINCT tconst) AS number_of_titles_as_principal, "
+    "CASE WHEN count(averagerating) > 0 THEN CASE WHEN count(*) FILTER (WHERE abs(averagerating) >= 1e9) > 0 "
+    "THEN sum(averagerating) / count(averagerating) ELSE CAST(sum(CASE WHEN abs(averagerating) < 1e9 "
+    "THEN CAST(round(averagerating * 1e12) AS DECIMAL(38,0)) END) AS DOUBLE) "
+    "/ (CAST(count(averagerating) AS DOUBLE) * 1e12) END END AS score, count(DISTINCT tconst) AS number_of_titles_as_principal, "
     "CAST(sum(runtimeminutes) AS BIGINT) AS total_runtime_minutes"
 )
 RANK_ORDER = "score DESC NULLS FIRST, name ASC NULLS LAST"

@@ -85,6 +85,18 @@ def load_checks(dumps: Mapping[Asset, DataFrame]) -> dict[str, dict[str, int]]:
     parts = []
     for asset, dump in dumps.items():
         table = typed(dump, asset)
+        if asset.key and set(asset.id_columns) <= {asset.key}:
+            # The key is the only id: one grouped count gives every metric from a single scan.
+            per_key = table.groupBy(asset.key).agg(F.count(F.lit(1)).alias("n"))
+            n = F.col("n")
+            parts += [
+                _metric(per_key, asset, "rows_loaded", F.coalesce(F.sum(n), F.lit(0))),
+                _metric(per_key, asset, "long_ids", F.coalesce(F.sum(F.when(_any_long(asset), n)), F.lit(0))),
+                _metric(
+                    per_key, asset, "bad_keys", F.coalesce(F.sum(F.when(F.col(asset.key).isNull() | (n > 1), n)), F.lit(0))
+                ),
+            ]
+            continue
         loaded = table.agg(
             F.count(F.lit(1)).alias("rows_loaded"), F.count(F.when(_any_long(asset), 1)).alias("long_ids")
         )

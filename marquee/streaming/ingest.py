@@ -154,12 +154,15 @@ def ingest_landings(
     store: str,
     checkpoint: str,
     assets: Iterable[Asset] = ASSETS,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
     after_batch: Callable[[SparkSession, str], None] | None = None,
 ) -> StreamingQuery:
     """Start the ingest query; ``trigger`` defaults to processing what is available, then stopping.
 
+    ``max_files_per_trigger`` caps the files of each source per micro-batch
+    (default: everything available, so a landing of many files is one batch).
+
     ``after_batch(spark, store)`` runs after each micro-batch has been landed.
     """
     assets = tuple(assets)
@@ -182,7 +185,7 @@ def ingest_landings(
 
 
 def snapshot_stream_ingest(
-    spark: SparkSession, incoming: str, store: str, checkpoint: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, incoming: str, store: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Ingest every landing available under ``incoming``, then return the store's content."""
     query = ingest_landings(spark, incoming, store, checkpoint, max_files_per_trigger=max_files_per_trigger)
@@ -227,7 +230,7 @@ def live_leaderboard(
     checkpoint: str,
     versions: str,
     namespace: str = tables.DEFAULT_NAMESPACE,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Ingest the available landings, keeping both rankings current after each batch; returns the rankings."""
     query = ingest_landings(

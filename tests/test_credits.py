@@ -142,3 +142,15 @@ def test_rated_titles_pairs_every_repeat(spark):
     ratings = spark.createDataFrame([("t1", 5.0), ("t1", 6.0), (None, 1.0)], RATINGS)
     got = sorted(tuple(r) for r in C.rated_titles(titles, ratings).collect())
     assert got == [("t1", 10, 5.0), ("t1", 10, 6.0), ("t1", 20, 5.0), ("t1", 20, 6.0)]
+
+
+def test_huge_ratings_fall_back_to_a_double_mean(spark):
+    titles = spark.createDataFrame([("t1", 10), ("t2", 20), ("t3", 30)], TITLES)
+    ratings = spark.createDataFrame([("t1", 1.0e30), ("t2", 3.0), ("t3", 5.0)], RATINGS)
+    credits = spark.createDataFrame([("t1", "a", "actor"), ("t2", "a", "actor"), ("t3", "b", "actor")], CREDITS)
+    people = spark.createDataFrame([("a", "Ann", "t1"), ("a", "Ann", "t2"), ("b", "Bob", "t3")], PEOPLE)
+    tables = {"titles": titles, "ratings": ratings, "credits": credits, "people": people}
+    board = C.leaderboard(tables).collect()
+    assert [(r["name"], r["score"]) for r in board] == [("Ann", (1.0e30 + 3.0) / 2), ("Bob", 5.0)]
+    view = C.leaderboard_from_view(C.credit_details(tables)).collect()
+    assert [(r["name"], r["score"]) for r in view] == [("Ann", (1.0e30 + 3.0) / 2), ("Bob", 5.0)]
