@@ -16,7 +16,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 from marquee.assets import ASSETS, LANDED_AT, SNAPSHOT_DATE, TITLE_RATINGS, Asset
 from marquee.functions.records import asset_label, date_label, dump_path
@@ -74,21 +74,43 @@ def store_folder(store: str, asset: Asset) -> str:
     return f"{store.rstrip('/')}/{asset.label}"
 
 
+MANIFEST_SCHEMA = f"{LANDED_AT} timestamp_ntz, rows bigint, {SNAPSHOT_DATE} date"
+
+
+def manifest_folder(store: str, asset: Asset) -> str:
+    """The store's small manifest of an asset: one row per day with its landing and line count.
+
+    It lies inside the asset's folder under a name starting with an
+    underscore, which readers of the lines skip.
+    """
+    return f"{store_folder(store, asset)}/_manifest"
+
+
+def _read_or_none(spark: SparkSession, reader) -> DataFrame | None:
+    try:
+        return reader(spark)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def read_store(spark: SparkSession, store: str, asset: Asset) -> DataFrame | None:
     """An asset's landed lines from the store, or None when nothing was landed yet."""
-    try:
-        return spark.read.parquet(store_folder(store, asset))
-    except AnalysisException:
-        return None
+    return _read_or_none(spark, lambda s: s.read.parquet(store_folder(store, asset)))
+
+
+def read_manifest(spark: SparkSession, store: str, asset: Asset) -> DataFrame | None:
+    """An asset's manifest: snapshot_date, landed_at and rows of each stored day, or None."""
+    return _read_or_none(spark, lambda s: s.read.schema(MANIFEST_SCHEMA).parquet(manifest_folder(store, asset)))
 
 
 def stored_landings(spark: SparkSession, store: str, asset: Asset) -> dict[dt.date, dt.datetime]:
-    """The landing in force for each day already in the store (one small row per day)."""
-    landed = read_store(spark, store, asset)
-    if landed is None:
+    """The landing in force for each day already in the store, from the manifest (one row per day)."""
+    manifest = read_manifest(spark, store, asset)
+    if manifest is None:
         return {}
-    rows = landed.groupBy(SNAPSHOT_DATE).agg(F.max(LANDED_AT).alias(LANDED_AT)).collect()
-    return {r[SNAPSHOT_DATE]: r[LANDED_AT] for r in rows}
+    return {r[SNAPSHOT_DATE]: r[LANDED_AT] for r in manifest.collect()}
 
 
 def land(spark: SparkSession, raw: DataFrame, store: str, asset: Asset) -> list[tuple[dt.date, dt.datetime]]:
@@ -96,16 +118,30 @@ def land(spark: SparkSession, raw: DataFrame, store: str, asset: Asset) -> list[
 
     Of the landings in ``raw`` only the latest per day is written, and only
     when it is not older than the day's landing already stored; that is the
-    state landing each one in ``landed_at`` order leaves behind. Rerunning the
-    same landing rewrites the same partition with the same lines.
+    state landing each one in ``landed_at`` order leaves behind. The lines of
+    a day replace that day's partition only; then the day's manifest row is
+    replaced. Rerunning the same landing rewrites the same lines, and a run
+    stopped between the two writes is repaired by the next one, because the
+    manifest still names the older landing.
+
+    The landings are counted first (two columns read, one row per landing
+    brought back), so the store never has to be scanned to know what it holds.
     """
-    manifest = {r[SNAPSHOT_DATE]: r[LANDED_AT] for r in landing_manifest({asset: raw}).collect()}
+    counts = (
+        raw.groupBy(SNAPSHOT_DATE, LANDED_AT).agg(F.count(F.lit(1)).alias("rows")).collect()
+    )
+    latest: dict[dt.date, tuple[dt.datetime, int]] = {}
+    for r in counts:
+        d, t = r[SNAPSHOT_DATE], r[LANDED_AT]
+        if d not in latest or t > latest[d][0]:
+            latest[d] = (t, r["rows"])
     stored = stored_landings(spark, store, asset)
-    chosen = {d: t for d, t in manifest.items() if d not in stored or t >= stored[d]}
+    chosen = {d: v for d, v in latest.items() if d not in stored or v[0] >= stored[d]}
     if not chosen:
         return []
+    # One row per chosen day: bounded by the landing history, so broadcasting it is safe.
     wanted = spark.createDataFrame(
-        [(d, t) for d, t in sorted(chosen.items())], f"{SNAPSHOT_DATE} date, {LANDED_AT} timestamp_ntz"
+        [(d, t) for d, (t, _) in sorted(chosen.items())], f"{SNAPSHOT_DATE} date, {LANDED_AT} timestamp_ntz"
     )
     lines = raw.join(F.broadcast(wanted), [SNAPSHOT_DATE, LANDED_AT], "left_semi")
     (
@@ -115,21 +151,24 @@ def land(spark: SparkSession, raw: DataFrame, store: str, asset: Asset) -> list[
         .partitionBy(SNAPSHOT_DATE)
         .parquet(store_folder(store, asset))
     )
-    return sorted(chosen.items())
+    (
+        spark.createDataFrame([(t, n, d) for d, (t, n) in sorted(chosen.items())], MANIFEST_SCHEMA)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(SNAPSHOT_DATE)
+        .parquet(manifest_folder(store, asset))
+    )
+    return sorted((d, t) for d, (t, _) in chosen.items())
 
 
 def store_summary(spark: SparkSession, store: str, assets=ASSETS) -> DataFrame:
-    """The store's content per asset label and day: asset_label, snapshot_date, landed_at, rows."""
+    """The store's content per asset label and day: asset_label, snapshot_date, landed_at, rows (from the manifests)."""
     parts = []
     for a in assets:
-        landed = read_store(spark, store, a)
-        if landed is None:
+        manifest = read_manifest(spark, store, a)
+        if manifest is None:
             continue
-        parts.append(
-            landed.groupBy(SNAPSHOT_DATE, LANDED_AT)
-            .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-            .select(F.lit(a.label).alias("asset_label"), SNAPSHOT_DATE, LANDED_AT, "rows")
-        )
+        parts.append(manifest.select(F.lit(a.label).alias("asset_label"), SNAPSHOT_DATE, LANDED_AT, "rows"))
     if not parts:
         return spark.createDataFrame([], f"asset_label string, {SNAPSHOT_DATE} date, {LANDED_AT} timestamp_ntz, rows bigint")
     out = parts[0]

@@ -25,11 +25,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType, DateType, IntegerType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    ArrayType,
+    DateType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from marquee.assets import (
     ASSETS,
@@ -84,28 +94,66 @@ def landing_stream(spark: SparkSession, incoming: str, asset: Asset, max_files_p
     )
 
 
+def manifest_folder(store: str) -> str:
+    """The store's manifest: line counts per landing and micro-batch (hidden from readers of the lines)."""
+    return f"{store.rstrip('/')}/_landings"
+
+
+MANIFEST_SCHEMA = StructType(
+    [
+        StructField("asset_label", StringType()),
+        StructField(SNAPSHOT_DATE, DateType()),
+        StructField("landing", StringType()),
+        StructField(LANDED_AT, TimestampNTZType()),
+        StructField("rows", LongType()),
+        StructField("batch", IntegerType()),
+    ]
+)
+
+
 def land_batch(batch: DataFrame, batch_id: int, store: str) -> None:
-    """Write one micro-batch into the landing store, replacing only that batch's own partitions."""
-    (
-        batch.select(
-            LANDED_AT,
-            "fields",
-            "asset_label",
-            SNAPSHOT_DATE,
-            F.date_format(LANDED_AT, LANDING_KEY_FORMAT).alias("landing"),
-            F.lit(batch_id).cast("int").alias("batch"),
+    """Write one micro-batch into the landing store, replacing only that batch's own partitions.
+
+    The lines go to the store, then the batch's line count per landing to the
+    manifest; both writes replace only this batch's partitions, so a replay
+    leaves the same state. The batch is cached for the two writes.
+    """
+    keyed = batch.select(
+        LANDED_AT,
+        "fields",
+        "asset_label",
+        SNAPSHOT_DATE,
+        F.date_format(LANDED_AT, LANDING_KEY_FORMAT).alias("landing"),
+        F.lit(batch_id).cast("int").alias("batch"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (
+            keyed.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("asset_label", SNAPSHOT_DATE, "landing", "batch")
+            .parquet(store)
         )
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("asset_label", SNAPSHOT_DATE, "landing", "batch")
-        .parquet(store)
-    )
+        (
+            keyed.groupBy("asset_label", SNAPSHOT_DATE, "landing", "batch")
+            .agg(F.max(LANDED_AT).alias(LANDED_AT), F.count(F.lit(1)).alias("rows"))
+            .select(*[f.name for f in MANIFEST_SCHEMA.fields])
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch")
+            .parquet(manifest_folder(store))
+        )
+    finally:
+        keyed.unpersist()
 
 
 def read_landing_store(spark: SparkSession, store: str) -> DataFrame | None:
     """Every stored line, or None before the first batch is landed."""
+    return _read_or_none(lambda: spark.read.schema(STORE_SCHEMA).parquet(store))
+
+
+def _read_or_none(read) -> DataFrame | None:
     try:
-        return spark.read.schema(STORE_SCHEMA).parquet(store)
+        return read()
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
             return None
@@ -115,16 +163,16 @@ def read_landing_store(spark: SparkSession, store: str) -> DataFrame | None:
 def landings_in_force(spark: SparkSession, store: str) -> DataFrame:
     """One row per asset label and day: the latest landing's key, landed_at and line count.
 
-    Aggregates on the partition columns first (one row per landing), then
-    picks the latest landing of each day with a window over those few rows.
+    Reads the manifest (a few rows per micro-batch), never the stored lines,
+    and picks the latest landing of each day with a window over those rows.
     """
-    stored = read_landing_store(spark, store)
-    if stored is None:
+    manifest = _read_or_none(lambda: spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_folder(store)))
+    if manifest is None:
         return spark.createDataFrame(
             [], "asset_label string, snapshot_date date, landing string, landed_at timestamp_ntz, rows bigint"
         )
-    per_landing = stored.groupBy("asset_label", SNAPSHOT_DATE, "landing").agg(
-        F.max(LANDED_AT).alias(LANDED_AT), F.count(F.lit(1)).alias("rows")
+    per_landing = manifest.groupBy("asset_label", SNAPSHOT_DATE, "landing").agg(
+        F.max(LANDED_AT).alias(LANDED_AT), F.sum("rows").alias("rows")
     )
     latest = Window.partitionBy("asset_label", SNAPSHOT_DATE)
     return (
