@@ -6,13 +6,15 @@ Two typings exist:
   marker, empty text and NULL all become NULL; integers may carry surrounding
   spaces; ratings are read straight to double; flags accept ``0``/``1`` as
   well as ``true``/``false``;
-* the ``compat`` typing, which reproduces what a plain Spark CSV read with a
-  fixed schema and default options makes of the same text: the missing
-  marker stays literal in string columns, quotes are interpreted, ``0``/``1``
-  flags are not understood and ratings pass through a 32-bit float.
+* the ``compat`` typing, which is what a plain Spark CSV read of the dump
+  file with a fixed schema and default options makes of the same text: the
+  missing marker stays literal in string columns, quotes are interpreted,
+  ``0``/``1`` flags are not understood and ratings pass through a 32-bit
+  float. It rebuilds each tab-separated line and parses it with Spark's own
+  CSV parser (``from_csv``), so every quirk of that reader is reproduced.
 
 Everything here is a built-in Spark expression, so typing stays inside
-whole-stage code generation.
+the JVM.
 """
 
 from __future__ import annotations
@@ -29,11 +31,9 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # a fraction alone. Exponents, NaN and infinities are not decimal numbers.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
-# Flag words understood by each typing, compared in lower case.
+# Flag words understood by the repaired typing, compared in lower case.
 CLEAN_TRUE = ("1", "true")
 CLEAN_FALSE = ("0", "false")
-COMPAT_TRUE = ("true",)
-COMPAT_FALSE = ("false",)
 
 
 def is_missing(c: Column) -> Column:
@@ -77,26 +77,6 @@ def as_float_widened(c: Column) -> Column:
     )
 
 
-def compat_text(c: Column) -> Column:
-    """Compat string typing: empty and NULL become NULL; the missing marker stays literal."""
-    return F.when(c.isNotNull() & (c != ""), c)
-
-
-def compat_int(c: Column) -> Column:
-    """Compat integer typing: the exact text, spaces not allowed, within 32 bits."""
-    return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("int"))
-
-
-def compat_flag(c: Column) -> Column:
-    """Compat flag typing: only the words true and false, in any case."""
-    lowered = F.lower(c)
-    return (
-        F.when(lowered.isin(*COMPAT_TRUE), F.lit(True))
-        .when(lowered.isin(*COMPAT_FALSE), F.lit(False))
-        .otherwise(F.lit(None).cast("boolean"))
-    )
-
-
 CLEAN_TYPERS = {
     "string": as_text,
     "int": as_int,
@@ -104,44 +84,27 @@ CLEAN_TYPERS = {
     "boolean": as_flag,
 }
 
-COMPAT_TYPERS = {
-    "string": compat_text,
-    "int": compat_int,
-    "double": as_float_widened,
-    "boolean": compat_flag,
-}
+# Column types of the plain CSV read, by field kind; ratings are read as 32-bit floats.
+CSV_TYPES = {"string": "STRING", "int": "INT", "double": "FLOAT", "boolean": "BOOLEAN"}
+
 
+def dump_text(fields: list[Column]) -> Column:
+    """A line's fields joined by tabs, as the dump file holds it.
 
-def _opens_quote(c: Column) -> Column:
-    """A field that starts with a double quote but does not close it."""
-    closed = (F.length(c) >= 2) & c.endswith('"')
-    return c.startswith('"') & ~closed
+    Trailing NULL fields are left out, so a line that ended early ends early
+    in the text too; a NULL before the last present field is an empty field,
+    so later fields keep their positions.
+    """
+    last_present = F.greatest(*[F.when(c.isNotNull(), F.lit(i + 1)).otherwise(F.lit(0)) for i, c in enumerate(fields)])
+    padded = F.array(*[F.coalesce(c, F.lit("")) for c in fields])
+    return F.array_join(F.slice(padded, F.lit(1), last_present), "\t")
 
 
-def unquote_fields(fields: list[Column]) -> list[Column]:
-    """Apply CSV quote handling to one line's positional fields.
+def compat_parsed(fields: list[Column], kinds: list[str]) -> Column:
+    """The line of the given fields parsed by Spark's CSV parser with a tab separator and default options.
 
-    A field wrapped in double quotes loses them. The first field that opens a
-    quote without closing it takes the rest of the line: its own text after the
-    quote and every later field, joined by tabs; the later fields become NULL.
+    A struct with fields ``_0``, ``_1``, ... typed by kind; ratings come back
+    as 32-bit floats.
     """
-    n = len(fields)
-    arr = F.array(*fields)
-    # 1-based position of the first field opening an unclosed quote, 0 if none.
-    opener = F.array_position(F.transform(arr, _opens_quote), True)
-    out = []
-    for i, c in enumerate(fields, start=1):
-        wrapped = c.startswith('"') & (F.length(c) >= 2) & c.endswith('"')
-        plain = F.when(wrapped, c.substr(F.lit(2), F.length(c) - 2)).otherwise(c)
-        rest_of_field = c.substr(F.lit(2), F.length(c))
-        if i < n:
-            # concat_ws skips NULLs, and NULL fields only trail a line that ended early.
-            swallowed = F.concat_ws("\t", rest_of_field, F.slice(arr, i + 1, n - i))
-        else:
-            swallowed = rest_of_field
-        out.append(
-            F.when((opener == 0) | (F.lit(i) < opener), plain)
-            .when(F.lit(i) == opener, swallowed)
-            .otherwise(F.lit(None).cast("string"))
-        )
-    return out
+    schema = ", ".join(f"_{i} {CSV_TYPES[k]}" for i, k in enumerate(kinds))
+    return F.from_csv(dump_text(fields), schema, {"sep": "\t"})

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.assets import Asset
-from marquee.functions.typing import CLEAN_TYPERS, COMPAT_TYPERS, unquote_fields
+from marquee.functions.typing import CLEAN_TYPERS, compat_parsed
 
 PROFILES = ("clean", "compat")
 
@@ -20,18 +20,22 @@ def type_fields(dump: DataFrame, asset: Asset, profile: str = "clean") -> DataFr
     """The asset's fields typed by position, before any transform.
 
     ``dump`` carries the raw text fields under the spec's names (extra columns
-    are ignored). ``clean`` is the repaired typing; ``compat`` reproduces a
-    plain CSV read with the fixed schema, quotes included.
+    are ignored). ``clean`` is the repaired typing; ``compat`` is a plain
+    CSV read of the same lines with the fixed schema, quotes included.
     """
     if profile not in PROFILES:
         raise ValueError(f"unknown typing profile {profile!r}; expected one of {PROFILES}")
-    raw = [F.col(f.name) for f in asset.fields]
     if profile == "compat":
-        typers = COMPAT_TYPERS
-        raw = unquote_fields(raw)
-    else:
-        typers = CLEAN_TYPERS
-    return dump.select(*[typers[f.kind](c).alias(f.output) for f, c in zip(asset.fields, raw)])
+        # Parse once per line, then take the typed fields out of the struct.
+        kinds = [f.kind for f in asset.fields]
+        parsed = dump.select(compat_parsed([F.col(f.name) for f in asset.fields], kinds).alias("_line"))
+        return parsed.select(
+            *[
+                (F.col(f"_line._{i}").cast("double") if f.kind == "double" else F.col(f"_line._{i}")).alias(f.output)
+                for i, f in enumerate(asset.fields)
+            ]
+        )
+    return dump.select(*[CLEAN_TYPERS[f.kind](F.col(f.name)).alias(f.output) for f in asset.fields])
 
 
 def typed(dump: DataFrame, asset: Asset, profile: str = "clean") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reference SQL for the daily jobs, in DuckDB's dialect, used to test them.
+"""SQL stating what each daily job returns, in DuckDB's dialect, used to test the jobs.
 
 Each constant computes the same result as the job of the same name in
 ``daily.py`` (or ``publish.py``), with default parameters, over the landed raw

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from marquee.assets import Asset
+from marquee.functions.typing import dump_text
 
 LINE = "line"
 
@@ -28,16 +29,8 @@ def dump_folder(root: str, asset: Asset, day) -> str:
 
 
 def dump_line(asset: Asset) -> Column:
-    """A row's raw fields as one tab-separated line.
-
-    Trailing NULL fields are left out, so a line that ended early ends early
-    in the file too; a NULL before the last present field is written as an
-    empty field so later fields keep their positions.
-    """
-    cols = [F.col(c) for c in asset.raw_columns]
-    last_present = F.greatest(*[F.when(c.isNotNull(), F.lit(i + 1)).otherwise(F.lit(0)) for i, c in enumerate(cols)])
-    padded = F.array(*[F.coalesce(c, F.lit("")) for c in cols])
-    return F.array_join(F.slice(padded, F.lit(1), last_present), "\t")
+    """A row's raw fields as one tab-separated line, ending after its last non-NULL field."""
+    return dump_text([F.col(c) for c in asset.raw_columns])
 
 
 def write_dump(dump: DataFrame, path: str, asset: Asset, header: list[str] | None = None) -> None:

@@ -1,4 +1,4 @@
-"""Each daily job against its reference SQL, run by DuckDB over the same landed tables."""
+"""Each daily job against SQL stating what it returns, run by DuckDB over the same landed tables."""
 
 import os
 

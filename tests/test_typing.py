@@ -66,6 +66,8 @@ COMPAT_LINES = [
     ["tt5", "tvSeries", "Ends early"],
     ["tt6", "video", "\\N", "\\N", "\\N", "\\N", "\\N", "\\N", "\\N"],
     ["tt7", "movie", "Two", '"Unclosed in original', "0", "2010", "\\N", "88", "Action"],
+    ["tt8", "tvEpisode", '"Episode #9.8', '"Episode #9.8', "0", "1990", "\\N", "57", "Adult,Action"],
+    ["tt9", "movie", '""', 'say "hi"', "1", "1999", "\\N", "7", "Drama"],
 ]
 
 
