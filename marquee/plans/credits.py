@@ -91,6 +91,18 @@ def credit_details(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def stored_layout(view: DataFrame) -> DataFrame:
+    """The view as it is stored: range-partitioned by category and name.
+
+    Each file then holds a contiguous run of one category's names, so the
+    Parquet statistics of a file let a reader of one profession skip the
+    other's files entirely, and a ranking groups names that are already
+    together. It costs one range shuffle per refresh, paid once for every
+    later read.
+    """
+    return view.repartitionByRange(F.col("category"), F.col("name").asc_nulls_last(), F.col("tconst"))
+
+
 def filter_profession(view: DataFrame, profession: str = DEFAULT_PROFESSION) -> DataFrame:
     """The view's rows of one acting profession; the value is checked before anything is read."""
     profession = check_profession(profession)

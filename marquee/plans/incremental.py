@@ -113,7 +113,7 @@ def merge_credit_view(
     stored = tables.read_published(spark, VIEW_TABLE, namespace)
     before = daily.typed_tables(spark, root, day_a)
     after = daily.typed_tables(spark, root, day_b)
-    tables.publish(spark, merged_view(stored, before, after), store, VIEW_TABLE, namespace)
+    tables.publish(spark, C.stored_layout(merged_view(stored, before, after)), store, VIEW_TABLE, namespace)
     return tables.read_published(spark, VIEW_TABLE, namespace)
 
 
@@ -133,5 +133,5 @@ def credit_details_incremental(
         days = latest_days(read_all_raw(spark, root, (TITLE_BASICS,)), 2)[TITLE_BASICS]
         day_a, day_b = day_a or days[0], day_b or days[-1]
     store = _store(spark, store)
-    tables.publish(spark, daily.credit_details(spark, root, day_a), store, VIEW_TABLE, namespace)
+    tables.publish(spark, C.stored_layout(daily.credit_details(spark, root, day_a)), store, VIEW_TABLE, namespace)
     return merge_credit_view(spark, root, day_a, day_b, store, namespace)

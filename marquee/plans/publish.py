@@ -190,7 +190,7 @@ def full_refresh(
         for asset in ASSETS:
             tables.publish(spark, typed(dumps[asset], asset), store, asset.table, namespace)
         published = {k: tables.read_published(spark, a.table, namespace) for a, k in TABLE_KEYS.items()}
-        tables.publish(spark, C.credit_details(published), store, VIEW_TABLE, namespace)
+        tables.publish(spark, C.stored_layout(C.credit_details(published)), store, VIEW_TABLE, namespace)
     return _report(spark, chosen, metrics, ok)
 
 
@@ -255,7 +255,7 @@ def view_refresh(
     from marquee.plans import daily
 
     view = daily.credit_details(spark, root, day)
-    tables.publish(spark, view, _store(spark, store), VIEW_TABLE, namespace)
+    tables.publish(spark, C.stored_layout(view), _store(spark, store), VIEW_TABLE, namespace)
     return tables.read_published(spark, VIEW_TABLE, namespace)
 
 
