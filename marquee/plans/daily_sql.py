@@ -368,11 +368,20 @@ KNOWN_FOR_COVERAGE_SQL = known_for_coverage_sql()
 # -- day-to-day changes -----------------------------------------------------------
 
 
-def _two_days(aliases: list[str], day_a: str, day_b: str) -> str:
+def _latest_two(alias: str) -> tuple[str, str]:
+    """The asset's second-latest and latest landed days, as SQL expressions."""
+    raw = RAW_TABLES[alias][0]
+    latest = f"(SELECT max(snapshot_date) FROM {raw})"
+    return f"(SELECT max(snapshot_date) FROM {raw} WHERE snapshot_date < {latest})", latest
+
+
+def _two_days(aliases: list[str], day_a: str | None, day_b: str | None) -> str:
     ctes = []
-    for tag, day in (("a", day_a), ("b", day_b)):
+    default_a, default_b = _latest_two(aliases[0])
+    for tag, day, default in (("a", day_a, default_a), ("b", day_b, default_b)):
+        d = f"DATE '{day}'" if day else default
         for alias in aliases:
-            ctes.append(dump_cte(alias, f"DATE '{day}'").replace(f"{alias}_dump AS", f"{alias}_dump_{tag} AS", 1))
+            ctes.append(dump_cte(alias, d).replace(f"{alias}_dump AS", f"{alias}_dump_{tag} AS", 1))
             ctes.append(
                 typed_cte(alias)
                 .replace(f"{alias} AS (", f"{alias}_{tag} AS (", 1)
@@ -381,7 +390,7 @@ def _two_days(aliases: list[str], day_a: str, day_b: str) -> str:
     return "WITH " + ",\n".join(ctes)
 
 
-def title_changes_sql(day_a: str = "2027-01-02", day_b: str = "2027-01-03") -> str:
+def title_changes_sql(day_a: str | None = None, day_b: str | None = None) -> str:
     return _two_days(["titles"], day_a, day_b) + (
         ", ra AS (SELECT DISTINCT * FROM titles_a WHERE tconst IS NOT NULL), "
         "rb AS (SELECT DISTINCT * FROM titles_b WHERE tconst IS NOT NULL), "
@@ -396,7 +405,7 @@ def title_changes_sql(day_a: str = "2027-01-02", day_b: str = "2027-01-03") -> s
 TITLE_CHANGES_SQL = title_changes_sql()
 
 
-def rating_changes_sql(day_a: str = "2027-01-02", day_b: str = "2027-01-03") -> str:
+def rating_changes_sql(day_a: str | None = None, day_b: str | None = None) -> str:
     return _two_days(["ratings"], day_a, day_b) + (
         ", sa AS (SELECT tconst, max(averageRating) AS r, max(numVotes) AS v FROM ratings_a WHERE tconst IS NOT NULL "
         "GROUP BY tconst HAVING count(*) = 1), "
