@@ -67,10 +67,13 @@ def _any_long(asset: Asset, limit: int = ID_LIMIT) -> Column:
     return out
 
 
-def _metric(df: DataFrame, asset: Asset, metric: str, value: Column) -> DataFrame:
-    return df.agg(value.cast("bigint").alias("value")).select(
-        F.lit(asset.name).alias("asset"), F.lit(metric).alias("metric"), "value"
-    )
+def _stacked(df: DataFrame, asset: Asset, **metrics: Column) -> DataFrame:
+    """One aggregate row of named metrics, stacked into (asset, metric, value) rows."""
+    row = df.agg(*[v.cast("bigint").alias(k) for k, v in metrics.items()])
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(k).alias("metric"), F.col(k).alias("value")) for k in metrics])
+    ).alias("m")
+    return row.select(pairs).select(F.lit(asset.name).alias("asset"), "m.metric", "m.value")
 
 
 def load_checks(dumps: Mapping[Asset, DataFrame]) -> dict[str, dict[str, int]]:
@@ -85,38 +88,29 @@ def load_checks(dumps: Mapping[Asset, DataFrame]) -> dict[str, dict[str, int]]:
     parts = []
     for asset, dump in dumps.items():
         table = typed(dump, asset)
-        if asset.key and set(asset.id_columns) <= {asset.key}:
-            # The key is the only id: one grouped count gives every metric from a single scan.
+        if asset.key:
+            # Rows are counted per key first, so a repeated key collapses map-side.
             per_key = table.groupBy(asset.key).agg(F.count(F.lit(1)).alias("n"))
             n = F.col("n")
-            parts += [
-                _metric(per_key, asset, "rows_loaded", F.coalesce(F.sum(n), F.lit(0))),
-                _metric(per_key, asset, "long_ids", F.coalesce(F.sum(F.when(_any_long(asset), n)), F.lit(0))),
-                _metric(
-                    per_key, asset, "bad_keys", F.coalesce(F.sum(F.when(F.col(asset.key).isNull() | (n > 1), n)), F.lit(0))
-                ),
-            ]
-            continue
-        loaded = table.agg(
-            F.count(F.lit(1)).alias("rows_loaded"), F.count(F.when(_any_long(asset), 1)).alias("long_ids")
-        )
-        stacked = F.explode(
-            F.array(
-                F.struct(F.lit("rows_loaded").alias("metric"), F.col("rows_loaded").alias("value")),
-                F.struct(F.lit("long_ids").alias("metric"), F.col("long_ids").alias("value")),
-            )
-        ).alias("m")
+            bad_keys = F.coalesce(F.sum(F.when(F.col(asset.key).isNull() | (n > 1), n)), F.lit(0))
+            if set(asset.id_columns) <= {asset.key}:
+                # The key is the only id, so the per-key counts give every metric in one scan.
+                parts.append(
+                    _stacked(
+                        per_key,
+                        asset,
+                        rows_loaded=F.coalesce(F.sum(n), F.lit(0)),
+                        long_ids=F.coalesce(F.sum(F.when(_any_long(asset), n)), F.lit(0)),
+                        bad_keys=bad_keys,
+                    )
+                )
+                continue
+            parts.append(_stacked(per_key, asset, bad_keys=bad_keys))
         parts.append(
-            loaded.select(stacked).select(
-                F.lit(asset.name).alias("asset"), F.col("m.metric").alias("metric"), F.col("m.value").cast("bigint").alias("value")
-            )
+            _stacked(table, asset, rows_loaded=F.count(F.lit(1)), long_ids=F.count(F.when(_any_long(asset), 1)))
         )
         if asset.transform is not None:
-            parts.append(_metric(dump, asset, "rows_read", F.count(F.lit(1))))
-        if asset.key:
-            per_key = table.groupBy(asset.key).agg(F.count(F.lit(1)).alias("n"))
-            bad = F.coalesce(F.sum(F.when(F.col(asset.key).isNull() | (F.col("n") > 1), F.col("n"))), F.lit(0))
-            parts.append(_metric(per_key, asset, "bad_keys", bad))
+            parts.append(_stacked(dump, asset, rows_read=F.count(F.lit(1))))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
