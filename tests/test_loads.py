@@ -131,3 +131,26 @@ def test_json_lines_files_are_in_rank_order(spark, sf001, scratch):
             lines.extend(line.rstrip("\n") for line in f)
     assert [json.loads(x) for x in lines] == [json.loads(x) for x in by_position]
     assert all("total_runtime_minutes" in json.loads(x) for x in lines)
+
+
+def test_rerun_after_a_stop_mid_publish(spark, sf001, scratch, monkeypatch):
+    ns = "loads_stopped"
+    real_publish = tables.publish
+
+    def stop_at_view(spark_, df, store, table, namespace=tables.DEFAULT_NAMESPACE):
+        if table == publish.VIEW_TABLE:
+            raise RuntimeError("stopped before the view was published")
+        return real_publish(spark_, df, store, table, namespace)
+
+    monkeypatch.setattr(tables, "publish", stop_at_view)
+    with pytest.raises(RuntimeError):
+        publish.full_refresh(spark, sf001, store=scratch, namespace=ns)
+    assert tables.published_location(spark, publish.VIEW_TABLE, ns) is None
+    monkeypatch.setattr(tables, "publish", real_publish)
+
+    report = publish.full_refresh(spark, sf001, store=scratch, namespace=ns).collect()
+    assert all(r["published"] for r in report)
+    view = tables.read_published(spark, publish.VIEW_TABLE, ns)
+    assert sorted(map(tuple, view.collect()), key=str) == sorted(map(tuple, daily.credit_details(spark, sf001).collect()), key=str)
+    titles = tables.read_published(spark, TITLE_BASICS.table, ns)
+    assert sorted(map(tuple, titles.collect()), key=str) == sorted(map(tuple, daily.clean_titles(spark, sf001).collect()), key=str)
