@@ -19,6 +19,7 @@ import datetime as dt
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +35,20 @@ class Landing:
 
 
 def read_raw(spark: SparkSession, root: str, asset: Asset) -> DataFrame:
-    """The landed raw table of an asset under a folder of Parquet tables."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{asset.raw_table}.parquet")
+    """The landed raw lines of an asset under ``root``.
+
+    ``root`` is either a folder of raw tables (``raw_title_basics.parquet``
+    and so on) or a landing store written by ``sources.landing`` (one folder
+    per asset label, partitioned by ``snapshot_date``); in a store, choosing a
+    day prunes the other days' folders.
+    """
+    base = root.rstrip("/")
+    try:
+        return spark.read.parquet(f"{base}/{asset.raw_table}.parquet")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return spark.read.parquet(f"{base}/{asset.label}")
 
 
 def read_all_raw(spark: SparkSession, root: str, assets: Iterable[Asset] = ASSETS) -> dict[Asset, DataFrame]:

@@ -177,6 +177,32 @@ def store_summary(spark: SparkSession, store: str, assets=ASSETS) -> DataFrame:
     return out
 
 
+def land_dump_file(
+    spark: SparkSession,
+    path: str,
+    asset: Asset,
+    day,
+    landed_at: dt.datetime,
+    store: str,
+    partitions: int | None = None,
+) -> list[tuple[dt.date, dt.datetime]]:
+    """Land a gzip tab-separated dump (a file or a folder of files) as the given day's landing.
+
+    The day and landing time are arguments, never the wall clock, and an
+    unreadable path fails. ``partitions`` spreads a single large gzip file
+    over that many tasks right after it is read.
+    """
+    from marquee.sources import tsv
+    from marquee.sources.dumps import as_date
+
+    lines = tsv.read_dump(spark, path, asset, partitions).select(
+        *asset.raw_columns,
+        F.lit(as_date(day)).alias(SNAPSHOT_DATE),
+        F.lit(landed_at).cast("timestamp_ntz").alias(LANDED_AT),
+    )
+    return land(spark, lines, store, asset)
+
+
 # -- jobs over a folder of landed raw tables ----------------------------------------
 
 
