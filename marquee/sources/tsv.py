@@ -63,20 +63,22 @@ def read_dump(spark: SparkSession, path: str, asset: Asset, partitions: int | No
     published as a single large file, ``partitions`` spreads the lines over
     that many partitions (one round-robin shuffle) before anything else runs.
     """
-    lines = (
-        spark.read.schema(StructType([StructField(LINE, StringType())]))
-        .option("header", True)
-        # The whole line is one field: no separator, quote or escape applies.
-        .option("sep", "\u0001")
-        .option("quote", "")
-        .option("nullValue", None)
-        .csv(path)
-    )
+    lines = spark.read.schema(LINE_SCHEMA).options(**LINE_OPTIONS).csv(path)
     if partitions:
         lines = lines.repartition(partitions)
+    return lines.select(*positional_fields(asset))
+
+
+# Reading each whole line as one text field: a header line per file is skipped,
+# and no separator, quote or escape applies.
+LINE_SCHEMA = StructType([StructField(LINE, StringType())])
+LINE_OPTIONS = {"header": "true", "sep": "\u0001", "quote": "", "nullValue": None}
+
+
+def positional_fields(asset: Asset) -> list[Column]:
+    """The asset's raw fields from the ``line`` column, by position, and the ``ragged`` flag."""
     fields = F.split(F.col(LINE), "\t", -1)
     n = len(asset.raw_columns)
-    return lines.select(
-        *[F.try_element_at(fields, F.lit(i + 1)).alias(c) for i, c in enumerate(asset.raw_columns)],
-        (F.size(fields) < n).alias("ragged"),
-    )
+    return [F.try_element_at(fields, F.lit(i + 1)).alias(c) for i, c in enumerate(asset.raw_columns)] + [
+        (F.size(fields) < n).alias("ragged")
+    ]

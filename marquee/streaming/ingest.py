@@ -53,7 +53,7 @@ from marquee.assets import (
 )
 from marquee.operators.cleaning import typed
 from marquee.plans import credits as C
-from marquee.sources import tables
+from marquee.sources import tables, tsv
 
 # Text form of a landing time used as the landing's partition key.
 LANDING_KEY_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
@@ -80,12 +80,46 @@ def raw_schema(asset: Asset) -> StructType:
     )
 
 
-def landing_stream(spark: SparkSession, incoming: str, asset: Asset, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of an asset's landed lines, as (asset_label, snapshot_date, landed_at, fields)."""
-    reader = spark.readStream.schema(raw_schema(asset))
+def landing_folder(incoming: str, asset: Asset, day, landed_at) -> str:
+    """Where a landing's gzip TSV files go for a TSV landing stream: label/day/landing key."""
+    return f"{incoming.rstrip('/')}/{asset.label}/{day.isoformat()}/{landed_at.strftime('%Y%m%dT%H%M%S%f')}"
+
+
+# The day and landing key in a TSV landing file's path: .../YYYY-MM-DD/<key>/<file>.
+LANDING_PATH = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/([0-9]{8}T[0-9]{12})/[^/]+$"
+
+
+def landing_stream(
+    spark: SparkSession,
+    incoming: str,
+    asset: Asset,
+    max_files_per_trigger: int | None = None,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """A file stream of an asset's landed lines, as (asset_label, snapshot_date, landed_at, fields).
+
+    ``parquet`` files carry the raw columns with ``snapshot_date`` and
+    ``landed_at``; ``tsv`` files are gzip dumps with a header line, placed by
+    ``landing_folder`` so that their path names the day and landing time.
+    """
+    if file_format not in ("parquet", "tsv"):
+        raise ValueError(f"unknown landing file format {file_format!r}")
+    folder = f"{incoming.rstrip('/')}/{asset.label}"
+    reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = reader.option("recursiveFileLookup", "true").parquet(f"{incoming.rstrip('/')}/{asset.label}")
+    if file_format == "parquet":
+        lines = reader.schema(raw_schema(asset)).parquet(folder)
+    else:
+        text = reader.schema(tsv.LINE_SCHEMA).options(**tsv.LINE_OPTIONS).csv(folder)
+        path = F.col("_metadata.file_path")
+        day, key = F.regexp_extract(path, LANDING_PATH, 1), F.regexp_extract(path, LANDING_PATH, 2)
+        misplaced = F.raise_error(F.concat(F.lit("landing file outside the label/day/landing layout: "), path))
+        lines = text.select(
+            *tsv.positional_fields(asset),
+            F.when(day == "", misplaced.cast("date")).otherwise(F.to_date(day)).alias(SNAPSHOT_DATE),
+            F.to_timestamp_ntz(key, F.lit(LANDING_KEY_FORMAT)).alias(LANDED_AT),
+        )
     return lines.select(
         F.lit(asset.label).alias("asset_label"),
         SNAPSHOT_DATE,
@@ -205,6 +239,7 @@ def ingest_landings(
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
     after_batch: Callable[[SparkSession, str], None] | None = None,
+    file_format: str = "parquet",
 ) -> StreamingQuery:
     """Start the ingest query; ``trigger`` defaults to processing what is available, then stopping.
 
@@ -214,7 +249,7 @@ def ingest_landings(
     ``after_batch(spark, store)`` runs after each micro-batch has been landed.
     """
     assets = tuple(assets)
-    streams = [landing_stream(spark, incoming, a, max_files_per_trigger) for a in assets]
+    streams = [landing_stream(spark, incoming, a, max_files_per_trigger, file_format) for a in assets]
     union = streams[0]
     for s in streams[1:]:
         union = union.unionByName(s)
@@ -233,10 +268,17 @@ def ingest_landings(
 
 
 def snapshot_stream_ingest(
-    spark: SparkSession, incoming: str, store: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    incoming: str,
+    store: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Ingest every landing available under ``incoming``, then return the store's content."""
-    query = ingest_landings(spark, incoming, store, checkpoint, max_files_per_trigger=max_files_per_trigger)
+    query = ingest_landings(
+        spark, incoming, store, checkpoint, max_files_per_trigger=max_files_per_trigger, file_format=file_format
+    )
     query.awaitTermination()
     return store_summary(spark, store)
 
