@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for. Adaptive execution re-plans joins from
@@ -29,8 +30,12 @@ def build_session(master: str | None = None, app_name: str = "marquee", conf: di
     return builder.getOrCreate()
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None for a session without one (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except PySparkNotImplementedError:
+        return None
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -40,15 +45,19 @@ def checkpoint_folder(spark: SparkSession) -> str:
     Only a local-mode session without either gets a fresh temporary folder; on
     a cluster the setting must name shared storage.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    sc = _context(spark)
+    current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and sc is not None:
+        configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        if not _is_local(spark):
+        if sc is None or not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         configured = tempfile.mkdtemp(prefix="marquee-checkpoint-")
+    if sc is None:
+        return configured
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
