@@ -57,12 +57,6 @@ def long_ids(table: DataFrame, asset: Asset, limit: int = ID_LIMIT) -> DataFrame
     return _union_all(parts)
 
 
-def count_rows_with_long_ids(table: DataFrame, asset: Asset, limit: int = ID_LIMIT) -> Column:
-    """Aggregate expression: rows of a typed table with any id over the limit."""
-    long_any = F.lit(False)
-    for c in asset.id_columns:
-        long_any = long_any | F.coalesce(F.length(c) > limit, F.lit(False))
-    return F.count(F.when(long_any, 1))
 
 
 def orphan_count(referencing: DataFrame, ref_col: str, referenced: DataFrame, key_col: str) -> DataFrame:

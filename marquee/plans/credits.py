@@ -22,8 +22,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.assets import NAME_BASICS, TITLE_BASICS, TITLE_PRINCIPALS, TITLE_RATINGS, Asset
-from marquee.operators.cleaning import typed
 from marquee.operators.ranking import mean_of_partials, mean_rating, merged_partials, rating_partials, score_order, with_positions
 
 ACTING_CATEGORIES = ("actor", "actress")
@@ -73,14 +71,6 @@ def credit_view(acting: DataFrame, rated: DataFrame) -> DataFrame:
     return acting.join(rated, "tconst", "inner").select(*VIEW_COLUMNS)
 
 
-def typed_inputs(dumps: Mapping[Asset, DataFrame], profile: str = "clean") -> dict[str, DataFrame]:
-    """The four typed tables of a day from its dumps."""
-    return {
-        "titles": typed(dumps[TITLE_BASICS], TITLE_BASICS, profile),
-        "ratings": typed(dumps[TITLE_RATINGS], TITLE_RATINGS, profile),
-        "credits": typed(dumps[TITLE_PRINCIPALS], TITLE_PRINCIPALS, profile),
-        "people": typed(dumps[NAME_BASICS], NAME_BASICS, profile),
-    }
 
 
 def credit_details(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -62,10 +62,6 @@ def checkpoint_folder(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def warehouse_folder(spark: SparkSession, *parts: str) -> str:
-    """A folder under the session's warehouse, where the catalog keeps managed tables."""
-    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return "/".join([root, "marquee", *parts])
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
