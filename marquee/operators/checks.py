@@ -63,13 +63,17 @@ def orphan_count(referencing: DataFrame, ref_col: str, referenced: DataFrame, ke
     """Referencing rows whose non-NULL id has no match among the referenced ids.
 
     Ids are counted per value first, so a hot id costs one row per map task,
-    and ids compare exactly.
+    and only the distinct ids meet the referenced keys. The match is a left
+    outer join kept where no key matched: the optimizer would move an
+    anti-join below the count and join every referencing row instead. Ids
+    compare exactly.
     """
     counts = referencing.where(F.col(ref_col).isNotNull()).groupBy(F.col(ref_col).alias("_id")).agg(
         F.count(F.lit(1)).alias("_n")
     )
     keys = referenced.where(F.col(key_col).isNotNull()).select(F.col(key_col).alias("_id")).distinct()
-    return counts.join(keys, "_id", "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"))
+    unmatched = counts.join(keys.withColumn("_found", F.lit(True)), "_id", "left").where(F.col("_found").isNull())
+    return unmatched.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"))
 
 
 def orphan_references(tables: Mapping[str, DataFrame]) -> DataFrame:
