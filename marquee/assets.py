@@ -133,3 +133,5 @@ NAME_BASICS = Asset(
 
 ASSETS = (TITLE_BASICS, TITLE_RATINGS, TITLE_PRINCIPALS, NAME_BASICS)
 ASSETS_BY_NAME = {a.name: a for a in ASSETS}
+# The key under which jobs pass each asset's typed table around.
+TABLE_KEYS = {TITLE_BASICS: "titles", TITLE_RATINGS: "ratings", TITLE_PRINCIPALS: "credits", NAME_BASICS: "people"}

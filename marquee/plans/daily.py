@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.assets import ASSETS, NAME_BASICS, TITLE_BASICS, TITLE_PRINCIPALS, TITLE_RATINGS
+from marquee.assets import ASSETS, NAME_BASICS, TABLE_KEYS, TITLE_BASICS, TITLE_PRINCIPALS, TITLE_RATINGS
 from marquee.functions.records import leaderboard_record
 from marquee.operators import checks
 from marquee.operators.changes import keyed_set_changes, rating_moves
@@ -30,12 +30,7 @@ Day = dt.date | str | None
 def typed_tables(spark: SparkSession, root: str, day: Day = None, profile: str = "clean", assets=ASSETS) -> dict[str, DataFrame]:
     """The typed tables of a day's dumps, keyed titles, ratings, credits and people (those of ``assets``)."""
     dumps, _ = read_day_dumps(spark, root, assets, day)
-    full = {a: dumps.get(a) for a in ASSETS}
-    out = {}
-    for key, asset in (("titles", TITLE_BASICS), ("ratings", TITLE_RATINGS), ("credits", TITLE_PRINCIPALS), ("people", NAME_BASICS)):
-        if full[asset] is not None:
-            out[key] = typed(full[asset], asset, profile)
-    return out
+    return {TABLE_KEYS[a]: typed(dump, a, profile) for a, dump in dumps.items()}
 
 
 # -- typing -------------------------------------------------------------------

@@ -29,7 +29,7 @@ from pyspark.sql.types import (
 )
 
 from marquee.functions.typing import CLEAN_TYPERS
-from marquee.assets import ASSETS, ID_LIMIT, NAME_BASICS, TITLE_BASICS, TITLE_PRINCIPALS, TITLE_RATINGS, Asset
+from marquee.assets import ASSETS, ID_LIMIT, NAME_BASICS, TABLE_KEYS, TITLE_BASICS, TITLE_PRINCIPALS, TITLE_RATINGS, Asset
 from marquee.operators.cleaning import typed
 from marquee.plans import credits as C
 from marquee.session import scratch_folder
@@ -53,9 +53,6 @@ REPORT_SCHEMA = StructType(
     ]
 )
 
-TABLE_KEYS = {TITLE_BASICS: "titles", TITLE_RATINGS: "ratings", TITLE_PRINCIPALS: "credits", NAME_BASICS: "people"}
-
-
 def _store(spark: SparkSession, store: str | None) -> str:
     return store or scratch_folder(spark, "catalogue")
 

@@ -41,16 +41,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from marquee.assets import (
-    ASSETS,
-    LANDED_AT,
-    NAME_BASICS,
-    SNAPSHOT_DATE,
-    TITLE_BASICS,
-    TITLE_PRINCIPALS,
-    TITLE_RATINGS,
-    Asset,
-)
+from marquee.assets import ASSETS, LANDED_AT, SNAPSHOT_DATE, TABLE_KEYS, Asset
 from marquee.operators.cleaning import typed
 from marquee.plans import credits as C
 from marquee.sources import tables, tsv
@@ -58,7 +49,6 @@ from marquee.sources import tables, tsv
 # Text form of a landing time used as the landing's partition key.
 LANDING_KEY_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
 LIVE_TABLE = "live_leaderboards"
-TABLE_KEYS = {TITLE_BASICS: "titles", TITLE_RATINGS: "ratings", TITLE_PRINCIPALS: "credits", NAME_BASICS: "people"}
 
 STORE_SCHEMA = StructType(
     [
