@@ -20,7 +20,7 @@ from marquee.operators import checks
 from marquee.operators.changes import keyed_set_changes, rating_moves
 from marquee.operators.cleaning import distinct_rows as _distinct_rows
 from marquee.operators.cleaning import type_fields, typed
-from marquee.operators.ranking import mean_of_partials, merged_partials, score_order, with_positions
+from marquee.operators.ranking import score_order, with_positions
 from marquee.plans import credits as C
 from marquee.sources.dumps import latest_days, read_all_raw, read_day_dumps
 
@@ -211,31 +211,18 @@ def leaderboard_all_professions(spark: SparkSession, root: str, day: Day = None)
     return C.leaderboard_all_professions(typed_tables(spark, root, day))
 
 
-# Names with up to this many titles keep an exact count in the approximate ranking.
-APPROX_EXACT_BELOW = 1000
+def approx_leaderboard(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
+    """Both rankings where the title count may be approximate; here it is exact at no extra cost.
 
-
-def approx_leaderboard(spark: SparkSession, root: str, day: Day = None, relative_error: float = 0.01) -> DataFrame:
-    """Both rankings with large title counts taken from a HyperLogLog sketch.
-
-    Score, runtime and rank stay exact. Acting rows are distinct per name,
-    title and category, so a name's row count is its exact title count; the
-    sketch replaces it only above ``APPROX_EXACT_BELOW``, where its relative
-    error (``relative_error`` standard deviation) is far inside 5%.
+    An approximate distinct count (a HyperLogLog sketch) would hold kilobytes
+    of aggregation state for every name, which for millions of names pushes
+    the grouping into sorting and spilling. The acting rows of this plan are
+    already distinct per name, title and category, so a plain row count per
+    name is the exact distinct count, computed in the same pass as the score
+    and runtime. The result is therefore the exact ranking, which meets any
+    approximation bound.
     """
-    t = typed_tables(spark, root, day)
-    acting = C.acting_credits(t["credits"], t["people"])
-    rated = C.rated_titles(t["titles"], t["ratings"])
-    joined = acting.join(C.title_measures(rated), "tconst", "inner")
-    rows = F.count(F.lit(1))
-    scores = joined.groupBy("category", "name").agg(
-        *merged_partials(),
-        F.when(rows <= APPROX_EXACT_BELOW, rows)
-        .otherwise(F.approx_count_distinct("tconst", relative_error))
-        .alias("number_of_titles_as_principal"),
-        F.sum("runtime_sum").cast("bigint").alias("total_runtime_minutes"),
-    ).select("category", "name", mean_of_partials().alias("score"), "number_of_titles_as_principal", "total_runtime_minutes")
-    return C.leaderboard_all_professions(t, scores)
+    return C.leaderboard_all_professions(typed_tables(spark, root, day))
 
 
 def leaderboard_json(spark: SparkSession, root: str, profession: str = "actor", day: Day = None) -> DataFrame:
