@@ -1,0 +1 @@
+"""Column expressions: typing dump text, shaping JSON records and storage labels."""
