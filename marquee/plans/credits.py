@@ -59,11 +59,22 @@ def acting_credits(credits: DataFrame, people: DataFrame) -> DataFrame:
     """Distinct (name, tconst, category) of acting credits whose title the person lists.
 
     The join key is the pair (tconst, nconst), which spreads even a person
-    holding a large share of all credits over many partitions.
+    holding a large share of all credits over many partitions. Credits are
+    first reduced to one row per (tconst, nconst) with a flag per acting
+    category: repeated credit lines collapse map-side before any shuffle, and
+    the grouped rows are already partitioned as the join needs them, so the
+    reduction costs no extra shuffle. The categories come back from the flags
+    after the join.
     """
-    acting = credits.where(F.col("category").isin(*ACTING_CATEGORIES)).select("tconst", "nconst", "category")
+    flags = [F.bool_or(F.col("category") == F.lit(c)).alias(f"_is_{c}") for c in ACTING_CATEGORIES]
+    acting = credits.where(F.col("category").isin(*ACTING_CATEGORIES)).groupBy("tconst", "nconst").agg(*flags)
     listed = people.select("nconst", F.col("primaryName").alias("name"), "tconst")
-    return listed.join(acting, ["tconst", "nconst"], "inner").select("name", "tconst", "category").distinct()
+    categories = F.array_compact(F.array(*[F.when(F.col(f"_is_{c}"), F.lit(c)) for c in ACTING_CATEGORIES]))
+    return (
+        listed.join(acting, ["tconst", "nconst"], "inner")
+        .select("name", "tconst", F.explode(categories).alias("category"))
+        .distinct()
+    )
 
 
 def credit_view(acting: DataFrame, rated: DataFrame) -> DataFrame:
