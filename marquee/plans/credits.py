@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.ranking import mean_of_partials, mean_rating, merged_partials, rating_partials, score_order, with_positions
@@ -55,24 +55,40 @@ def rated_titles(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     return t.join(r, "tconst", "inner")
 
 
+def acting_pairs(credits: DataFrame, measure: str = "flag") -> DataFrame:
+    """Acting credits reduced to one row per (tconst, nconst), with a column per acting category.
+
+    ``flag`` gives ``_is_<category>`` (whether such a credit exists),
+    ``count`` gives ``_n_<category>`` (how many credit rows). Repeated credit
+    lines collapse map-side before any shuffle, and the rows come out
+    partitioned by (tconst, nconst), as a join on that pair needs them.
+    """
+    acting = credits.where(F.col("category").isin(*ACTING_CATEGORIES))
+    if measure == "flag":
+        cols = [F.bool_or(F.col("category") == F.lit(c)).alias(f"_is_{c}") for c in ACTING_CATEGORIES]
+    else:
+        cols = [F.count(F.when(F.col("category") == F.lit(c), 1)).alias(f"_n_{c}") for c in ACTING_CATEGORIES]
+    return acting.groupBy("tconst", "nconst").agg(*cols)
+
+
+def flagged_categories() -> Column:
+    """The acting categories flagged on an ``acting_pairs`` row, one per array element."""
+    return F.array_compact(F.array(*[F.when(F.col(f"_is_{c}"), F.lit(c)) for c in ACTING_CATEGORIES]))
+
+
 def acting_credits(credits: DataFrame, people: DataFrame) -> DataFrame:
     """Distinct (name, tconst, category) of acting credits whose title the person lists.
 
     The join key is the pair (tconst, nconst), which spreads even a person
-    holding a large share of all credits over many partitions. Credits are
-    first reduced to one row per (tconst, nconst) with a flag per acting
-    category: repeated credit lines collapse map-side before any shuffle, and
-    the grouped rows are already partitioned as the join needs them, so the
-    reduction costs no extra shuffle. The categories come back from the flags
-    after the join.
+    holding a large share of all credits over many partitions; credits meet
+    it already reduced to one row per pair (``acting_pairs``), so repeated
+    credit lines never reach the join. The categories come back from the
+    flags after the join.
     """
-    flags = [F.bool_or(F.col("category") == F.lit(c)).alias(f"_is_{c}") for c in ACTING_CATEGORIES]
-    acting = credits.where(F.col("category").isin(*ACTING_CATEGORIES)).groupBy("tconst", "nconst").agg(*flags)
     listed = people.select("nconst", F.col("primaryName").alias("name"), "tconst")
-    categories = F.array_compact(F.array(*[F.when(F.col(f"_is_{c}"), F.lit(c)) for c in ACTING_CATEGORIES]))
     return (
-        listed.join(acting, ["tconst", "nconst"], "inner")
-        .select("name", "tconst", F.explode(categories).alias("category"))
+        listed.join(acting_pairs(credits), ["tconst", "nconst"], "inner")
+        .select("name", "tconst", F.explode(flagged_categories()).alias("category"))
         .distinct()
     )
 

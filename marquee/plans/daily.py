@@ -149,9 +149,12 @@ def filter_profession(spark: SparkSession, root: str, profession: str = "actor",
 def merged_namesakes(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
     """Names whose matched acting credits come from more than one person: category, name, people, titles."""
     t = typed_tables(spark, root, day, assets=(TITLE_PRINCIPALS, NAME_BASICS))
-    acting = t["credits"].where(F.col("category").isin(*C.ACTING_CATEGORIES)).select("tconst", "nconst", "category")
     listed = t["people"].select("nconst", F.col("primaryName").alias("name"), "tconst")
-    matched = listed.join(acting, ["tconst", "nconst"], "inner").select("category", "name", "nconst", "tconst").distinct()
+    matched = (
+        listed.join(C.acting_pairs(t["credits"]), ["tconst", "nconst"], "inner")
+        .select(F.explode(C.flagged_categories()).alias("category"), "name", "nconst", "tconst")
+        .distinct()
+    )
     return (
         matched.groupBy("category", "name")
         .agg(F.count_distinct("nconst").alias("people"), F.count_distinct("tconst").alias("titles"))
@@ -160,25 +163,29 @@ def merged_namesakes(spark: SparkSession, root: str, day: Day = None) -> DataFra
 
 
 def known_for_coverage(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
-    """Per acting category: credits, those the known-for rule keeps, and those it drops."""
+    """Per acting category: credits, those the known-for rule keeps, and those it drops.
+
+    Credits are counted per (tconst, nconst) and category first, and the
+    listed pairs are made distinct, so both sides of the match are one row
+    per pair, partitioned alike.
+    """
     t = typed_tables(spark, root, day, assets=(TITLE_PRINCIPALS, NAME_BASICS))
-    acting = t["credits"].where(F.col("category").isin(*C.ACTING_CATEGORIES)).select("tconst", "nconst", "category")
-    listed = t["people"].select("tconst", "nconst").distinct()
-    flagged = acting.join(
-        listed.withColumn("_listed", F.lit(True)), ["tconst", "nconst"], "left"
+    pairs = C.acting_pairs(t["credits"], measure="count")
+    listed = t["people"].select("tconst", "nconst").distinct().withColumn("_listed", F.lit(True))
+    flagged = pairs.join(listed, ["tconst", "nconst"], "left")
+    per = flagged.agg(
+        *[
+            F.struct(
+                F.lit(c).alias("category"),
+                F.coalesce(F.sum(f"_n_{c}"), F.lit(0)).cast("bigint").alias("credits"),
+                F.coalesce(F.sum(F.when(F.col("_listed"), F.col(f"_n_{c}"))), F.lit(0)).cast("bigint").alias("matched"),
+            ).alias(c)
+            for c in C.ACTING_CATEGORIES
+        ]
     )
-    per = flagged.groupBy("category").agg(
-        F.count(F.lit(1)).alias("credits"), F.count("_listed").alias("matched")
-    )
-    categories = spark.createDataFrame([(c,) for c in C.ACTING_CATEGORIES], "category string")
-    return (
-        categories.join(per, "category", "left")
-        .select(
-            "category",
-            F.coalesce("credits", F.lit(0)).cast("bigint").alias("credits"),
-            F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"),
-        )
-        .withColumn("unmatched", F.col("credits") - F.col("matched"))
+    rows = per.select(F.explode(F.array(*[F.col(c) for c in C.ACTING_CATEGORIES])).alias("r"))
+    return rows.select(
+        "r.category", "r.credits", "r.matched", (F.col("r.credits") - F.col("r.matched")).alias("unmatched")
     )
 
 
