@@ -148,27 +148,47 @@ def leaderboard_from_view(view: DataFrame, profession: str = DEFAULT_PROFESSION)
     )
 
 
-def title_measures(rated: DataFrame) -> DataFrame:
-    """Per title: the sums each of its view rows contributes to a ranking.
-
-    A title that pairs with several rating or title rows (a day failing its
-    key check) contributes every pairing, as the view would.
+def title_measures(titles: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per title: the sums its rows of the view contribute to a ranking, without forming the view's pairs.
+
+    The view pairs every title row that has a runtime with every rating row
+    of the same title. Sums over those pairs follow from per-title sums of
+    each side: a rating sum over the pairs is the ratings' sum times the
+    number of title rows, and the runtime sum is the runtimes' sum times the
+    number of rating rows. So each side is aggregated per title (repeated
+    rows collapse map-side) and the two are joined one to one. When keys pass
+    their checks both counts are 1.
     """
-    return rated.groupBy("tconst").agg(
-        *rating_partials(F.col("averagerating")),
-        F.sum("runtimeminutes").alias("runtime_sum"),
+    t = (
+        titles.where(F.col("runtimeMinutes").isNotNull() & F.col("tconst").isNotNull())
+        .groupBy("tconst")
+        .agg(F.count(F.lit(1)).alias("_title_rows"), F.sum("runtimeMinutes").alias("_runtime"))
+    )
+    r = (
+        ratings.where(F.col("tconst").isNotNull())
+        .groupBy("tconst")
+        .agg(F.count(F.lit(1)).alias("_rating_rows"), *rating_partials(F.col("averageRating")))
+    )
+    n_titles, n_ratings = F.col("_title_rows"), F.col("_rating_rows")
+    return t.join(r, "tconst", "inner").select(
+        "tconst",
+        (F.col("rating_sum") * n_titles).alias("rating_sum"),
+        (F.col("ratings") * n_titles).alias("ratings"),
+        (F.col("large_ratings") * n_titles).alias("large_ratings"),
+        (F.col("float_sum") * n_titles).alias("float_sum"),
+        (F.col("_runtime") * n_ratings).alias("runtime_sum"),
     )
 
 
-def professional_scores(acting: DataFrame, rated: DataFrame) -> DataFrame:
+def professional_scores(acting: DataFrame, measures: DataFrame) -> DataFrame:
     """Both professions' measures per name: category, name and the three measures.
 
     Equal to grouping the view by (category, name), but without a distinct
     count: acting rows are already distinct per (name, tconst, category), so
     counting them counts distinct titles, and each title's pairings are
-    folded into one row of sums before the join.
+    folded into one row of sums (``title_measures``) before the join.
     """
-    joined = acting.join(title_measures(rated), "tconst", "inner")
+    joined = acting.join(measures, "tconst", "inner")
     return joined.groupBy("category", "name").agg(
         *merged_partials(),
         F.count(F.lit(1)).alias("number_of_titles_as_principal"),
@@ -182,9 +202,9 @@ def leaderboard(tables: Mapping[str, DataFrame], profession: str = DEFAULT_PROFE
     acting = acting_credits(
         tables["credits"].where(F.col("category") == F.lit(profession)), tables["people"]
     )
-    rated = rated_titles(tables["titles"], tables["ratings"])
+    measures = title_measures(tables["titles"], tables["ratings"])
     return (
-        professional_scores(acting, rated)
+        professional_scores(acting, measures)
         .select(*LEADERBOARD_COLUMNS)
         .orderBy(*score_order())
     )
@@ -195,7 +215,7 @@ def leaderboard_all_professions(tables: Mapping[str, DataFrame], scores: DataFra
     if scores is None:
         scores = professional_scores(
             acting_credits(tables["credits"], tables["people"]),
-            rated_titles(tables["titles"], tables["ratings"]),
+            title_measures(tables["titles"], tables["ratings"]),
         )
     ranked = with_positions(scores, ["category"], score_order(), position="rank")
     return ranked.select("category", "rank", *LEADERBOARD_COLUMNS)

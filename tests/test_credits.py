@@ -154,3 +154,20 @@ def test_huge_ratings_fall_back_to_a_double_mean(spark):
     assert [(r["name"], r["score"]) for r in board] == [("Ann", (1.0e30 + 3.0) / 2), ("Bob", 5.0)]
     view = C.leaderboard_from_view(C.credit_details(tables)).collect()
     assert [(r["name"], r["score"]) for r in view] == [("Ann", (1.0e30 + 3.0) / 2), ("Bob", 5.0)]
+
+
+def test_repeated_title_and_rating_rows_rank_as_their_pairings(spark):
+    # A made-up day failing its key check: t1 has three title rows and two rating rows.
+    titles = spark.createDataFrame([("t1", 10), ("t1", 20), ("t1", 20), ("t2", 5), ("t2", None)], TITLES)
+    ratings = spark.createDataFrame([("t1", 6.0), ("t1", None), ("t1", 8.5), ("t2", 7.0), ("t2", 7.0)], RATINGS)
+    credits = spark.createDataFrame([("t1", "a", "actor"), ("t2", "a", "actor"), ("t2", "b", "actress")], CREDITS)
+    people = spark.createDataFrame([("a", "Ann", "t1"), ("a", "Ann", "t2"), ("b", "Bea", "t2")], PEOPLE)
+    tables = {"titles": titles, "ratings": ratings, "credits": credits, "people": people}
+    view = C.credit_details(tables)
+    assert view.count() == 3 * 3 + 1 * 2 + 1 * 2
+    for profession in ("actor", "actress"):
+        assert C.leaderboard(tables, profession).collect() == C.leaderboard_from_view(view, profession).collect()
+    all_ranked = {(r["category"], r["name"]): r for r in C.leaderboard_all_professions(tables).collect()}
+    ann = all_ranked[("actor", "Ann")]
+    assert ann["total_runtime_minutes"] == (10 + 20 + 20) * 3 + 5 * 2
+    assert ann["number_of_titles_as_principal"] == 2
