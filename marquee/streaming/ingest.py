@@ -311,6 +311,7 @@ def live_leaderboard(
     versions: str,
     namespace: str = tables.DEFAULT_NAMESPACE,
     max_files_per_trigger: int | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Ingest the available landings, keeping both rankings current after each batch; returns the rankings."""
     query = ingest_landings(
@@ -320,6 +321,7 @@ def live_leaderboard(
         checkpoint,
         max_files_per_trigger=max_files_per_trigger,
         after_batch=lambda s, st: refresh_live_leaderboard(s, st, versions, namespace),
+        file_format=file_format,
     )
     query.awaitTermination()
     if not spark.catalog.tableExists(f"{namespace}.{LIVE_TABLE}"):
