@@ -182,7 +182,7 @@ def land_dump_file(
     path: str,
     asset: Asset,
     day,
-    landed_at: dt.datetime,
+    landed_at: dt.datetime | str,
     store: str,
     partitions: int | None = None,
 ) -> list[tuple[dt.date, dt.datetime]]:
@@ -198,7 +198,9 @@ def land_dump_file(
     lines = tsv.read_dump(spark, path, asset, partitions).select(
         *asset.raw_columns,
         F.lit(as_date(day)).alias(SNAPSHOT_DATE),
-        F.lit(landed_at).cast("timestamp_ntz").alias(LANDED_AT),
+        F.lit(landed_at.isoformat(sep=" ") if isinstance(landed_at, dt.datetime) else str(landed_at))
+        .cast("timestamp_ntz")
+        .alias(LANDED_AT),
     )
     return land(spark, lines, store, asset)
 
