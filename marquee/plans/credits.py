@@ -76,16 +76,26 @@ def flagged_categories() -> Column:
     return F.array_compact(F.array(*[F.when(F.col(f"_is_{c}"), F.lit(c)) for c in ACTING_CATEGORIES]))
 
 
+def listed_titles(people: DataFrame) -> DataFrame:
+    """Distinct (nconst, name, tconst) of the people table: each person's listed titles under their name.
+
+    Copies of a person's line collapse map-side, before the rows are
+    shuffled to meet the credits.
+    """
+    return people.select("nconst", F.col("primaryName").alias("name"), "tconst").distinct()
+
+
 def acting_credits(credits: DataFrame, people: DataFrame) -> DataFrame:
     """Distinct (name, tconst, category) of acting credits whose title the person lists.
 
     The join key is the pair (tconst, nconst), which spreads even a person
-    holding a large share of all credits over many partitions; credits meet
-    it already reduced to one row per pair (``acting_pairs``), so repeated
-    credit lines never reach the join. The categories come back from the
-    flags after the join.
+    holding a large share of all credits over many partitions. Both sides
+    meet it with their repeats removed map-side: credits reduced to one row
+    per pair (``acting_pairs``), people to distinct (nconst, name, tconst)
+    rows (``listed_titles``), so copied lines never pile up in one join task.
+    The categories come back from the flags after the join.
     """
-    listed = people.select("nconst", F.col("primaryName").alias("name"), "tconst")
+    listed = listed_titles(people)
     return (
         listed.join(acting_pairs(credits), ["tconst", "nconst"], "inner")
         .select("name", "tconst", F.explode(flagged_categories()).alias("category"))

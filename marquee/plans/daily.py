@@ -149,7 +149,7 @@ def filter_profession(spark: SparkSession, root: str, profession: str = "actor",
 def merged_namesakes(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
     """Names whose matched acting credits come from more than one person: category, name, people, titles."""
     t = typed_tables(spark, root, day, assets=(TITLE_PRINCIPALS, NAME_BASICS))
-    listed = t["people"].select("nconst", F.col("primaryName").alias("name"), "tconst")
+    listed = C.listed_titles(t["people"])
     matched = (
         listed.join(C.acting_pairs(t["credits"]), ["tconst", "nconst"], "inner")
         .select(F.explode(C.flagged_categories()).alias("category"), "name", "nconst", "tconst")
