@@ -8,10 +8,11 @@ for titles whose inputs changed between the two days. The merge
 1. finds those titles: for each input, the rows the view depends on are
    compared between the days by grouping (no row pairs are formed), and a
    title is changed when its rows differ;
-2. recomputes the view for the changed titles only, from the new day's
-   inputs narrowed to those titles;
-3. keeps every stored row of an unchanged title, drops the stored rows of
-   changed titles and adds their recomputed rows.
+2. gives titles whose only change is the value of their single rating row
+   the new rating on their stored rows;
+3. recomputes the view for the other changed titles only, from the new
+   day's inputs narrowed to those titles;
+4. keeps every stored row of an unchanged title.
 
 The merged view is published as a new version of the catalog table, so
 readers keep the previous version until the merge is complete, and a failed
@@ -62,11 +63,14 @@ def _view_inputs(t: Mapping[str, DataFrame]) -> dict[str, tuple[DataFrame, bool]
 
 
 def changed_titles(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
-    """Title ids whose view inputs differ between two days' typed tables: one column, tconst.
+    """Title ids whose view inputs differ between two days' typed tables: tconst, structural.
 
     Each input is reduced to (tconst, v1, v2) rows tagged with their side and
     counted per distinct row, so repeated rows collapse map-side before the
-    shuffle. A NULL title id never joins, so it cannot change the view.
+    shuffle. ``structural`` is false for a title whose only change is the
+    value of its single rating row (one on each day): its view rows keep
+    their names, categories and runtimes and only take the new rating. A NULL
+    title id never joins, so it cannot change the view.
     """
     a_inputs, b_inputs = _view_inputs(before), _view_inputs(after)
     parts = []
@@ -80,12 +84,19 @@ def changed_titles(before: Mapping[str, DataFrame], after: Mapping[str, DataFram
             .groupBy("tconst", "v1", "v2")
             .agg(F.sum("_a").alias("_na"), F.sum("_b").alias("_nb"))
         )
+        if name == "ratings":
+            per_title = counts.groupBy("tconst").agg(
+                F.bool_or(F.col("_na") != F.col("_nb")).alias("_changed"),
+                ((F.sum("_na") == 1) & (F.sum("_nb") == 1)).alias("_single"),
+            )
+            parts.append(per_title.where("_changed").select("tconst", (~F.col("_single")).alias("structural")))
+            continue
         differs = (F.col("_na") != F.col("_nb")) if multiset else ((F.col("_na") > 0) != (F.col("_nb") > 0))
-        parts.append(counts.where(differs).select("tconst"))
+        parts.append(counts.where(differs).select("tconst", F.lit(True).alias("structural")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.distinct()
+    return out.groupBy("tconst").agg(F.bool_or("structural").alias("structural"))
 
 
 def _narrow(t: Mapping[str, DataFrame], keys: DataFrame) -> dict[str, DataFrame]:
@@ -94,11 +105,26 @@ def _narrow(t: Mapping[str, DataFrame], keys: DataFrame) -> dict[str, DataFrame]
 
 
 def merged_view(stored: DataFrame, before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
-    """The stored view of the earlier day brought to the later day."""
+    """The stored view of the earlier day brought to the later day.
+
+    Unchanged titles keep their stored rows; titles whose only change is
+    their rating keep their stored rows with the new rating; every other
+    changed title is recomputed from the later day's inputs.
+    """
     keys = changed_titles(before, after)
-    recomputed = C.credit_details(_narrow(after, keys))
-    kept = stored.join(keys, "tconst", "left_anti")
-    return kept.select(*C.VIEW_COLUMNS).unionByName(recomputed.select(*C.VIEW_COLUMNS))
+    structural = keys.where("structural").select("tconst")
+    rating_only = keys.where(~F.col("structural")).select("tconst")
+    recomputed = C.credit_details(_narrow(after, structural))
+    new_ratings = (
+        after["ratings"].join(rating_only, "tconst", "left_semi").select("tconst", F.col("averageRating").alias("averagerating"))
+    )
+    rerated = stored.join(rating_only, "tconst", "left_semi").drop("averagerating").join(new_ratings, "tconst", "inner")
+    kept = stored.join(keys.select("tconst"), "tconst", "left_anti")
+    return (
+        kept.select(*C.VIEW_COLUMNS)
+        .unionByName(rerated.select(*C.VIEW_COLUMNS))
+        .unionByName(recomputed.select(*C.VIEW_COLUMNS))
+    )
 
 
 def merge_credit_view(
