@@ -22,7 +22,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.ranking import mean_of_partials, mean_rating, merged_partials, rating_partials, score_order, with_positions
+from marquee.operators.ranking import (
+    mean_of_partials,
+    mean_rating,
+    merged_partials,
+    rating_partials,
+    score_order,
+    with_positions,
+)
 
 ACTING_CATEGORIES = ("actor", "actress")
 DEFAULT_PROFESSION = "actor"
@@ -203,7 +210,9 @@ def professional_scores(acting: DataFrame, measures: DataFrame) -> DataFrame:
         *merged_partials(),
         F.count(F.lit(1)).alias("number_of_titles_as_principal"),
         F.sum("runtime_sum").cast("bigint").alias("total_runtime_minutes"),
-    ).select("category", "name", mean_of_partials().alias("score"), "number_of_titles_as_principal", "total_runtime_minutes")
+    ).select(
+        "category", "name", mean_of_partials().alias("score"), "number_of_titles_as_principal", "total_runtime_minutes"
+    )
 
 
 def leaderboard(tables: Mapping[str, DataFrame], profession: str = DEFAULT_PROFESSION) -> DataFrame:

@@ -27,7 +27,9 @@ from marquee.sources.dumps import latest_days, read_all_raw, read_day_dumps
 Day = dt.date | str | None
 
 
-def typed_tables(spark: SparkSession, root: str, day: Day = None, profile: str = "clean", assets=ASSETS) -> dict[str, DataFrame]:
+def typed_tables(
+    spark: SparkSession, root: str, day: Day = None, profile: str = "clean", assets=ASSETS
+) -> dict[str, DataFrame]:
     """The typed tables of a day's dumps, keyed titles, ratings, credits and people (those of ``assets``)."""
     dumps, _ = read_day_dumps(spark, root, assets, day)
     return {TABLE_KEYS[a]: typed(dump, a, profile) for a, dump in dumps.items()}
@@ -192,7 +194,9 @@ def known_for_coverage(spark: SparkSession, root: str, day: Day = None) -> DataF
 # -- rankings ---------------------------------------------------------------------
 
 
-def leaderboard(spark: SparkSession, root: str, profession: str = "actor", day: Day = None, profile: str = "clean") -> DataFrame:
+def leaderboard(
+    spark: SparkSession, root: str, profession: str = "actor", day: Day = None, profile: str = "clean"
+) -> DataFrame:
     """The served ranking of one acting profession, in rank order."""
     profession = C.check_profession(profession)
     return C.leaderboard(typed_tables(spark, root, day, profile), profession)

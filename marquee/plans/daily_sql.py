@@ -295,7 +295,8 @@ BOARD_MEASURES = (
     "CASE WHEN count(averagerating) > 0 THEN CASE WHEN count(*) FILTER (WHERE abs(averagerating) >= 1e9) > 0 "
     "THEN sum(averagerating) / count(averagerating) ELSE CAST(sum(CASE WHEN abs(averagerating) < 1e9 "
     "THEN CAST(round(averagerating * 1e12) AS DECIMAL(38,0)) END) AS DOUBLE) "
-    "/ (CAST(count(averagerating) AS DOUBLE) * 1e12) END END AS score, count(DISTINCT tconst) AS number_of_titles_as_principal, "
+    "/ (CAST(count(averagerating) AS DOUBLE) * 1e12) END END AS score, "
+    "count(DISTINCT tconst) AS number_of_titles_as_principal, "
     "CAST(sum(runtimeminutes) AS BIGINT) AS total_runtime_minutes"
 )
 RANK_ORDER = "score DESC NULLS FIRST, name ASC NULLS LAST"
@@ -442,7 +443,8 @@ LANDING_AUDIT_SQL = (
 SNAPSHOT_LABELS_SQL = (
     "WITH days AS ("
     + " UNION ".join(f"SELECT DISTINCT '{asset}' AS asset, snapshot_date FROM {raw}" for raw, asset in RAW_TABLES.values())
-    + ")\nSELECT asset, snapshot_date, replace(asset, '.', '_') AS asset_label, strftime(snapshot_date, '%Y-%m-%d') AS date_label, "
+    + ")\nSELECT asset, snapshot_date, replace(asset, '.', '_') AS asset_label, "
+    "strftime(snapshot_date, '%Y-%m-%d') AS date_label, "
     "replace(asset, '.', '_') || '/' || strftime(snapshot_date, '%Y-%m-%d') || '/' || asset || '.tsv.gz' AS path FROM days"
 )
 

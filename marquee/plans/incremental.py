@@ -116,7 +116,9 @@ def merged_view(stored: DataFrame, before: Mapping[str, DataFrame], after: Mappi
     rating_only = keys.where(~F.col("structural")).select("tconst")
     recomputed = C.credit_details(_narrow(after, structural))
     new_ratings = (
-        after["ratings"].join(rating_only, "tconst", "left_semi").select("tconst", F.col("averageRating").alias("averagerating"))
+        after["ratings"]
+        .join(rating_only, "tconst", "left_semi")
+        .select("tconst", F.col("averageRating").alias("averagerating"))
     )
     rerated = stored.join(rating_only, "tconst", "left_semi").drop("averagerating").join(new_ratings, "tconst", "inner")
     kept = stored.join(keys.select("tconst"), "tconst", "left_anti")

@@ -352,22 +352,30 @@ def load_asset(
     return tables.read_published(spark, asset.table, namespace)
 
 
-def load_titles(spark: SparkSession, root: str, day=None, store: str | None = None, namespace: str = tables.DEFAULT_NAMESPACE) -> DataFrame:
+def load_titles(
+    spark: SparkSession, root: str, day=None, store: str | None = None, namespace: str = tables.DEFAULT_NAMESPACE
+) -> DataFrame:
     """Type and publish one day's title dump (refused on a NULL, empty, repeated or over-long tconst)."""
     return load_asset(spark, root, TITLE_BASICS, day, store, namespace)
 
 
-def load_ratings(spark: SparkSession, root: str, day=None, store: str | None = None, namespace: str = tables.DEFAULT_NAMESPACE) -> DataFrame:
+def load_ratings(
+    spark: SparkSession, root: str, day=None, store: str | None = None, namespace: str = tables.DEFAULT_NAMESPACE
+) -> DataFrame:
     """Type and publish one day's rating dump (refused on a NULL, empty, repeated or over-long tconst)."""
     return load_asset(spark, root, TITLE_RATINGS, day, store, namespace)
 
 
-def load_credits(spark: SparkSession, root: str, day=None, store: str | None = None, namespace: str = tables.DEFAULT_NAMESPACE) -> DataFrame:
+def load_credits(
+    spark: SparkSession, root: str, day=None, store: str | None = None, namespace: str = tables.DEFAULT_NAMESPACE
+) -> DataFrame:
     """Type and publish one day's credit dump (refused on an over-long id)."""
     return load_asset(spark, root, TITLE_PRINCIPALS, day, store, namespace)
 
 
-def load_people(spark: SparkSession, root: str, day=None, store: str | None = None, namespace: str = tables.DEFAULT_NAMESPACE) -> DataFrame:
+def load_people(
+    spark: SparkSession, root: str, day=None, store: str | None = None, namespace: str = tables.DEFAULT_NAMESPACE
+) -> DataFrame:
     """Type and publish one day's people dump, one row per listed title (refused on an over-long id or element)."""
     return load_asset(spark, root, NAME_BASICS, day, store, namespace)
 
