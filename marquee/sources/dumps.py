@@ -71,23 +71,21 @@ def landing_manifest(raws: Mapping[Asset, DataFrame], day: dt.date | str | None
     """The latest landing of every asset and day: asset, snapshot_date, landed_at.
 
     Only the two snapshot columns are read; with ``day`` given the filter is
-    pushed into each scan.
+    pushed into each scan. The assets' narrow projections are unioned and
+    grouped once, so the manifest is one small shuffle whatever the number
+    of assets.
     """
     day = as_date(day)
     parts = []
     for asset, raw in raws.items():
-        cols = raw.select(SNAPSHOT_DATE, LANDED_AT)
+        cols = raw.select(F.lit(asset.name).alias("asset"), SNAPSHOT_DATE, LANDED_AT)
         if day is not None:
             cols = cols.where(F.col(SNAPSHOT_DATE) == _literal(day, raw, SNAPSHOT_DATE))
-        parts.append(
-            cols.groupBy(SNAPSHOT_DATE)
-            .agg(F.max(LANDED_AT).alias(LANDED_AT))
-            .select(F.lit(asset.name).alias("asset"), SNAPSHOT_DATE, LANDED_AT)
-        )
-    manifest = parts[0]
+        parts.append(cols)
+    union = parts[0]
     for p in parts[1:]:
-        manifest = manifest.unionByName(p)
-    return manifest
+        union = union.unionByName(p)
+    return union.groupBy("asset", SNAPSHOT_DATE).agg(F.max(LANDED_AT).alias(LANDED_AT))
 
 
 def landings_in_force(
