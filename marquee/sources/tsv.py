@@ -25,7 +25,8 @@ LINE = "line"
 
 def dump_folder(root: str, asset: Asset, day) -> str:
     """Where a day's dump of an asset lives: root/label/YYYY-MM-DD/name.tsv.gz."""
-    return f"{root.rstrip('/')}/{asset.label}/{day.isoformat()}/{asset.file_name}"
+    label = day if isinstance(day, str) else day.isoformat()
+    return f"{root.rstrip('/')}/{asset.label}/{label}/{asset.file_name}"
 
 
 def dump_line(asset: Asset) -> Column:

@@ -154,3 +154,11 @@ def test_rerun_after_a_stop_mid_publish(spark, sf001, scratch, monkeypatch):
     assert sorted(map(tuple, view.collect()), key=str) == sorted(map(tuple, daily.credit_details(spark, sf001).collect()), key=str)
     titles = tables.read_published(spark, TITLE_BASICS.table, ns)
     assert sorted(map(tuple, titles.collect()), key=str) == sorted(map(tuple, daily.clean_titles(spark, sf001).collect()), key=str)
+
+
+def test_a_day_that_never_landed_publishes_nothing(spark, sf001, scratch):
+    ns = "loads_missing_day"
+    report = publish.full_refresh(spark, sf001, day="2031-01-01", store=scratch, namespace=ns).collect()
+    assert [(r["rows_read"], r["passed"], r["published"], r["landed_at"]) for r in report] == [(0, False, False, None)] * 4
+    assert all(v is None for v in locations(spark, ns).values())
+    assert publish.tsv_scan(spark, sf001, day="2031-01-01", folder=scratch).count() == 0
