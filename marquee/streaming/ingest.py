@@ -313,17 +313,26 @@ def live_leaderboard(
     max_files_per_trigger: int | None = None,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Ingest the available landings, keeping both rankings current after each batch; returns the rankings."""
+    """Ingest the available landings, keeping both rankings current after each batch; returns the rankings.
+
+    When a restart finds nothing new, the rankings are refreshed once from
+    the store, so the result always reflects this store's landings.
+    """
+    refreshed = []
+
+    def after_batch(s: SparkSession, st: str) -> None:
+        refreshed.append(refresh_live_leaderboard(s, st, versions, namespace))
+
     query = ingest_landings(
         spark,
         incoming,
         store,
         checkpoint,
         max_files_per_trigger=max_files_per_trigger,
-        after_batch=lambda s, st: refresh_live_leaderboard(s, st, versions, namespace),
+        after_batch=after_batch,
         file_format=file_format,
     )
     query.awaitTermination()
-    if not spark.catalog.tableExists(f"{namespace}.{LIVE_TABLE}"):
+    if not any(refreshed):
         refresh_live_leaderboard(spark, store, versions, namespace)
     return tables.read_published(spark, LIVE_TABLE, namespace)
