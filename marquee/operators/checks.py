@@ -2,8 +2,8 @@
 
 Every check is an aggregate with map-side partial aggregation, so a key held
 by a large share of the rows reaches its reducer as one partial row per map
-task. Reference checks count referencing ids before joining, which collapses
-hot ids the same way before the anti-join shuffles.
+task. Orphan checks count each referencing id before matching it, which
+collapses a hot id the same way before it meets the referenced ids.
 """
 
 from __future__ import annotations
