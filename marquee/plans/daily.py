@@ -9,8 +9,6 @@ always its latest landing.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +20,8 @@ from marquee.operators.cleaning import distinct_rows as _distinct_rows
 from marquee.operators.cleaning import type_fields, typed
 from marquee.operators.ranking import score_order, with_positions
 from marquee.plans import credits as C
-from marquee.sources.dumps import latest_days, read_all_raw, read_day_dumps
+from marquee.sources.dumps import Day, latest_days, read_all_raw, read_day_dumps
 
-Day = dt.date | str | None
 
 
 def typed_tables(

@@ -32,7 +32,7 @@ from marquee.plans import credits as C
 from marquee.plans import daily
 from marquee.plans.publish import VIEW_TABLE, _store
 from marquee.sources import tables
-from marquee.sources.dumps import latest_days, read_all_raw
+from marquee.sources.dumps import Day, latest_days, read_all_raw
 from marquee.assets import TITLE_BASICS
 
 
@@ -132,8 +132,8 @@ def merged_view(stored: DataFrame, before: Mapping[str, DataFrame], after: Mappi
 def merge_credit_view(
     spark: SparkSession,
     root: str,
-    day_a,
-    day_b,
+    day_a: Day,
+    day_b: Day,
     store: str,
     namespace: str = tables.DEFAULT_NAMESPACE,
 ) -> DataFrame:
@@ -148,8 +148,8 @@ def merge_credit_view(
 def credit_details_incremental(
     spark: SparkSession,
     root: str,
-    day_a=None,
-    day_b=None,
+    day_a: Day = None,
+    day_b: Day = None,
     store: str | None = None,
     namespace: str = tables.DEFAULT_NAMESPACE,
 ) -> DataFrame:

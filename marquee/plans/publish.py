@@ -34,7 +34,7 @@ from marquee.operators.cleaning import typed
 from marquee.plans import credits as C
 from marquee.session import scratch_folder
 from marquee.sources import jdbc, tables, tsv
-from marquee.sources.dumps import Landing, latest_days, read_all_raw, read_day_dumps
+from marquee.sources.dumps import Day, Landing, latest_days, read_all_raw, read_day_dumps
 
 VIEW_TABLE = "credit_details"
 LEADERBOARD_TABLE = "leaderboards"
@@ -160,7 +160,7 @@ def _passed(chosen: Mapping[Asset, Landing | None], metrics: Mapping[str, Mappin
 def full_refresh(
     spark: SparkSession,
     root: str,
-    day=None,
+    day: Day = None,
     store: str | None = None,
     namespace: str = tables.DEFAULT_NAMESPACE,
 ) -> DataFrame:
@@ -189,7 +189,7 @@ def asset_job(
     spark: SparkSession,
     root: str,
     assets: Iterable[Asset] = ASSETS,
-    day=None,
+    day: Day = None,
     store: str | None = None,
     namespace: str = tables.DEFAULT_NAMESPACE,
 ) -> DataFrame:
@@ -238,7 +238,7 @@ def table_overwrite(
 def view_refresh(
     spark: SparkSession,
     root: str,
-    day=None,
+    day: Day = None,
     store: str | None = None,
     namespace: str = tables.DEFAULT_NAMESPACE,
 ) -> DataFrame:
@@ -253,7 +253,7 @@ def view_refresh(
 def table_scan(
     spark: SparkSession,
     root: str,
-    day=None,
+    day: Day = None,
     store: str | None = None,
     namespace: str = tables.DEFAULT_NAMESPACE,
 ) -> DataFrame:
@@ -265,7 +265,9 @@ def table_scan(
 # -- files and exports --------------------------------------------------------------
 
 
-def tsv_scan(spark: SparkSession, root: str, day=None, folder: str | None = None, files: int | None = None) -> DataFrame:
+def tsv_scan(
+    spark: SparkSession, root: str, day: Day = None, folder: str | None = None, files: int | None = None
+) -> DataFrame:
     """Write a day's title dump as gzip TSV under its label and date, then read it back typed.
 
     The read binds fields by position to the fixed layout, never by header
@@ -288,7 +290,7 @@ def tsv_scan(spark: SparkSession, root: str, day=None, folder: str | None = None
 def leaderboard_export(
     spark: SparkSession,
     root: str,
-    day=None,
+    day: Day = None,
     store: str | None = None,
     namespace: str = tables.DEFAULT_NAMESPACE,
     jdbc_url: str | None = None,
@@ -316,7 +318,7 @@ def jdbc_overwrite(
     root: str,
     url: str,
     table: str = TITLE_RATINGS.table,
-    day=None,
+    day: Day = None,
     properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Replace the rows of an existing database table with the day's typed ratings; returns the rows read back."""
@@ -332,7 +334,7 @@ def load_asset(
     spark: SparkSession,
     root: str,
     asset: Asset,
-    day=None,
+    day: Day = None,
     store: str | None = None,
     namespace: str = tables.DEFAULT_NAMESPACE,
 ) -> DataFrame:
@@ -353,28 +355,28 @@ def load_asset(
 
 
 def load_titles(
-    spark: SparkSession, root: str, day=None, store: str | None = None, namespace: str = tables.DEFAULT_NAMESPACE
+    spark: SparkSession, root: str, day: Day = None, store: str | None = None, namespace: str = tables.DEFAULT_NAMESPACE
 ) -> DataFrame:
     """Type and publish one day's title dump (refused on a NULL, empty, repeated or over-long tconst)."""
     return load_asset(spark, root, TITLE_BASICS, day, store, namespace)
 
 
 def load_ratings(
-    spark: SparkSession, root: str, day=None, store: str | None = None, namespace: str = tables.DEFAULT_NAMESPACE
+    spark: SparkSession, root: str, day: Day = None, store: str | None = None, namespace: str = tables.DEFAULT_NAMESPACE
 ) -> DataFrame:
     """Type and publish one day's rating dump (refused on a NULL, empty, repeated or over-long tconst)."""
     return load_asset(spark, root, TITLE_RATINGS, day, store, namespace)
 
 
 def load_credits(
-    spark: SparkSession, root: str, day=None, store: str | None = None, namespace: str = tables.DEFAULT_NAMESPACE
+    spark: SparkSession, root: str, day: Day = None, store: str | None = None, namespace: str = tables.DEFAULT_NAMESPACE
 ) -> DataFrame:
     """Type and publish one day's credit dump (refused on an over-long id)."""
     return load_asset(spark, root, TITLE_PRINCIPALS, day, store, namespace)
 
 
 def load_people(
-    spark: SparkSession, root: str, day=None, store: str | None = None, namespace: str = tables.DEFAULT_NAMESPACE
+    spark: SparkSession, root: str, day: Day = None, store: str | None = None, namespace: str = tables.DEFAULT_NAMESPACE
 ) -> DataFrame:
     """Type and publish one day's people dump, one row per listed title (refused on an over-long id or element)."""
     return load_asset(spark, root, NAME_BASICS, day, store, namespace)
@@ -386,7 +388,7 @@ QUARANTINE_TABLE = "quarantine"
 
 
 def quarantine_ragged(
-    spark: SparkSession, root: str, day=None, store: str | None = None, namespace: str = tables.DEFAULT_NAMESPACE
+    spark: SparkSession, root: str, day: Day = None, store: str | None = None, namespace: str = tables.DEFAULT_NAMESPACE
 ) -> DataFrame:
     """Set aside the day's lines that ended early in a quarantine table; returns the table.
 
@@ -400,7 +402,7 @@ def quarantine_ragged(
 
 
 def leaderboard_json(
-    spark: SparkSession, root: str, profession: str = "actor", day=None, folder: str | None = None
+    spark: SparkSession, root: str, profession: str = "actor", day: Day = None, folder: str | None = None
 ) -> DataFrame:
     """Write a full ranking as JSON Lines in rank order and return (position, record).
 
@@ -419,7 +421,7 @@ def served_leaderboard(
     spark: SparkSession,
     root: str,
     profession: str = "actor",
-    day=None,
+    day: Day = None,
     store: str | None = None,
     namespace: str = tables.DEFAULT_NAMESPACE,
 ) -> DataFrame:

@@ -26,6 +26,10 @@ from pyspark.sql import functions as F
 from marquee.assets import ASSETS, LANDED_AT, SNAPSHOT_DATE, Asset
 
 
+# A day as a date or ISO text; None means the latest day available.
+Day = dt.date | str | None
+
+
 @dataclass(frozen=True)
 class Landing:
     """One landing of an asset: the day it describes and when it was landed."""

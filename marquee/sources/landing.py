@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from marquee.assets import ASSETS, LANDED_AT, SNAPSHOT_DATE, TITLE_RATINGS, Asset
 from marquee.functions.records import asset_label, date_label, dump_path
 from marquee.session import scratch_folder
-from marquee.sources.dumps import landing_manifest, read_all_raw, read_day_dumps
+from marquee.sources.dumps import Day, landing_manifest, read_all_raw, read_day_dumps
 
 
 def landing_counts(raws: Mapping[Asset, DataFrame]) -> DataFrame:
@@ -181,7 +181,7 @@ def land_dump_file(
     spark: SparkSession,
     path: str,
     asset: Asset,
-    day,
+    day: Day,
     landed_at: dt.datetime | str,
     store: str,
     partitions: int | None = None,
@@ -219,7 +219,7 @@ def snapshot_land(spark: SparkSession, root: str, store: str | None = None) -> D
     return store_summary(spark, store)
 
 
-def snapshot_read(spark: SparkSession, root: str, day=None, asset: Asset = TITLE_RATINGS) -> DataFrame:
+def snapshot_read(spark: SparkSession, root: str, day: Day = None, asset: Asset = TITLE_RATINGS) -> DataFrame:
     """Exactly one day's dump of one asset (ratings by default), every field as raw text."""
     dumps, _ = read_day_dumps(spark, root, (asset,), day)
     return dumps[asset].select(*asset.raw_columns, SNAPSHOT_DATE, LANDED_AT)
