@@ -168,8 +168,9 @@ def full_refresh(
 
     Selects the latest landing of each asset for the day, types all four,
     checks keys and id lengths before writing anything, publishes the four
-    typed tables only if every asset passes, then recomputes and publishes
-    the credit view from the published tables. Returns one report row per
+    typed tables only if every asset passes (all four versions are written
+    before any table is switched), then recomputes and publishes the credit
+    view from the published tables. Returns one report row per
     asset. ``store`` is the folder holding table versions (default: a new
     folder under the session's checkpoint folder).
     """
@@ -178,8 +179,7 @@ def full_refresh(
     ok = all(_passed(chosen, metrics).values())
     if ok:
         store = _store(spark, store)
-        for asset in ASSETS:
-            tables.publish(spark, typed(dumps[asset], asset), store, asset.table, namespace)
+        tables.publish_together(spark, {a.table: typed(dumps[a], a) for a in ASSETS}, store, namespace)
         published = {k: tables.read_published(spark, a.table, namespace) for a, k in TABLE_KEYS.items()}
         tables.publish(spark, C.stored_layout(C.credit_details(published)), store, VIEW_TABLE, namespace)
     return _report(spark, chosen, metrics, ok)

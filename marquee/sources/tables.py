@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,6 +67,23 @@ def publish(spark: SparkSession, df: DataFrame, store: str, table: str, namespac
     return folder
 
 
+def publish_together(
+    spark: SparkSession, frames: dict[str, DataFrame], store: str, namespace: str = DEFAULT_NAMESPACE
+) -> dict[str, str]:
+    """Publish several tables as one step: write every new version, then switch them all.
+
+    The writes are independent Spark jobs and run concurrently. The catalog
+    is switched only after every write has completed, so a failed write
+    leaves all of the tables on their previous versions.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+        futures = {table: pool.submit(write_version, df, store, table) for table, df in frames.items()}
+        folders = {table: f.result() for table, f in futures.items()}
+    for table, folder in folders.items():
+        point_table(spark, namespace, table, folder)
+    return folders
+
+
 def read_published(spark: SparkSession, table: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """The published version of a catalog table, as stored; nothing is recomputed.
 

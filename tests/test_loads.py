@@ -162,3 +162,20 @@ def test_a_day_that_never_landed_publishes_nothing(spark, sf001, scratch):
     assert [(r["rows_read"], r["passed"], r["published"], r["landed_at"]) for r in report] == [(0, False, False, None)] * 4
     assert all(v is None for v in locations(spark, ns).values())
     assert publish.tsv_scan(spark, sf001, day="2031-01-01", folder=scratch).count() == 0
+
+
+def test_a_failed_table_write_switches_no_table(spark, sf001, scratch, monkeypatch):
+    ns = "loads_together"
+    publish.full_refresh(spark, sf001, store=scratch, namespace=ns)
+    before = locations(spark, ns)
+    real_write = tables.write_version
+
+    def fail_credits(df, store, table, *args):
+        if table == "title_principals":
+            raise RuntimeError("write failed")
+        return real_write(df, store, table, *args)
+
+    monkeypatch.setattr(tables, "write_version", fail_credits)
+    with pytest.raises(RuntimeError):
+        publish.full_refresh(spark, sf001, store=scratch, namespace=ns)
+    assert locations(spark, ns) == before
