@@ -126,10 +126,10 @@ def _report(
     metrics: Mapping[str, Mapping[str, int]],
     published: bool | Mapping[str, bool],
 ) -> DataFrame:
+    passed = _passed(chosen, metrics)
     rows = []
     for asset, landing in chosen.items():
         m = metrics[asset.name]
-        passed = landing is not None and m["bad_keys"] == 0 and m["long_ids"] == 0
         pub = published if isinstance(published, bool) else published[asset.name]
         rows.append(
             (
@@ -140,7 +140,7 @@ def _report(
                 m["rows_loaded"],
                 m["bad_keys"],
                 m["long_ids"],
-                passed,
+                passed[asset.name],
                 pub,
             )
         )
@@ -148,9 +148,10 @@ def _report(
 
 
 def _passed(chosen: Mapping[Asset, Landing | None], metrics: Mapping[str, Mapping[str, int]]) -> dict[str, bool]:
+    """Whether each asset may be loaded: it has a landing for the day, no bad keys and no over-long ids."""
     return {
-        a.name: l is not None and metrics[a.name]["bad_keys"] == 0 and metrics[a.name]["long_ids"] == 0
-        for a, l in chosen.items()
+        a.name: landing is not None and metrics[a.name]["bad_keys"] == 0 and metrics[a.name]["long_ids"] == 0
+        for a, landing in chosen.items()
     }
 
 
