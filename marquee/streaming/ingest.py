@@ -239,7 +239,13 @@ def ingest_landings(
     ``after_batch(spark, store)`` runs after each micro-batch has been landed.
     """
     assets = tuple(assets)
-    streams = [landing_stream(spark, incoming, a, max_files_per_trigger, file_format) for a in assets]
+    try:
+        streams = [landing_stream(spark, incoming, a, max_files_per_trigger, file_format) for a in assets]
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        folders = ", ".join(f"{incoming.rstrip('/')}/{a.label}" for a in assets)
+        raise FileNotFoundError(f"the ingest watches one folder per asset label; create them first: {folders}") from err
     union = streams[0]
     for s in streams[1:]:
         union = union.unionByName(s)
