@@ -1,0 +1,25 @@
+"""The rankings and the view against their SQL on the largest tables, where ties and hot names are most frequent."""
+
+import os
+
+import pytest
+
+from compare import duckdb_rows, rows_match
+from marquee.plans import daily
+from marquee.plans import daily_sql as S
+
+JOBS = {
+    "leaderboard_actor": (daily.leaderboard_actor, S.LEADERBOARD_ACTOR_SQL, True),
+    "leaderboard_all_professions": (daily.leaderboard_all_professions, S.LEADERBOARD_ALL_PROFESSIONS_SQL, False),
+    "credit_details": (daily.credit_details, S.CREDIT_DETAILS_SQL, False),
+}
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_large_job_matches_sql(spark, name):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    job, sql, ordered = JOBS[name]
+    df = job(spark, root)
+    _, want = duckdb_rows(root, sql)
+    ok, msg = rows_match([tuple(r) for r in df.collect()], want, ordered=ordered)
+    assert ok, msg
