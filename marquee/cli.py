@@ -86,4 +86,5 @@ def main(argv: list[str] | None = None, spark=None) -> dict:
 
 
 if __name__ == "__main__":
-    main(sys.argv[1:])
+    # A refresh that published nothing fails, so that a scheduler does not carry on.
+    sys.exit(int(main(sys.argv[1:]).get("published") is False))

@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 # The dump's marker for a missing value: backslash followed by N.
 MISSING_MARKER = "\\N"
 
-# An optional sign and digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# An optional sign and digits, up to the very end: "$" would allow a line break after them.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A plain decimal number: optional sign, digits with an optional fraction, or
 # a fraction alone. Exponents, NaN and infinities are not decimal numbers.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # Flag words understood by the repaired typing, compared in lower case.
 CLEAN_TRUE = ("1", "true")

@@ -13,29 +13,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Ratings are summed as whole multiples of 1e-12, in exact decimals, so a mean
-# does not depend on the order in which partial sums meet, and two names with
-# the same true mean always tie. Twelve places keep a rating that passed
-# through a 32-bit float (7.099999904632568) to within 5e-13.
-RATING_SCALE = 10**12
-# Ratings at or beyond this size do not fit the exact sum; a group holding one
-# takes a plain double mean instead of failing.
-RATING_LIMIT = 1e9
+# A rating is summed as its whole part and as multiples of 1e-12, both without
+# rounding errors, so a mean does not depend on the order in which partial sums
+# meet and names with the same true mean tie. Twelve places keep a rating that
+# passed through a 32-bit float (7.099999904632568) to within 5e-13.
+PART_SCALE = 1e12
 
-PARTIALS = ("rating_sum", "ratings", "large_ratings", "float_sum")
-
-
-def _exact_part(c: Column) -> Column:
-    return F.when(F.abs(c) < F.lit(RATING_LIMIT), F.round(c * F.lit(float(RATING_SCALE))).cast("decimal(38,0)"))
+PARTIALS = ("whole_sum", "part_sum", "ratings")
 
 
 def rating_partials(c: Column) -> list[Column]:
-    """Aggregates of a rating column that later sums merge: the exact scaled sum, counts and a double sum."""
+    """Aggregates of a rating column that later sums merge: sums of whole parts and of fractions, and the count."""
+    part = F.nanvl(c % 1, F.lit(0.0))
     return [
-        F.sum(_exact_part(c)).alias("rating_sum"),
+        F.sum(c - part).alias("whole_sum"),
+        F.sum(F.rint(part * PART_SCALE).cast("decimal(18,0)")).alias("part_sum"),
         F.count(c).alias("ratings"),
-        F.count(F.when(F.abs(c) >= F.lit(RATING_LIMIT), 1)).alias("large_ratings"),
-        F.sum(c).alias("float_sum"),
     ]
 
 
@@ -44,17 +37,14 @@ def merged_partials() -> list[Column]:
     return [F.sum(n).alias(n) for n in PARTIALS]
 
 
-def mean_from(rating_sum: Column, ratings: Column, large: Column, float_sum: Column) -> Column:
-    """The mean from its partials: one double division of the exact sum; NULL when there is no rating."""
-    exact = rating_sum.cast("double") / (ratings.cast("double") * F.lit(float(RATING_SCALE)))
-    return F.when(ratings > 0, F.when(large > 0, float_sum / ratings).otherwise(exact))
+def mean_from(whole_sum: Column, part_sum: Column, ratings: Column) -> Column:
+    """The mean from its partials; NULL when there is no rating."""
+    return F.when(ratings > 0, (whole_sum * PART_SCALE + part_sum.cast("double")) / (ratings * PART_SCALE))
 
 
 def mean_rating(c: Column) -> Column:
     """Aggregate: the order-independent mean of a rating column."""
-    return mean_from(
-        F.sum(_exact_part(c)), F.count(c), F.count(F.when(F.abs(c) >= F.lit(RATING_LIMIT), 1)), F.sum(c)
-    )
+    return mean_from(*rating_partials(c))
 
 
 def mean_of_partials() -> Column:

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.ranking import (
+    PARTIALS,
     mean_of_partials,
     mean_rating,
     merged_partials,
@@ -189,10 +190,7 @@ def title_measures(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     n_titles, n_ratings = F.col("_title_rows"), F.col("_rating_rows")
     return t.join(r, "tconst", "inner").select(
         "tconst",
-        (F.col("rating_sum") * n_titles).alias("rating_sum"),
-        (F.col("ratings") * n_titles).alias("ratings"),
-        (F.col("large_ratings") * n_titles).alias("large_ratings"),
-        (F.col("float_sum") * n_titles).alias("float_sum"),
+        *[(F.col(n) * n_titles).alias(n) for n in PARTIALS],
         (F.col("_runtime") * n_ratings).alias("runtime_sum"),
     )
 

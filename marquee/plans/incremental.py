@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 
 from marquee.plans import credits as C
 from marquee.plans import daily
-from marquee.plans.publish import VIEW_TABLE, _store
+from marquee.plans.publish import VIEW_TABLE, _store, view_base, view_refresh
+from marquee.session import scratch_folder
 from marquee.sources import tables
 from marquee.sources.dumps import Day, latest_days, read_all_raw
 from marquee.assets import TITLE_BASICS
@@ -111,7 +112,10 @@ def merged_view(stored: DataFrame, before: Mapping[str, DataFrame], after: Mappi
     their rating keep their stored rows with the new rating; every other
     changed title is recomputed from the later day's inputs.
     """
-    keys = changed_titles(before, after)
+    # Several branches below read the changed titles: they are found once.
+    folder = scratch_folder(stored.sparkSession, "changed-titles")
+    changed_titles(before, after).write.parquet(folder)
+    keys = stored.sparkSession.read.parquet(folder)
     structural = keys.where("structural").select("tconst")
     rating_only = keys.where(~F.col("structural")).select("tconst")
     recomputed = C.credit_details(_narrow(after, structural))
@@ -137,11 +141,18 @@ def merge_credit_view(
     store: str,
     namespace: str = tables.DEFAULT_NAMESPACE,
 ) -> DataFrame:
-    """Merge the published credit view, assumed to hold day ``day_a``, forward to day ``day_b``."""
+    """Merge the published credit view of day ``day_a`` forward to day ``day_b``.
+
+    Raises ValueError if the published view was not built from the landings now
+    in force for ``day_a``: merging changes into another view would lose rows.
+    """
+    if not tables.is_built_from(spark, VIEW_TABLE, view_base(spark, root, day_a)[0], namespace):
+        raise ValueError(f"the stored credit view does not hold the landings of {day_a}; refresh it first")
+    base = view_base(spark, root, day_b)[0]
     stored = tables.read_published(spark, VIEW_TABLE, namespace)
     before = daily.typed_tables(spark, root, day_a)
     after = daily.typed_tables(spark, root, day_b)
-    tables.publish(spark, C.stored_layout(merged_view(stored, before, after)), store, VIEW_TABLE, namespace)
+    tables.publish(spark, C.stored_layout(merged_view(stored, before, after)), store, VIEW_TABLE, namespace, base)
     return tables.read_published(spark, VIEW_TABLE, namespace)
 
 
@@ -161,5 +172,5 @@ def credit_details_incremental(
         days = latest_days(read_all_raw(spark, root, (TITLE_BASICS,)), 2)[TITLE_BASICS]
         day_a, day_b = day_a or days[0], day_b or days[-1]
     store = _store(spark, store)
-    tables.publish(spark, C.stored_layout(daily.credit_details(spark, root, day_a)), store, VIEW_TABLE, namespace)
+    view_refresh(spark, root, day_a, store, namespace)
     return merge_credit_view(spark, root, day_a, day_b, store, namespace)

@@ -14,6 +14,7 @@ whose partial aggregation collapses a repeated key map-side.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,7 +35,15 @@ from marquee.operators.cleaning import typed
 from marquee.plans import credits as C
 from marquee.session import scratch_folder
 from marquee.sources import jdbc, tables, tsv
-from marquee.sources.dumps import Day, Landing, latest_days, read_all_raw, read_day_dumps
+from marquee.sources.dumps import (
+    Day,
+    Landing,
+    landing_base,
+    landings_in_force,
+    latest_days,
+    read_all_raw,
+    read_day_dumps,
+)
 
 VIEW_TABLE = "credit_details"
 LEADERBOARD_TABLE = "leaderboards"
@@ -53,8 +62,12 @@ REPORT_SCHEMA = StructType(
     ]
 )
 
+LOG = logging.getLogger(__name__)
+
+
 def _store(spark: SparkSession, store: str | None) -> str:
-    return store or scratch_folder(spark, "catalogue")
+    """The folder for table versions: by default beside the catalog's own tables, never a folder that gets cleaned up."""
+    return store or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/versions"
 
 
 def _any_long(asset: Asset, limit: int = ID_LIMIT) -> Column:
@@ -169,20 +182,27 @@ def full_refresh(
 
     Selects the latest landing of each asset for the day, types all four,
     checks keys and id lengths before writing anything, publishes the four
-    typed tables only if every asset passes (all four versions are written
-    before any table is switched), then recomputes and publishes the credit
-    view from the published tables. Returns one report row per
-    asset. ``store`` is the folder holding table versions (default: a new
-    folder under the session's checkpoint folder).
+    typed tables and the credit view built from them only if every asset
+    passes. All five versions are written before any table is switched. The
+    day defaults to the latest on which any asset landed, so a late asset
+    fails the load instead of loading an older day again. Returns one report
+    row per asset. ``store`` is the folder holding table versions (default: a
+    folder in the session's warehouse).
     """
+    if day is None:
+        landed = latest_days(read_all_raw(spark, root), 1).values()
+        day = max((days[-1] for days in landed if days), default=None)
     dumps, chosen = read_day_dumps(spark, root, ASSETS, day)
     metrics = load_checks(dumps)
     ok = all(_passed(chosen, metrics).values())
     if ok:
-        store = _store(spark, store)
-        tables.publish_together(spark, {a.table: typed(dumps[a], a) for a in ASSETS}, store, namespace)
-        published = {k: tables.read_published(spark, a.table, namespace) for a, k in TABLE_KEYS.items()}
-        tables.publish(spark, C.stored_layout(C.credit_details(published)), store, VIEW_TABLE, namespace)
+
+        def view(written: dict[str, DataFrame]) -> dict[str, DataFrame]:
+            return {VIEW_TABLE: C.stored_layout(C.credit_details({k: written[a.table] for a, k in TABLE_KEYS.items()}))}
+
+        typed_dumps = {a.table: typed(dumps[a], a) for a in ASSETS}
+        base = landing_base(root, chosen)
+        tables.publish_together(spark, typed_dumps, _store(spark, store), namespace, view, base)
     return _report(spark, chosen, metrics, ok)
 
 
@@ -236,6 +256,12 @@ def table_overwrite(
     return tables.read_published(spark, TITLE_BASICS.table, namespace)
 
 
+def view_base(spark: SparkSession, root: str, day: Day = None) -> tuple[str, Day]:
+    """What the credit view of a day is built from, and the day itself (default: the latest common one)."""
+    chosen = landings_in_force(read_all_raw(spark, root), day)
+    return landing_base(root, chosen), next((c.snapshot_date for c in chosen.values() if c), day)
+
+
 def view_refresh(
     spark: SparkSession,
     root: str,
@@ -246,8 +272,9 @@ def view_refresh(
     """Recompute the credit view for a day and publish it as a new version; returns the published view."""
     from marquee.plans import daily
 
+    base, day = view_base(spark, root, day)
     view = daily.credit_details(spark, root, day)
-    tables.publish(spark, C.stored_layout(view), _store(spark, store), VIEW_TABLE, namespace)
+    tables.publish(spark, C.stored_layout(view), _store(spark, store), VIEW_TABLE, namespace, base)
     return tables.read_published(spark, VIEW_TABLE, namespace)
 
 
@@ -338,18 +365,24 @@ def load_asset(
     day: Day = None,
     store: str | None = None,
     namespace: str = tables.DEFAULT_NAMESPACE,
+    strict: bool = False,
 ) -> DataFrame:
     """Type one asset's dump for a day and publish its table, unless its checks fail.
 
     The key and id-length checks run before anything is written. When they
     pass, the typed rows are published as a new version of the asset's table
-    and returned as read back from it; when they fail, nothing is written and
-    the typed rows are returned unpublished.
+    and returned as read back from it; when they fail, nothing is written, the
+    refusal is logged and the typed rows are returned unpublished. With
+    ``strict`` a refused load raises instead, for scheduled loads.
     """
     dumps, chosen = read_day_dumps(spark, root, (asset,), day)
     metrics = load_checks(dumps)
     table = typed(dumps[asset], asset)
     if not _passed(chosen, metrics)[asset.name]:
+        refusal = f"{asset.name} was not loaded: {metrics[asset.name]}"
+        if strict:
+            raise ValueError(refusal)
+        LOG.warning(refusal)
         return table
     tables.publish(spark, table, _store(spark, store), asset.table, namespace)
     return tables.read_published(spark, asset.table, namespace)
@@ -426,11 +459,12 @@ def served_leaderboard(
     store: str | None = None,
     namespace: str = tables.DEFAULT_NAMESPACE,
 ) -> DataFrame:
-    """Rank one profession from the stored credit view, as the serving path reads it, after publishing the day's view.
+    """Rank one profession from the stored credit view, as the serving path reads it.
 
-    Grouping reads only the stored view's rows of that category; nothing of
-    the view is recomputed.
+    Grouping reads only the stored view's rows of that category. The view is
+    built only if the published one does not hold the day's landings.
     """
     C.check_profession(profession)
-    view_refresh(spark, root, day, store, namespace)
+    if not tables.is_built_from(spark, VIEW_TABLE, view_base(spark, root, day)[0], namespace):
+        view_refresh(spark, root, day, store, namespace)
     return C.leaderboard_from_view(tables.read_published(spark, VIEW_TABLE, namespace), profession)

@@ -16,6 +16,7 @@ pruning when the store is partitioned by day).
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
@@ -120,6 +121,12 @@ def landings_in_force(
     return out
 
 
+def landing_base(root: str, chosen: Mapping[Asset, Landing | None]) -> str:
+    """A short name for exactly these landings under ``root``, to tell what a stored table was built from."""
+    parts = [f"{a.name} {c.snapshot_date} {c.landed_at}" if c else a.name for a, c in chosen.items()]
+    return hashlib.sha256("\n".join([root.rstrip("/"), *sorted(parts)]).encode()).hexdigest()[:16]
+
+
 def latest_days(raws: Mapping[Asset, DataFrame], n: int = 2) -> dict[Asset, list[dt.date]]:
     """The ``n`` latest landed days of each asset, oldest first (from the small landing manifest)."""
     by_asset: dict[str, set[dt.date]] = {}

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,14 +37,16 @@ def ensure_namespace(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) ->
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(namespace)}")
 
 
-def new_version_folder(store: str, table: str) -> str:
+def new_version_folder(store: str, table: str, base: str | None = None) -> str:
+    """A folder for a new version; ``base`` names what the version was built from, and ends the folder's name."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{store.rstrip('/')}/{table}/v{stamp}-{uuid.uuid4().hex[:8]}"
+    version = f"v{stamp}-{uuid.uuid4().hex[:8]}" + (f"-{base}" if base else "")
+    return f"{store.rstrip('/')}/{table}/{version}"
 
 
-def write_version(df: DataFrame, store: str, table: str) -> str:
+def write_version(df: DataFrame, store: str, table: str, base: str | None = None) -> str:
     """Write a DataFrame as a new, unpublished version of a table; returns its folder."""
-    folder = new_version_folder(store, table)
+    folder = new_version_folder(store, table, base)
     df.write.mode("errorifexists").parquet(folder)
     return folder
 
@@ -60,18 +63,32 @@ def point_table(spark: SparkSession, namespace: str, table: str, folder: str) ->
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
 
 
-def publish(spark: SparkSession, df: DataFrame, store: str, table: str, namespace: str = DEFAULT_NAMESPACE) -> str:
+def publish(
+    spark: SparkSession,
+    df: DataFrame,
+    store: str,
+    table: str,
+    namespace: str = DEFAULT_NAMESPACE,
+    base: str | None = None,
+) -> str:
     """Write a new version of a table and switch the catalog table to it; returns the version folder."""
-    folder = write_version(df, store, table)
+    folder = write_version(df, store, table, base)
     point_table(spark, namespace, table, folder)
     return folder
 
 
 def publish_together(
-    spark: SparkSession, frames: dict[str, DataFrame], store: str, namespace: str = DEFAULT_NAMESPACE
+    spark: SparkSession,
+    frames: dict[str, DataFrame],
+    store: str,
+    namespace: str = DEFAULT_NAMESPACE,
+    derived: Callable[[dict[str, DataFrame]], dict[str, DataFrame]] | None = None,
+    base: str | None = None,
 ) -> dict[str, str]:
     """Publish several tables as one step: write every new version, then switch them all.
 
+    ``derived`` builds further tables from the versions just written; they are
+    written before anything is switched, too.
     The writes are independent Spark jobs and run concurrently. The catalog
     is switched only after every write has completed, so a failed write
     leaves all of the tables on their previous versions.
@@ -79,6 +96,9 @@ def publish_together(
     with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
         futures = {table: pool.submit(write_version, df, store, table) for table, df in frames.items()}
         folders = {table: f.result() for table, f in futures.items()}
+    if derived:
+        written = {table: spark.read.parquet(folder) for table, folder in folders.items()}
+        folders |= {table: write_version(df, store, table, base) for table, df in derived(written).items()}
     for table, folder in folders.items():
         point_table(spark, namespace, table, folder)
     return folders
@@ -104,3 +124,8 @@ def published_location(spark: SparkSession, table: str, namespace: str = DEFAULT
         if r["col_name"] == "Location":
             return r["data_type"]
     return None
+
+
+def is_built_from(spark: SparkSession, table: str, base: str, namespace: str = DEFAULT_NAMESPACE) -> bool:
+    """Whether the published version of a table was built from ``base``."""
+    return (published_location(spark, table, namespace) or "").rstrip("/").endswith(f"-{base}")

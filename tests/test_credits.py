@@ -144,7 +144,7 @@ def test_rated_titles_pairs_every_repeat(spark):
     assert got == [("t1", 10, 5.0), ("t1", 10, 6.0), ("t1", 20, 5.0), ("t1", 20, 6.0)]
 
 
-def test_huge_ratings_fall_back_to_a_double_mean(spark):
+def test_huge_ratings_have_the_same_mean(spark):
     titles = spark.createDataFrame([("t1", 10), ("t2", 20), ("t3", 30)], TITLES)
     ratings = spark.createDataFrame([("t1", 1.0e30), ("t2", 3.0), ("t3", 5.0)], RATINGS)
     credits = spark.createDataFrame([("t1", "a", "actor"), ("t2", "a", "actor"), ("t3", "b", "actor")], CREDITS)

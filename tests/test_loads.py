@@ -3,7 +3,7 @@
 import pytest
 
 from marquee.assets import ASSETS, TITLE_BASICS
-from marquee.plans import daily, publish
+from marquee.plans import daily, incremental, publish
 from marquee.sources import tables, tsv
 
 
@@ -133,27 +133,59 @@ def test_json_lines_files_are_in_rank_order(spark, sf001, scratch):
     assert all("total_runtime_minutes" in json.loads(x) for x in lines)
 
 
-def test_rerun_after_a_stop_mid_publish(spark, sf001, scratch, monkeypatch):
+def test_stop_before_the_view_leaves_every_table(spark, sf001, scratch, monkeypatch):
     ns = "loads_stopped"
-    real_publish = tables.publish
+    publish.full_refresh(spark, sf001, store=scratch, namespace=ns)
+    before = locations(spark, ns)
+    assert all(before.values())
+    real_write = tables.write_version
 
-    def stop_at_view(spark_, df, store, table, namespace=tables.DEFAULT_NAMESPACE):
+    def stop_at_view(df, store, table, base=None):
         if table == publish.VIEW_TABLE:
-            raise RuntimeError("stopped before the view was published")
-        return real_publish(spark_, df, store, table, namespace)
+            raise RuntimeError("stopped before the view was written")
+        return real_write(df, store, table, base)
 
-    monkeypatch.setattr(tables, "publish", stop_at_view)
+    monkeypatch.setattr(tables, "write_version", stop_at_view)
     with pytest.raises(RuntimeError):
         publish.full_refresh(spark, sf001, store=scratch, namespace=ns)
-    assert tables.published_location(spark, publish.VIEW_TABLE, ns) is None
-    monkeypatch.setattr(tables, "publish", real_publish)
-
-    report = publish.full_refresh(spark, sf001, store=scratch, namespace=ns).collect()
-    assert all(r["published"] for r in report)
-    view = tables.read_published(spark, publish.VIEW_TABLE, ns)
-    assert sorted(map(tuple, view.collect()), key=str) == sorted(map(tuple, daily.credit_details(spark, sf001).collect()), key=str)
-    titles = tables.read_published(spark, TITLE_BASICS.table, ns)
-    assert sorted(map(tuple, titles.collect()), key=str) == sorted(map(tuple, daily.clean_titles(spark, sf001).collect()), key=str)
+    assert locations(spark, ns) == before
+    monkeypatch.setattr(tables, "write_version", real_write)
+    assert all(r["published"] for r in publish.full_refresh(spark, sf001, store=scratch, namespace=ns).collect())
+    after = locations(spark, ns)
+    assert all(after[t] != before[t] for t in after)
+
+
+def test_late_asset_fails_the_day(spark, sf001, scratch):
+    for asset in ASSETS:
+        raw = spark.read.parquet(f"{sf001}/{asset.raw_table}.parquet")
+        late = raw.where("snapshot_date < '2027-01-03'") if asset is TITLE_BASICS else raw
+        late.write.parquet(f"{scratch}/late/{asset.raw_table}.parquet")
+    report = publish.full_refresh(spark, f"{scratch}/late", store=scratch, namespace="loads_late").collect()
+    assert {r["asset"]: r["passed"] for r in report}[TITLE_BASICS.name] is False
+    assert not any(r["published"] for r in report)
+
+
+def test_served_ranking_reads_the_published_view(spark, sf001, scratch):
+    ns = "loads_served"
+    publish.full_refresh(spark, sf001, store=scratch, namespace=ns)
+    before = tables.published_location(spark, publish.VIEW_TABLE, ns)
+    board = publish.served_leaderboard(spark, sf001, store=scratch, namespace=ns)
+    assert tables.published_location(spark, publish.VIEW_TABLE, ns) == before
+    assert all(publish.VIEW_TABLE in f for f in board.inputFiles())
+    want = daily.leaderboard_actor(spark, sf001).collect()
+    assert [r["name"] for r in board.collect()] == [r["name"] for r in want]
+
+
+def test_merging_into_another_view_is_refused(spark, sf001, scratch):
+    publish.view_refresh(spark, sf001, "2027-01-03", scratch, "loads_merge")
+    with pytest.raises(ValueError):
+        incremental.merge_credit_view(spark, sf001, "2027-01-02", "2027-01-03", scratch, "loads_merge")
+
+
+def test_strict_load_raises(spark, odd, scratch):
+    with pytest.raises(ValueError):
+        publish.load_asset(spark, odd, TITLE_BASICS, store=scratch, namespace="loads_strict", strict=True)
+
 
 
 def test_a_day_that_never_landed_publishes_nothing(spark, sf001, scratch):

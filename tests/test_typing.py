@@ -112,3 +112,9 @@ def test_unknown_profile_is_rejected(spark):
 
 def test_nan_never_appears(spark):
     assert not math.isnan(one(spark, as_double, "0.0"))
+
+
+def test_numbers_end_with_their_last_digit(spark):
+    texts = ["120", "120\n", "120\r", " 7.5 ", "7.5\n"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(as_int(F.col("t")), as_double(F.col("t")))
+    assert [tuple(r) for r in rows.collect()] == [(120, 120.0), (None, None), (None, None), (None, 7.5), (None, None)]
