@@ -18,7 +18,7 @@ from marquee.llm.jobs import RANKS_FILE, word_count
 from marquee.llm.language import UNDETERMINED, language_profiles, predict_language
 from marquee.llm.near_copies import near_copy_groups
 from marquee.llm.secrets import redact_secrets
-from marquee.llm.tables import read_table, stored
+from marquee.llm.tables import read_table, stored, use_small_batches
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # No source is read more often than this for one pass over the largest.
@@ -27,6 +27,7 @@ REPETITION_LIMIT = 2.0
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents with their language by content in ``lang``; those without any letter go."""
+    use_small_batches(spark)
     found = predict_language(docs.select(COLUMNS), "text", language_profiles(docs, "text", "lang"))
     # Without labelled documents there are no profiles, and nothing to reject by.
     kept = F.regexp_like(F.coalesce("text", F.lit("")), F.lit(r"\p{L}"))
@@ -36,6 +37,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document, that of the smallest id, of each group of near copies."""
+    use_small_batches(spark)
     groups = near_copy_groups(docs, "doc_id", "text")
     first = groups.where(F.col("id").eqNullSafe(F.col("group_id"))).select("id").distinct()
     kept = docs.select(COLUMNS).join(first, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
@@ -44,6 +46,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, with ``[secret]`` in place of every secret."""
+    use_small_batches(spark)
     cleaned = docs.select(COLUMNS).withColumn("text", redact_secrets("text"))
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -56,6 +59,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Each document's token ids, packed as little-endian unsigned 32-bit integers, and their number."""
+    use_small_batches(spark)
     bpe = Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
     tokens = docs.select("doc_id", "lang", "source", bpe.encode("text").alias("token_ids"))
     return tokens.withColumn("n_tokens", (F.length("token_ids") / 4).cast("long"))

@@ -7,6 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.session import scratch_folder
 
 
+# Rows handed to a Python worker at a time, against Spark's default of 10000: texts can be long.
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+SPARK_DEFAULT, TEXTS_PER_BATCH = "10000", "1000"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Sets smaller Arrow batches for the session, unless it has chosen a size of its own."""
+    if spark.conf.get(BATCH_ROWS) == SPARK_DEFAULT:
+        spark.conf.set(BATCH_ROWS, TEXTS_PER_BATCH)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` under ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
