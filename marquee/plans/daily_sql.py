@@ -512,3 +512,66 @@ def tsv_scan_sql(day: str | None = None) -> str:
 
 
 TSV_SCAN_SQL = tsv_scan_sql()
+
+
+# -- careers, credit outcomes and histories ---------------------------------------
+
+
+def career_summary_sql(day: str | None = None) -> str:
+    body = f"""
+SELECT nconst, category, name, count(tconst) AS titles, sum(points) / sum(votes) AS score,
+  CAST(sum(runtime) AS BIGINT) AS total_runtime_minutes, min(first) AS first_year, max(last) AS last_year
+FROM (SELECT DISTINCT nconst, category, tconst FROM credits WHERE nconst IS NOT NULL AND category IS NOT NULL)
+LEFT JOIN (SELECT tconst, sum(runtimeMinutes) AS runtime, min(startYear) AS first, max(startYear) AS last
+           FROM titles GROUP BY tconst) USING (tconst)
+LEFT JOIN (SELECT tconst, sum(averageRating) AS points, nullif(count(averageRating), 0) AS votes
+           FROM ratings GROUP BY tconst) USING (tconst)
+LEFT JOIN (SELECT {text_sql('nconst')} AS nconst, min({text_sql('primaryName')}) AS name FROM people_dump GROUP BY 1) USING (nconst)
+GROUP BY nconst, category, name"""
+    return with_typed(list(RAW_TABLES), day, body)
+
+
+CAREER_SUMMARY_SQL = career_summary_sql()
+
+
+def credit_outcomes_sql(day: str | None = None) -> str:
+    body = f"""
+SELECT *, listed AND has_runtime AND has_rating AS counts FROM (
+  SELECT nconst, tconst, category,
+    EXISTS (SELECT 1 FROM people_dump p WHERE {text_sql('p.nconst')} = c.nconst) AS known_person,
+    EXISTS (SELECT 1 FROM people p WHERE p.nconst = c.nconst AND p.tconst = c.tconst) AS listed,
+    EXISTS (SELECT 1 FROM titles t WHERE t.tconst = c.tconst) AS known_title,
+    EXISTS (SELECT 1 FROM titles t WHERE t.tconst = c.tconst AND t.runtimeMinutes IS NOT NULL) AS has_runtime,
+    EXISTS (SELECT 1 FROM ratings r WHERE r.tconst = c.tconst) AS has_rating
+  FROM (SELECT DISTINCT nconst, tconst, category FROM credits WHERE category IN ('actor', 'actress')) c)"""
+    return with_typed(list(RAW_TABLES), day, body)
+
+
+CREDIT_OUTCOMES_SQL = credit_outcomes_sql()
+
+
+def title_history_sql() -> str:
+    names = ", ".join(c for c, _ in TYPED_COLUMNS["titles"])
+    cols = ", ".join(f"{fn(c)} AS {c}" for c, fn in TYPED_COLUMNS["titles"])
+    return f"""
+WITH days AS (SELECT snapshot_date, max(landed_at) AS landed_at, row_number() OVER (ORDER BY snapshot_date) AS n
+              FROM raw_title_basics GROUP BY snapshot_date),
+versions AS (SELECT {cols}, n FROM raw_title_basics JOIN days USING (snapshot_date, landed_at)),
+counted AS (SELECT {names}, n, count(*) AS copies FROM versions GROUP BY ALL),
+runs AS (SELECT *, n - row_number() OVER (PARTITION BY {names}, copies ORDER BY n) AS run FROM counted),
+spans AS (SELECT {names}, copies, min(n) AS since, max(n) + 1 AS until FROM runs GROUP BY {names}, copies, run)
+SELECT {names}, copies, a.snapshot_date AS valid_from, b.snapshot_date AS valid_to
+FROM spans JOIN days a ON a.n = since LEFT JOIN days b ON b.n = until"""
+
+
+TITLE_HISTORY_SQL = title_history_sql()
+
+
+def leaderboard_page_sql(profession: str = "actor", page_size: int = 100) -> str:
+    return (
+        "SELECT CAST(ceil(rank / " + str(page_size) + ") AS BIGINT) AS page, * EXCLUDE (category) "
+        f"FROM ({leaderboard_all_professions_sql()}) WHERE category = '{profession}'"
+    )
+
+
+LEADERBOARD_PAGE_SQL = leaderboard_page_sql()

@@ -468,3 +468,58 @@ def served_leaderboard(
     if not tables.is_built_from(spark, VIEW_TABLE, view_base(spark, root, day)[0], namespace):
         view_refresh(spark, root, day, store, namespace)
     return C.leaderboard_from_view(tables.read_published(spark, VIEW_TABLE, namespace), profession)
+
+
+# -- rankings by page -------------------------------------------------------------------
+
+
+def stored_ranking(
+    spark: SparkSession,
+    root: str,
+    day: Day = None,
+    store: str | None = None,
+    namespace: str = tables.DEFAULT_NAMESPACE,
+) -> DataFrame:
+    """Both rankings of a day, read from one fixed version of the stored ranking.
+
+    The ranking is computed only if the published one does not hold the day's
+    landings. Later publications do not change what the returned rows read.
+    """
+    from marquee.plans import daily
+
+    base, day = view_base(spark, root, day)
+    if not tables.is_built_from(spark, LEADERBOARD_TABLE, base, namespace):
+        board = daily.leaderboard_all_professions(spark, root, day).repartitionByRange("category", "rank")
+        tables.publish(spark, board, _store(spark, store), LEADERBOARD_TABLE, namespace, base)
+    return spark.read.parquet(tables.published_location(spark, LEADERBOARD_TABLE, namespace))
+
+
+def ranking_page(ranking: DataFrame, first: int, last: int, profession: str = "actor") -> DataFrame:
+    """The rows of one profession from position ``first`` to ``last``, both included, in rank order.
+
+    Positions past the end give no rows. The stored ranking is laid out by
+    rank, so only the files holding the page are read.
+    """
+    profession = C.check_profession(profession)
+    if first < 1 or last < first:
+        raise ValueError(f"invalid positions {first} to {last}")
+    page = ranking.where((F.col("category") == profession) & F.col("rank").between(first, last))
+    return page.select("rank", *C.LEADERBOARD_COLUMNS).orderBy("rank")
+
+
+def leaderboard_page(
+    spark: SparkSession,
+    root: str,
+    profession: str = "actor",
+    page_size: int = 100,
+    day: Day = None,
+    store: str | None = None,
+    namespace: str = tables.DEFAULT_NAMESPACE,
+) -> DataFrame:
+    """One profession's whole ranking with the page (from 1) on which each row is served."""
+    profession = C.check_profession(profession)
+    if page_size < 1:
+        raise ValueError(f"invalid page size {page_size}")
+    rows = stored_ranking(spark, root, day, store, namespace).where(F.col("category") == profession)
+    page = F.ceil(F.col("rank") / page_size).cast("bigint").alias("page")
+    return rows.select(page, "rank", *C.LEADERBOARD_COLUMNS)

@@ -135,6 +135,12 @@ def latest_days(raws: Mapping[Asset, DataFrame], n: int = 2) -> dict[Asset, list
     return {a: sorted(by_asset.get(a.name, set()))[-n:] for a in raws}
 
 
+def common_days(raws: Mapping[Asset, DataFrame]) -> list[dt.date]:
+    """The days on which every given asset has landed, oldest first."""
+    days = landing_manifest(raws).groupBy(SNAPSHOT_DATE).count().where(F.col("count") == len(raws))
+    return sorted(r[SNAPSHOT_DATE] for r in days.collect())
+
+
 def select_landing(raw: DataFrame, landing: Landing | None) -> DataFrame:
     """The rows of one landing, keeping every raw column."""
     if landing is None:

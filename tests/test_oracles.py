@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import duckdb_rows, rows_match
-from marquee.plans import daily, publish
+from marquee.plans import careers, daily, history, publish
 from marquee.plans import daily_sql as S
 from marquee.plans import incremental
 from marquee.sources import landing
@@ -53,6 +53,10 @@ JOBS = {
     "quarantine_ragged_table": (publish.quarantine_ragged, S.QUARANTINE_RAGGED_SQL),
     "leaderboard_json_files": (publish.leaderboard_json, S.LEADERBOARD_JSON_SQL),
     "served_leaderboard": (publish.served_leaderboard, S.LEADERBOARD_ACTOR_SQL),
+    "career_summary": (careers.career_summary, S.CAREER_SUMMARY_SQL),
+    "credit_outcomes": (careers.credit_outcomes, S.CREDIT_OUTCOMES_SQL),
+    "title_history": (history.title_history, S.TITLE_HISTORY_SQL),
+    "leaderboard_page": (publish.leaderboard_page, S.LEADERBOARD_PAGE_SQL),
 }
 ORDERED = {"leaderboard_actor", "leaderboard_actress", "served_leaderboard"}
 
@@ -79,6 +83,8 @@ def test_job_matches_sql(spark, name, folder):
         (daily.orphan_references, S.orphan_references_sql),
         (daily.leaderboard_all_professions, S.leaderboard_all_professions_sql),
         (publish.full_refresh, S.full_refresh_sql),
+        (careers.career_summary, S.career_summary_sql),
+        (careers.credit_outcomes, S.credit_outcomes_sql),
     ],
 )
 def test_dirty_day_matches_sql(spark, odd, job, sql):
