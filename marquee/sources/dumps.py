@@ -123,7 +123,11 @@ def landings_in_force(
 
 def landing_base(root: str, chosen: Mapping[Asset, Landing | None]) -> str:
     """A short name for exactly these landings under ``root``, to tell what a stored table was built from."""
-    parts = [f"{a.name} {c.snapshot_date} {c.landed_at}" if c else a.name for a, c in chosen.items()]
+    return base_name(root, [f"{a.name} {c.snapshot_date} {c.landed_at}" if c else a.name for a, c in chosen.items()])
+
+
+def base_name(root: str, parts: Iterable[str]) -> str:
+    """A short name for ``parts`` under ``root``, in any order."""
     return hashlib.sha256("\n".join([root.rstrip("/"), *sorted(parts)]).encode()).hexdigest()[:16]
 
 

@@ -13,9 +13,11 @@ both writing and reading run one task per part instead of one per dump.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from marquee.assets import Asset
 from marquee.functions.typing import dump_text
@@ -36,20 +38,12 @@ def dump_line(asset: Asset) -> Column:
 
 def write_dump(dump: DataFrame, path: str, asset: Asset, header: list[str] | None = None) -> None:
     """Write a dump's raw text fields as gzip TSV part files, each starting with a header line."""
-    header_line = "\t".join(header or asset.raw_columns)
-    (
-        dump.select(dump_line(asset).alias(header_line))
-        .write.mode("overwrite")
-        .option("header", True)
-        # One column per line: no separator, quote or escape may alter its text.
-        .option("sep", "\u0001")
-        .option("quote", "")
-        .option("escapeQuotes", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("compression", "gzip")
-        .csv(path)
-    )
+    header_line = F.lit("\t".join(header or asset.raw_columns))
+    # Ids start anew in every task, with the task's number in the upper bits.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    lines = dump.select(dump_line(asset).alias(LINE), first.alias("first"))
+    lines = lines.select(F.explode(F.when(F.col("first"), F.array(header_line, LINE)).otherwise(F.array(LINE))))
+    lines.write.mode("overwrite").option("compression", "gzip").option("lineSep", "\n").text(path)
 
 
 def read_dump(spark: SparkSession, path: str, asset: Asset, partitions: int | None = None) -> DataFrame:
@@ -64,16 +58,30 @@ def read_dump(spark: SparkSession, path: str, asset: Asset, partitions: int | No
     published as a single large file, ``partitions`` spreads the lines over
     that many partitions (one round-robin shuffle) before anything else runs.
     """
-    lines = spark.read.schema(LINE_SCHEMA).options(**LINE_OPTIONS).csv(path)
+    lines = data_lines(spark.read.option("lineSep", "\n").text(path))
     if partitions:
         lines = lines.repartition(partitions)
     return lines.select(*positional_fields(asset))
 
 
-# Reading each whole line as one text field: a header line per file is skipped,
-# and no separator, quote or escape applies.
-LINE_SCHEMA = StructType([StructField(LINE, StringType())])
-LINE_OPTIONS = {"header": "true", "sep": "\u0001", "quote": "", "nullValue": None}
+def data_lines(text: DataFrame) -> DataFrame:
+    """The lines of dump files read as text (``line``, ``file``), without each file's header and blank lines.
+
+    Lines stay exactly as written, whatever characters they hold. Only a file's
+    beginning has a header, should a file be read in several parts.
+    """
+    begins = F.when(F.col("_metadata.file_block_start") == 0, F.col("_metadata.file_path"))
+    lines = text.select(F.col("value").alias(LINE), F.col("_metadata.file_path").alias("file"), begins.alias("begins"))
+
+    def without_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = None
+        for batch in batches:
+            if len(batch):
+                header = batch.begins.notna() & (batch.begins != batch.begins.shift(fill_value=last))
+                last = batch.begins.iloc[-1]
+                yield batch.loc[~header & (batch.line != ""), [LINE, "file"]]
+
+    return lines.mapInPandas(without_headers, f"{LINE} string, file string")
 
 
 def positional_fields(asset: Asset) -> list[Column]:

@@ -16,9 +16,10 @@ partitioned by asset label, day, landing and micro-batch id:
 * the dump of a day is its latest landing, so landing a day again replaces
   it for every reader; earlier landings stay stored for audit.
 
-``live_leaderboard`` runs the same query and, after each micro-batch,
-recomputes both rankings for the latest day on which all four assets have
-landed, publishing them as a new version of a catalog table.
+``live_leaderboard`` runs the same query and, after a micro-batch that changes
+the latest day on which all four assets have landed, recomputes both rankings
+for it, publishing them as a new version of a catalog table. Where the sender
+announces each landing's line count, a landing counts once all its lines are in.
 """
 
 from __future__ import annotations
@@ -45,6 +46,7 @@ from marquee.assets import ASSETS, LANDED_AT, SNAPSHOT_DATE, TABLE_KEYS, Asset
 from marquee.operators.cleaning import typed
 from marquee.plans import credits as C
 from marquee.sources import tables, tsv
+from marquee.sources.dumps import base_name
 
 # Text form of a landing time used as the landing's partition key.
 LANDING_KEY_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
@@ -101,8 +103,8 @@ def landing_stream(
     if file_format == "parquet":
         lines = reader.schema(raw_schema(asset)).parquet(folder)
     else:
-        text = reader.schema(tsv.LINE_SCHEMA).options(**tsv.LINE_OPTIONS).csv(folder)
-        path = F.col("_metadata.file_path")
+        text = tsv.data_lines(reader.option("lineSep", "\n").text(folder))
+        path = F.col("file")
         day, key = F.regexp_extract(path, LANDING_PATH, 1), F.regexp_extract(path, LANDING_PATH, 2)
         misplaced = F.raise_error(F.concat(F.lit("landing file outside the label/day/landing layout: "), path))
         lines = text.select(
@@ -135,6 +137,9 @@ MANIFEST_SCHEMA = StructType(
 )
 
 
+ANNOUNCED_SCHEMA = "asset_label string, snapshot_date date, landed_at timestamp_ntz, announced_rows bigint"
+
+
 def land_batch(batch: DataFrame, batch_id: int, store: str) -> None:
     """Write one micro-batch into the landing store, replacing only that batch's own partitions.
 
@@ -184,11 +189,19 @@ def _read_or_none(read) -> DataFrame | None:
         raise
 
 
-def landings_in_force(spark: SparkSession, store: str) -> DataFrame:
+def announce_landing(spark: SparkSession, announced: str, asset: Asset, day, landed_at, rows: int) -> None:
+    """Add to the folder ``announced`` how many lines a landing has, before or after they arrive."""
+    row = spark.createDataFrame([(asset.label, day, landed_at, rows)], ANNOUNCED_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(announced)
+
+
+def landings_in_force(spark: SparkSession, store: str, announced: str | None = None) -> DataFrame:
     """One row per asset label and day: the latest landing's key, landed_at and line count.
 
     Reads the manifest (a few rows per micro-batch), never the stored lines,
     and picks the latest landing of each day with a window over those rows.
+    With a folder of announcements, only landings count that are announced and
+    have all their lines.
     """
     manifest = _read_or_none(lambda: spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_folder(store)))
     if manifest is None:
@@ -198,6 +211,11 @@ def landings_in_force(spark: SparkSession, store: str) -> DataFrame:
     per_landing = manifest.groupBy("asset_label", SNAPSHOT_DATE, "landing").agg(
         F.max(LANDED_AT).alias(LANDED_AT), F.sum("rows").alias("rows")
     )
+    if announced is not None:
+        sent = _read_or_none(lambda: spark.read.schema(ANNOUNCED_SCHEMA).parquet(announced))
+        sent = spark.createDataFrame([], ANNOUNCED_SCHEMA) if sent is None else sent
+        sent = sent.groupBy("asset_label", SNAPSHOT_DATE, LANDED_AT).agg(F.max("announced_rows").alias("announced_rows"))
+        per_landing = per_landing.join(sent, ["asset_label", SNAPSHOT_DATE, LANDED_AT]).where("rows >= announced_rows")
     latest = Window.partitionBy("asset_label", SNAPSHOT_DATE)
     return (
         per_landing.withColumn("_latest", F.max("landing").over(latest))
@@ -283,18 +301,25 @@ def snapshot_stream_ingest(
 
 
 def refresh_live_leaderboard(
-    spark: SparkSession, store: str, versions: str, namespace: str = tables.DEFAULT_NAMESPACE, assets=ASSETS
+    spark: SparkSession,
+    store: str,
+    versions: str,
+    namespace: str = tables.DEFAULT_NAMESPACE,
+    assets=ASSETS,
+    announced: str | None = None,
 ) -> bool:
-    """Recompute both rankings for the latest day on which every asset has landed; False when there is none.
+    """Bring both rankings to the latest day on which every asset has landed; False when there is none.
+
+    Nothing is recomputed if the published rankings hold exactly these landings.
 
     The landings in force are a few rows (one per asset and day), so they are
     brought to the driver to choose the day; the rankings themselves are
     computed by the same Spark plan as the batch job.
     """
-    force = landings_in_force(spark, store).collect()
+    force = landings_in_force(spark, store, announced).collect()
     by_asset: dict[str, dict] = {}
     for r in force:
-        by_asset.setdefault(r["asset_label"], {})[r[SNAPSHOT_DATE]] = r["landing"]
+        by_asset.setdefault(r["asset_label"], {})[r[SNAPSHOT_DATE]] = r
     days = None
     for a in assets:
         have = set(by_asset.get(a.label, {}))
@@ -302,10 +327,13 @@ def refresh_live_leaderboard(
     if not days:
         return False
     day = max(days)
-    keys = {a: by_asset[a.label][day] for a in assets}
-    typed_tables = {TABLE_KEYS[a]: typed(stored_dump(spark, store, a, day, keys[a]), a) for a in assets}
+    chosen = {a: by_asset[a.label][day] for a in assets}
+    base = base_name(store, [f"{a.name} {day} {r['landing']} {r['rows']}" for a, r in chosen.items()])
+    if tables.is_built_from(spark, LIVE_TABLE, base, namespace):
+        return True
+    typed_tables = {TABLE_KEYS[a]: typed(stored_dump(spark, store, a, day, chosen[a]["landing"]), a) for a in assets}
     board = C.leaderboard_all_professions(typed_tables)
-    tables.publish(spark, board, versions, LIVE_TABLE, namespace)
+    tables.publish(spark, board, versions, LIVE_TABLE, namespace, base)
     return True
 
 
@@ -318,16 +346,19 @@ def live_leaderboard(
     namespace: str = tables.DEFAULT_NAMESPACE,
     max_files_per_trigger: int | None = None,
     file_format: str = "parquet",
+    announced: str | None = None,
 ) -> DataFrame:
     """Ingest the available landings, keeping both rankings current after each batch; returns the rankings.
 
+    ``announced`` is a folder that ``announce_landing`` writes to. Without it a
+    landing counts from its first line on, so each should arrive in one batch.
     When a restart finds nothing new, the rankings are refreshed once from
     the store, so the result always reflects this store's landings.
     """
     refreshed = []
 
     def after_batch(s: SparkSession, st: str) -> None:
-        refreshed.append(refresh_live_leaderboard(s, st, versions, namespace))
+        refreshed.append(refresh_live_leaderboard(s, st, versions, namespace, announced=announced))
 
     query = ingest_landings(
         spark,
@@ -340,5 +371,5 @@ def live_leaderboard(
     )
     query.awaitTermination()
     if not any(refreshed):
-        refresh_live_leaderboard(spark, store, versions, namespace)
+        refresh_live_leaderboard(spark, store, versions, namespace, announced=announced)
     return tables.read_published(spark, LIVE_TABLE, namespace)

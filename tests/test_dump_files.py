@@ -44,3 +44,21 @@ def test_landing_time_comes_from_the_caller(spark, scratch):
     assert sorted((r["tconst"], r["averageRating"], r["snapshot_date"], r["landed_at"]) for r in rows) == [
         ("tt1", "7.0", day, at), ("tt2", "\\N", day, at)
     ]
+
+
+def test_lines_survive_as_written(spark, scratch):
+    from marquee.assets import TITLE_RATINGS
+
+    # Made-up lines with control characters, quotes, blanks and empty fields.
+    rows = [("a\u0001b", "7.0", "3"), ("", "", ""), ('"x', " 1 ", '"'), ("tt\r", "\\N", "\u0000"), ("tt5", "2", None), (None, None, None)]
+    dump = spark.createDataFrame(rows, "tconst string, averageRating string, numVotes string").repartition(2)
+    tsv.write_dump(dump, scratch + "/dump", TITLE_RATINGS, header=["other", "names", "here"])
+    found = tsv.read_dump(spark, scratch + "/dump", TITLE_RATINGS).collect()
+    # A row without any field is a blank line, which gives no row.
+    assert sorted(map(str, found)) == sorted(str(r) for r in _rows(rows[:-1]))
+
+
+def _rows(fields):
+    from pyspark.sql import Row
+
+    return [Row(tconst=t, averageRating=r, numVotes=v, ragged=v is None) for t, r, v in fields]
