@@ -193,17 +193,35 @@ def full_refresh(
         landed = latest_days(read_all_raw(spark, root), 1).values()
         day = max((days[-1] for days in landed if days), default=None)
     dumps, chosen = read_day_dumps(spark, root, ASSETS, day)
+    report, passed = check_day(spark, dumps, chosen)
+    if passed:
+        publish_day(spark, dumps, landing_base(root, chosen), store, namespace)
+    return report
+
+
+def check_day(
+    spark: SparkSession, dumps: Mapping[Asset, DataFrame], chosen: Mapping[Asset, Landing | None]
+) -> tuple[DataFrame, bool]:
+    """The report of a day's load, and whether every asset passes so that the day may be published."""
     metrics = load_checks(dumps)
-    ok = all(_passed(chosen, metrics).values())
-    if ok:
+    passed = all(_passed(chosen, metrics).values())
+    return _report(spark, chosen, metrics, passed), passed
+
+
+def publish_day(
+    spark: SparkSession,
+    dumps: Mapping[Asset, DataFrame],
+    base: str,
+    store: str | None = None,
+    namespace: str = tables.DEFAULT_NAMESPACE,
+) -> None:
+    """Publish the typed tables of a day's dumps and their credit view together; ``base`` names the landings."""
 
-        def view(written: dict[str, DataFrame]) -> dict[str, DataFrame]:
-            return {VIEW_TABLE: C.stored_layout(C.credit_details({k: written[a.table] for a, k in TABLE_KEYS.items()}))}
+    def view(written: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        return {VIEW_TABLE: C.stored_layout(C.credit_details({k: written[a.table] for a, k in TABLE_KEYS.items()}))}
 
-        typed_dumps = {a.table: typed(dumps[a], a) for a in ASSETS}
-        base = landing_base(root, chosen)
-        tables.publish_together(spark, typed_dumps, _store(spark, store), namespace, view, base)
-    return _report(spark, chosen, metrics, ok)
+    typed_dumps = {a.table: typed(dumps[a], a) for a in ASSETS}
+    tables.publish_together(spark, typed_dumps, _store(spark, store), namespace, view, base)
 
 
 def asset_job(

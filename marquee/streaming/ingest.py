@@ -11,8 +11,10 @@ partitioned by asset label, day, landing and micro-batch id:
   nothing is counted twice;
 * progress is kept in the query's checkpoint folder, so a restart resumes
   with the first file not yet committed;
-* a landing may span several micro-batches; its lines are simply all lines
-  stored under its landing key;
+* a landing may span several micro-batches; its lines are all lines stored
+  under its landing key and delivery;
+* each delivery of a landing has a folder of its own, so a landing that is
+  delivered twice counts once;
 * the dump of a day is its latest landing, so landing a day again replaces
   it for every reader; earlier landings stay stored for audit.
 
@@ -24,11 +26,12 @@ announces each landing's line count, a landing counts once all its lines are in.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import datetime as dt
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
@@ -56,6 +59,7 @@ STORE_SCHEMA = StructType(
     [
         StructField(LANDED_AT, TimestampNTZType()),
         StructField("fields", ArrayType(StringType())),
+        StructField("delivery", StringType()),
         StructField("asset_label", StringType()),
         StructField(SNAPSHOT_DATE, DateType()),
         StructField("landing", StringType()),
@@ -77,6 +81,8 @@ def landing_folder(incoming: str, asset: Asset, day, landed_at) -> str:
     return f"{incoming.rstrip('/')}/{asset.label}/{day.isoformat()}/{landed_at.strftime('%Y%m%dT%H%M%S%f')}"
 
 
+# The folder of a landing file, which tells deliveries apart.
+DELIVERY_PATH = r"^(.*)/[^/]*$"
 # The day and landing key in a TSV landing file's path: .../YYYY-MM-DD/<key>/<file>.
 LANDING_PATH = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/([0-9]{8}T[0-9]{12})/[^/]+$"
 
@@ -88,7 +94,7 @@ def landing_stream(
     max_files_per_trigger: int | None = None,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """A file stream of an asset's landed lines, as (asset_label, snapshot_date, landed_at, fields).
+    """A file stream of an asset's landed lines, as (asset_label, snapshot_date, landed_at, delivery, fields).
 
     ``parquet`` files carry the raw columns with ``snapshot_date`` and
     ``landed_at``; ``tsv`` files are gzip dumps with a header line, placed by
@@ -101,7 +107,7 @@ def landing_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if file_format == "parquet":
-        lines = reader.schema(raw_schema(asset)).parquet(folder)
+        lines = reader.schema(raw_schema(asset)).parquet(folder).withColumn("file", F.col("_metadata.file_path"))
     else:
         text = tsv.data_lines(reader.option("lineSep", "\n").text(folder))
         path = F.col("file")
@@ -111,11 +117,13 @@ def landing_stream(
             *tsv.positional_fields(asset),
             F.when(day == "", misplaced.cast("date")).otherwise(F.to_date(day)).alias(SNAPSHOT_DATE),
             F.to_timestamp_ntz(key, F.lit(LANDING_KEY_FORMAT)).alias(LANDED_AT),
+            "file",
         )
     return lines.select(
         F.lit(asset.label).alias("asset_label"),
         SNAPSHOT_DATE,
         LANDED_AT,
+        F.regexp_extract("file", DELIVERY_PATH, 1).alias("delivery"),
         F.array(*[F.col(c) for c in asset.raw_columns]).alias("fields"),
     )
 
@@ -132,6 +140,7 @@ MANIFEST_SCHEMA = StructType(
         StructField("landing", StringType()),
         StructField(LANDED_AT, TimestampNTZType()),
         StructField("rows", LongType()),
+        StructField("delivery", StringType()),
         StructField("batch", IntegerType()),
     ]
 )
@@ -145,11 +154,15 @@ def land_batch(batch: DataFrame, batch_id: int, store: str) -> None:
 
     The lines go to the store, then the batch's line count per landing to the
     manifest; both writes replace only this batch's partitions, so a replay
-    leaves the same state. The batch is cached for the two writes.
+    leaves the same state. The batch is cached for the two writes. Lines without
+    a ``delivery`` column belong to one unnamed delivery.
     """
+    if "delivery" not in batch.columns:
+        batch = batch.withColumn("delivery", F.lit(""))
     keyed = batch.select(
         LANDED_AT,
         "fields",
+        "delivery",
         "asset_label",
         SNAPSHOT_DATE,
         F.date_format(LANDED_AT, LANDING_KEY_FORMAT).alias("landing"),
@@ -163,7 +176,7 @@ def land_batch(batch: DataFrame, batch_id: int, store: str) -> None:
             .parquet(store)
         )
         (
-            keyed.groupBy("asset_label", SNAPSHOT_DATE, "landing", "batch")
+            keyed.groupBy("asset_label", SNAPSHOT_DATE, "landing", "delivery", "batch")
             .agg(F.max(LANDED_AT).alias(LANDED_AT), F.count(F.lit(1)).alias("rows"))
             .select(*[f.name for f in MANIFEST_SCHEMA.fields])
             .write.mode("overwrite")
@@ -177,10 +190,10 @@ def land_batch(batch: DataFrame, batch_id: int, store: str) -> None:
 
 def read_landing_store(spark: SparkSession, store: str) -> DataFrame | None:
     """Every stored line, or None before the first batch is landed."""
-    return _read_or_none(lambda: spark.read.schema(STORE_SCHEMA).parquet(store))
+    return read_or_none(lambda: spark.read.schema(STORE_SCHEMA).parquet(store).fillna("", ["delivery"]))
 
 
-def _read_or_none(read) -> DataFrame | None:
+def read_or_none(read) -> DataFrame | None:
     try:
         return read()
     except AnalysisException as err:
@@ -196,31 +209,31 @@ def announce_landing(spark: SparkSession, announced: str, asset: Asset, day, lan
 
 
 def landings_in_force(spark: SparkSession, store: str, announced: str | None = None) -> DataFrame:
-    """One row per asset label and day: the latest landing's key, landed_at and line count.
+    """One row per asset label and day: the latest landing's key, landed_at, line count and fullest delivery.
 
     Reads the manifest (a few rows per micro-batch), never the stored lines,
     and picks the latest landing of each day with a window over those rows.
     With a folder of announcements, only landings count that are announced and
     have all their lines.
     """
-    manifest = _read_or_none(lambda: spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_folder(store)))
+    manifest = read_or_none(lambda: spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_folder(store)))
     if manifest is None:
         return spark.createDataFrame(
-            [], "asset_label string, snapshot_date date, landing string, landed_at timestamp_ntz, rows bigint"
+            [], "asset_label string, snapshot_date date, landing string, landed_at timestamp_ntz, rows bigint, delivery string"
         )
-    per_landing = manifest.groupBy("asset_label", SNAPSHOT_DATE, "landing").agg(
+    per_landing = manifest.fillna("", ["delivery"]).groupBy("asset_label", SNAPSHOT_DATE, "landing", "delivery").agg(
         F.max(LANDED_AT).alias(LANDED_AT), F.sum("rows").alias("rows")
     )
     if announced is not None:
-        sent = _read_or_none(lambda: spark.read.schema(ANNOUNCED_SCHEMA).parquet(announced))
+        sent = read_or_none(lambda: spark.read.schema(ANNOUNCED_SCHEMA).parquet(announced))
         sent = spark.createDataFrame([], ANNOUNCED_SCHEMA) if sent is None else sent
         sent = sent.groupBy("asset_label", SNAPSHOT_DATE, LANDED_AT).agg(F.max("announced_rows").alias("announced_rows"))
         per_landing = per_landing.join(sent, ["asset_label", SNAPSHOT_DATE, LANDED_AT]).where("rows >= announced_rows")
-    latest = Window.partitionBy("asset_label", SNAPSHOT_DATE)
+    latest = Window.partitionBy("asset_label", SNAPSHOT_DATE).orderBy(F.desc("landing"), F.desc("rows"), "delivery")
     return (
-        per_landing.withColumn("_latest", F.max("landing").over(latest))
-        .where(F.col("landing") == F.col("_latest"))
-        .select("asset_label", SNAPSHOT_DATE, "landing", LANDED_AT, F.col("rows").cast("bigint").alias("rows"))
+        per_landing.withColumn("_place", F.row_number().over(latest))
+        .where("_place = 1")
+        .select("asset_label", SNAPSHOT_DATE, "landing", LANDED_AT, F.col("rows").cast("bigint").alias("rows"), "delivery")
     )
 
 
@@ -229,15 +242,47 @@ def store_summary(spark: SparkSession, store: str) -> DataFrame:
     return landings_in_force(spark, store).select("asset_label", SNAPSHOT_DATE, LANDED_AT, "rows")
 
 
-def stored_dump(spark: SparkSession, store: str, asset: Asset, day, landing: str) -> DataFrame:
-    """One landing of an asset from the store, as the asset's raw text columns (partition-pruned)."""
+def stored_dump(
+    spark: SparkSession, store: str, asset: Asset, day, landing: str, delivery: str | None = None
+) -> DataFrame:
+    """One landing of an asset from the store, as the asset's raw text columns (partition-pruned).
+
+    ``delivery`` picks one delivery of the landing; without it all its lines are read.
+    """
     stored = read_landing_store(spark, store)
     picked = stored.where(
         (F.col("asset_label") == asset.label) & (F.col(SNAPSHOT_DATE) == F.lit(day)) & (F.col("landing") == landing)
     )
+    if delivery is not None:
+        picked = picked.where(F.col("delivery") == delivery)
     return picked.select(*[F.col("fields")[i].alias(c) for i, c in enumerate(asset.raw_columns)])
 
 
+def complete_days(
+    spark: SparkSession, store: str, assets: Iterable[Asset] = ASSETS, announced: str | None = None
+) -> dict[dt.date, dict[Asset, Row]]:
+    """The landing in force of every asset, for each day on which all have landed.
+
+    These are a few rows per day, so they are brought to the driver.
+    """
+    by_label = {a.label: a for a in assets}
+    days: dict[dt.date, dict[Asset, Row]] = {}
+    for r in landings_in_force(spark, store, announced).collect():
+        if r["asset_label"] in by_label:
+            days.setdefault(r[SNAPSHOT_DATE], {})[by_label[r["asset_label"]]] = r
+    return {day: landings for day, landings in days.items() if len(landings) == len(by_label)}
+
+
+def stored_dumps(spark: SparkSession, store: str, landings: Mapping[Asset, Row]) -> dict[Asset, DataFrame]:
+    """The lines of a day's landings, as ``complete_days`` lists them."""
+    return {a: stored_dump(spark, store, a, r[SNAPSHOT_DATE], r["landing"], r["delivery"]) for a, r in landings.items()}
+
+
+def store_base(store: str, landings: Mapping[Asset, Row]) -> str:
+    """A short name for exactly these landings; another delivery of the same lines does not change it."""
+    return base_name(store, [f"{a.name} {r[SNAPSHOT_DATE]} {r['landing']} {r['rows']}" for a, r in landings.items()])
+
+
 def ingest_landings(
     spark: SparkSession,
     incoming: str,
@@ -311,27 +356,15 @@ def refresh_live_leaderboard(
     """Bring both rankings to the latest day on which every asset has landed; False when there is none.
 
     Nothing is recomputed if the published rankings hold exactly these landings.
-
-    The landings in force are a few rows (one per asset and day), so they are
-    brought to the driver to choose the day; the rankings themselves are
-    computed by the same Spark plan as the batch job.
     """
-    force = landings_in_force(spark, store, announced).collect()
-    by_asset: dict[str, dict] = {}
-    for r in force:
-        by_asset.setdefault(r["asset_label"], {})[r[SNAPSHOT_DATE]] = r
-    days = None
-    for a in assets:
-        have = set(by_asset.get(a.label, {}))
-        days = have if days is None else days & have
+    days = complete_days(spark, store, assets, announced)
     if not days:
         return False
-    day = max(days)
-    chosen = {a: by_asset[a.label][day] for a in assets}
-    base = base_name(store, [f"{a.name} {day} {r['landing']} {r['rows']}" for a, r in chosen.items()])
+    chosen = days[max(days)]
+    base = store_base(store, chosen)
     if tables.is_built_from(spark, LIVE_TABLE, base, namespace):
         return True
-    typed_tables = {TABLE_KEYS[a]: typed(stored_dump(spark, store, a, day, chosen[a]["landing"]), a) for a in assets}
+    typed_tables = {TABLE_KEYS[a]: typed(dump, a) for a, dump in stored_dumps(spark, store, chosen).items()}
     board = C.leaderboard_all_professions(typed_tables)
     tables.publish(spark, board, versions, LIVE_TABLE, namespace, base)
     return True
