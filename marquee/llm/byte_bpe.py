@@ -21,7 +21,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Stretches of text remembered with their ids. Beyond this many the memory is emptied; ids do not change.
-REMEMBERED = 400_000
+REMEMBERED = 500_000
 TEXTS_AT_ONCE = 1000
 # Code points with the Unicode property White_Space, as a character class.
 SPACE = r"\t-\r \x85\xa0  -     　"
@@ -183,15 +183,16 @@ class ByteBpe:
         # Most stretches are one word of letters; only the others need cutting.
         alone = {s for s in stretches if (s[1:] if s[0] == " " else s).isalpha()}
         cut = {s: word.findall(s) for s in stretches - alone}
-        words = {w: w.encode() for w in alone.union(*cut.values())}
+        # A word cut from a stretch is remembered like a stretch: alone, it is cut the same way.
+        words = {w: w.encode() for w in alone.union(*cut.values()) if w not in self._known}
         ids = {w: self.ranks[data].to_bytes(4, "little") for w, data in words.items() if data in self.ranks}
         short = [w for w, data in words.items() if w not in ids and len(data) < LONG_WORD]
         long = [w for w, data in words.items() if w not in ids and len(data) >= LONG_WORD]
         ids.update(zip(short, merges.encode([words[w] for w in short]), strict=True))
         for w, found in zip(long, replay_merges([words[w] for w in long], self.ranks), strict=True):
             ids[w] = np.array(found, "<u4").tobytes()
-        self._known.update((s, ids[s]) for s in alone)
-        self._known.update((s, b"".join([ids[w] for w in ws])) for s, ws in cut.items())
+        self._known.update(ids)
+        self._known.update((s, b"".join([self._known[w] for w in ws])) for s, ws in cut.items())
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """The packed ids of every text."""
