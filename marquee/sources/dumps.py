@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from marquee.assets import ASSETS, LANDED_AT, SNAPSHOT_DATE, Asset
 
 
+MANIFEST_SCHEMA = f"{LANDED_AT} timestamp_ntz, rows bigint, {SNAPSHOT_DATE} date"
+
 # A day as a date or ISO text; None means the latest day available.
 Day = dt.date | str | None
 
@@ -56,8 +58,47 @@ def read_raw(spark: SparkSession, root: str, asset: Asset) -> DataFrame:
     return spark.read.parquet(f"{base}/{asset.label}")
 
 
-def read_all_raw(spark: SparkSession, root: str, assets: Iterable[Asset] = ASSETS) -> dict[Asset, DataFrame]:
-    return {a: read_raw(spark, root, a) for a in assets}
+class RawTables(dict[Asset, DataFrame]):
+    """Landed raw lines by asset; ``manifests`` has those of a landing store, which list its days."""
+
+    manifests: Mapping[Asset, DataFrame] = {}
+
+
+def manifest_folder(store: str, asset: Asset) -> str:
+    """A landing store's small manifest of an asset: one row per day with its landing and line count.
+
+    It lies inside the asset's folder under a name starting with an
+    underscore, which readers of the lines skip.
+    """
+    return f"{store.rstrip('/')}/{asset.label}/_manifest"
+
+
+def read_manifest(spark: SparkSession, store: str, asset: Asset) -> DataFrame | None:
+    """An asset's manifest: snapshot_date, landed_at and rows of each stored day, or None."""
+    try:
+        return spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_folder(store, asset))
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def read_all_raw(spark: SparkSession, root: str, assets: Iterable[Asset] = ASSETS) -> RawTables:
+    raws = RawTables((a, read_raw(spark, root, a)) for a in assets)
+    manifests = {a: read_manifest(spark, root, a) for a in raws}
+    if all(m is not None for m in manifests.values()):
+        raws.manifests = manifests
+    return raws
+
+
+def _landed_days(raws: Mapping[Asset, DataFrame]) -> dict[Asset, set[dt.date]]:
+    """Every asset's landed days, from the manifests where there are any, so that no stored line is read."""
+    listed = getattr(raws, "manifests", None) or raws
+    days: dict[Asset, set[dt.date]] = {a: set() for a in raws}
+    by_name = {a.name: a for a in raws}
+    for r in landing_manifest(listed).collect():
+        days[by_name[r["asset"]]].add(r[SNAPSHOT_DATE])
+    return days
 
 
 def as_date(day: dt.date | str | None) -> dt.date | None:
@@ -103,6 +144,12 @@ def landings_in_force(
     The collected manifest has one row per asset and day, so its size is
     bounded by the length of the landing history, not by the data.
     """
+    if day is None and getattr(raws, "manifests", None):
+        days = common_days(raws)
+        if not days:
+            return dict.fromkeys(raws)
+        day = days[-1]
+    # The landing is read from the lines themselves, which a manifest may lag behind after a stopped run.
     rows = landing_manifest(raws, day).collect()
     by_asset: dict[str, dict[dt.date, dt.datetime]] = {}
     for r in rows:
@@ -133,16 +180,12 @@ def base_name(root: str, parts: Iterable[str]) -> str:
 
 def latest_days(raws: Mapping[Asset, DataFrame], n: int = 2) -> dict[Asset, list[dt.date]]:
     """The ``n`` latest landed days of each asset, oldest first (from the small landing manifest)."""
-    by_asset: dict[str, set[dt.date]] = {}
-    for r in landing_manifest(raws).collect():
-        by_asset.setdefault(r["asset"], set()).add(r[SNAPSHOT_DATE])
-    return {a: sorted(by_asset.get(a.name, set()))[-n:] for a in raws}
+    return {a: sorted(days)[-n:] for a, days in _landed_days(raws).items()}
 
 
 def common_days(raws: Mapping[Asset, DataFrame]) -> list[dt.date]:
     """The days on which every given asset has landed, oldest first."""
-    days = landing_manifest(raws).groupBy(SNAPSHOT_DATE).count().where(F.col("count") == len(raws))
-    return sorted(r[SNAPSHOT_DATE] for r in days.collect())
+    return sorted(set.intersection(*_landed_days(raws).values()))
 
 
 def select_landing(raw: DataFrame, landing: Landing | None) -> DataFrame:

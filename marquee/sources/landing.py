@@ -21,7 +21,15 @@ from pyspark.errors import AnalysisException
 from marquee.assets import ASSETS, LANDED_AT, SNAPSHOT_DATE, TITLE_RATINGS, Asset
 from marquee.functions.records import asset_label, date_label, dump_path
 from marquee.session import scratch_folder
-from marquee.sources.dumps import Day, landing_manifest, read_all_raw, read_day_dumps
+from marquee.sources.dumps import (
+    MANIFEST_SCHEMA,
+    Day,
+    landing_manifest,
+    manifest_folder,
+    read_all_raw,
+    read_day_dumps,
+    read_manifest,
+)
 
 
 def landing_counts(raws: Mapping[Asset, DataFrame]) -> DataFrame:
@@ -74,18 +82,6 @@ def store_folder(store: str, asset: Asset) -> str:
     return f"{store.rstrip('/')}/{asset.label}"
 
 
-MANIFEST_SCHEMA = f"{LANDED_AT} timestamp_ntz, rows bigint, {SNAPSHOT_DATE} date"
-
-
-def manifest_folder(store: str, asset: Asset) -> str:
-    """The store's small manifest of an asset: one row per day with its landing and line count.
-
-    It lies inside the asset's folder under a name starting with an
-    underscore, which readers of the lines skip.
-    """
-    return f"{store_folder(store, asset)}/_manifest"
-
-
 def _read_or_none(spark: SparkSession, reader) -> DataFrame | None:
     try:
         return reader(spark)
@@ -100,11 +96,6 @@ def read_store(spark: SparkSession, store: str, asset: Asset) -> DataFrame | Non
     return _read_or_none(spark, lambda s: s.read.parquet(store_folder(store, asset)))
 
 
-def read_manifest(spark: SparkSession, store: str, asset: Asset) -> DataFrame | None:
-    """An asset's manifest: snapshot_date, landed_at and rows of each stored day, or None."""
-    return _read_or_none(spark, lambda s: s.read.schema(MANIFEST_SCHEMA).parquet(manifest_folder(store, asset)))
-
-
 def stored_landings(spark: SparkSession, store: str, asset: Asset) -> dict[dt.date, dt.datetime]:
     """The landing in force for each day already in the store, from the manifest (one row per day)."""
     manifest = read_manifest(spark, store, asset)
