@@ -48,6 +48,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--store", required=True)
     ingest.add_argument("--checkpoint", required=True, help="streaming checkpoint folder (keep it between runs)")
     ingest.add_argument("--format", default="parquet", choices=["parquet", "tsv"])
+    ingest.add_argument("--load", default=None, help="also load each complete day, with table versions and reports in this folder")
+    ingest.add_argument("--announced", default=None, help="folder of announced line counts: only whole landings are loaded")
+    ingest.add_argument("--namespace", default="catalogue")
     return parser
 
 
@@ -76,6 +79,16 @@ def main(argv: list[str] | None = None, spark=None) -> dict:
 
         ranked = publish.leaderboard_json(spark, args.root, args.profession, args.day, args.out)
         out = {"command": "rank", "profession": args.profession, "rows": ranked.count(), "out": args.out}
+    elif args.load:
+        from marquee.streaming import refresh
+
+        folders = (args.incoming, args.store, args.checkpoint, f"{args.load}/reports", f"{args.load}/versions")
+        reports = refresh.streamed_refresh(
+            spark, *folders, args.namespace, file_format=args.format, announced=args.announced
+        )
+        days = {r["snapshot_date"].isoformat(): r["published"] for r in reports.collect()}
+        # The newest day decides whether the load failed.
+        out = {"command": "ingest", "days": days, "published": days[max(days)] if days else None}
     else:
         from marquee.streaming import ingest
 
@@ -86,5 +99,5 @@ def main(argv: list[str] | None = None, spark=None) -> dict:
 
 
 if __name__ == "__main__":
-    # A refresh that published nothing fails, so that a scheduler does not carry on.
+    # A load that published nothing fails, so that a scheduler does not carry on.
     sys.exit(int(main(sys.argv[1:]).get("published") is False))
