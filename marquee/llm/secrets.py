@@ -1,8 +1,8 @@
 """Secrets in texts: credential assignments, access keys, long hex strings, and values that are hard to guess.
 
-Three fixed patterns always count. Beside them, values that stand in a
-credential context the patterns do not cover ("pwd: …", "Authorization:
-Bearer …") count if guessing them would take many tries. That cost comes from
+Three fixed patterns always count. Beside them, values in a credential context
+("pwd: …", "Authorization: Bearer …") that the patterns do not cover, or only
+in part, count if guessing them would take many tries. That cost comes from
 the cheapest way to build the value from words, dates, repeats, keyboard walks
 and single characters, found by dynamic programming over its prefixes.
 """
@@ -24,15 +24,20 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 # A text without any of these has no assignment, or no credential context: searching for them first is fast.
 ASSIGNMENT_HINTS = ("password", "passwd", "secret", "token", "apikey", "api_key")
-CONTEXT_HINTS = ("pwd", "pass", "credential", "auth", "key")
+CONTEXT_HINTS = ("pwd", "pass", "secret", "token", "credential", "auth", "key")
 # The fewest characters of an assigned value that count.
 ASSIGNED = 6
 # Kinds in the order in which equal starts are listed.
 KINDS = ("assign", "access", "hex", "guess")
-# Credential contexts outside the fixed patterns.
+# Names of credentials. The first ones count anywhere in a longer name, the others at its end: "dbPassword", "DB_PWD".
+NAME = (
+    r"(?:password|passwd|secret|token|api[ _-]?key|(?<![a-z0-9])(?:pwd|pass|passphrase|passcode|credentials?|auth|authorization"
+    r"|(?:private|access|client|secret)[ _-]?key))"
+)
+# A name and its value. Another name with its own value is no value: "token: pwd: …".
 CONTEXT = re.compile(
-    r"""\b(?:pwd|pass|passphrase|passcode|credentials?|auth|authorization|private[ _-]?key|access[ _-]?key|client[ _-]?key)"""
-    r"""["']?[ \t]*[:=][ \t]*["']?(?:(?:bearer|basic)[ ]+)?([^\s"'<>,;]+)""",
+    rf"""{NAME}["']?[ \t]*[:=][ \t]*["']?(?:(?:bearer|basic)[ ]+)?"""
+    rf"""(?![\w-]{{0,40}}{NAME}(?:["' \t]+[:=]|[:=]["' \t]))([^\s"'<>,;]+)""",
     re.ASCII | re.IGNORECASE,
 )
 # Tries, as a power of ten, from which a value in a credential context counts as a secret.
@@ -92,7 +97,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, float]]:
     """Every secret as (kind, start, end, guess cost), by start and then kind; null and empty texts have none.
 
     Positions are code points, ends are exclusive. Spans of different kinds may
-    overlap, but a ``guess`` span never overlaps another kind's.
+    overlap, but no ``guess`` span lies within another kind's.
     """
     text = text or ""
     lower = text.lower()
@@ -105,7 +110,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, float]]:
         fixed = [span[1:3] for span in spans]
         for m in CONTEXT.finditer(text):
             start, end = m.span(1)
-            if (cost := guess_cost(m[1])) >= HARD_TO_GUESS and not any(a < end and start < b for a, b in fixed):
+            if (cost := guess_cost(m[1])) >= HARD_TO_GUESS and not any(a <= start and end <= b for a, b in fixed):
                 spans.append(("guess", start, end, cost))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
