@@ -55,8 +55,10 @@ STEPS = {pair for row in KEY_ROWS for a, b in zip(row, row[1:], strict=False) fo
 LOOKALIKES = str.maketrans("@4301!5$7", "aaeoiisst")
 DATE = re.compile(r"(?:19|20)\d\d([-/.]?)[01]\d\1[0-3]\d|[0-3]\d([-/.]?)[01]\d\2(?:19|20)\d\d|(?:19|20)\d\d", re.ASCII)
 WORD_LIKE = re.compile(r"(?:[b-df-hj-np-tv-z]{0,3}[aeiouy]{1,3})+[b-df-hj-np-tv-z]{0,3}", re.IGNORECASE)
-# Tries as powers of ten: an unknown character, a pronounceable word that is not listed, a day, a walk's start and step.
-CHARACTER, WORD, DAY, WALK, STEP = 1.0, 5.0, 4.5, 1.7, 0.3
+# Tries as powers of ten: a pronounceable word that is not listed, a day, a walk's start and step.
+WORD, DAY, WALK, STEP = 5.0, 4.5, 1.7, 0.3
+# Kinds of characters and how many there are of each: an unknown character is one of the kinds that its value uses.
+CHARACTERS = ((re.compile("[0-9]"), 10), (re.compile("[a-z]"), 26), (re.compile("[A-Z]"), 26), (re.compile("[^0-9a-zA-Z]"), 33))
 LONGEST_PERIOD = 8
 
 
@@ -74,10 +76,11 @@ def guess_cost(value: str) -> float:
             upper = STEP * (value[at : at + len(word)] != word)
             ends.setdefault(at + len(word), []).append((at, log10(rank) + upper))
             at = plain.find(word, at + 1)
+    character = log10(sum(count for kind, count in CHARACTERS if kind.search(value)) or 1)
     best, walk = [0.0] * (size + 1), float("inf")
     same = [0] * (LONGEST_PERIOD + 1)
     for i in range(1, size + 1):
-        cost = best[i - 1] + CHARACTER
+        cost = best[i - 1] + character
         if i > 1 and value[i - 2 : i].lower() in STEPS:
             walk = min(walk, best[i - 2] + WALK) + STEP
             cost = min(cost, walk)
