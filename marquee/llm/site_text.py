@@ -5,7 +5,8 @@ template: menus, notices, adverts. Every page reports a hash of each element's
 subtree, Spark counts them per host, and extraction deletes the frequent ones.
 Copies of one article count as one page, so they do not turn the article into
 template. What shows by its tag or class that it is no article text goes too,
-also on hosts with few pages; where a page marks its article, only that counts.
+also on hosts with few pages; where a page marks its article, only that counts,
+whatever the classes of the elements around it say.
 """
 
 from __future__ import annotations
@@ -39,14 +40,23 @@ INLINE = set(
     "strong sub sup time tt u var wbr img br".split()
 )
 INLINE_VOID = INLINE & VOID
-# Elements that are never article text, and words in a class, id or role that say the same.
+# Elements that are never article text, and words that say the same as a class, id or role.
 OUTSIDE = set("head nav header footer aside form button select dialog menu template svg object".split()) | RAW
 OUTSIDE_WORDS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent gdpr notice notices "
     "newsletter subscribe popup modal overlay sidebar menu nav navbar navigation breadcrumb breadcrumbs header footer masthead "
     "comment comments disqus respond share sharing social related recommended widget search".split()
 )
+# Words that such a name may have besides: "site-footer" is a footer, but "no-sidebar" and "entry-header" are something else.
+BESIDE_WORDS = set(
+    "site top bottom left right primary secondary area bar box block list item items link links button buttons icons form "
+    "text posts articles stories signup message slot unit".split()
+)
 ARTICLE = {"article", "main"}
+# How an element is outside the article: not at all, by its class, id or role, or by its tag.
+INSIDE, HINTED, TAGGED = range(3)
+# The article that a block is in: none, or a marked one; higher numbers count those within hinted elements.
+UNMARKED, MARKED = range(2)
 # An element of these closes an open one of the same group.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
 # Text elements: repeated ones are passages that articles share, not template.
@@ -58,28 +68,35 @@ class _Open:
 
     __slots__ = ("tag", "outside", "article", "first", "parts")
 
-    def __init__(self, tag: str, outside: bool, article: bool, first: int):
+    def __init__(self, tag: str, outside: int, article: int, first: int):
         self.tag, self.outside, self.article, self.first, self.parts = tag, outside, article, first, [tag]
 
 
-def _marked_outside(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in OUTSIDE and not (tag == "header" and in_article):
-        return True
-    if tag in ("html", "body"):
-        return False
-    return any(not OUTSIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", m.lower())) for m in HINTS.findall(attributes))
+def _says_outside(name: str) -> bool:
+    words = set(re.split(r"[^a-z]+", name)) - {""}
+    return not OUTSIDE_WORDS.isdisjoint(words) and words <= OUTSIDE_WORDS | BESIDE_WORDS
+
+
+def _marked_outside(tag: str, attributes: str, in_article: int) -> int:
+    if tag in ("html", "body") or (tag == "header" and in_article):
+        return INSIDE
+    if tag in OUTSIDE:
+        return TAGGED
+    names = (name for m in HINTS.findall(attributes) for name in m.strip("\"'").lower().split())
+    return HINTED if any(map(_says_outside, names)) else INSIDE
 
 
-def read_page(html: str | None) -> tuple[list[tuple[str, bool, bool]], list[tuple[int, int, int]]]:
-    """The blocks of a page (text, outside, in an article), and its subtrees (hash, first block, end).
+def read_page(html: str | None) -> tuple[list[tuple[str, int, int]], list[tuple[int, int, int]]]:
+    """The blocks of a page (text, how it is outside, its article), and its subtrees (hash, first block, end).
 
     A block's text is decoded, with single spaces. Unclosed and stray tags are
     read as browsers do for the elements that matter here.
     """
     html = html or ""
-    blocks: list[tuple[str, bool, bool]] = []
+    blocks: list[tuple[str, int, int]] = []
     subtrees: list[tuple[int, int, int]] = []
-    stack = [_Open("", False, False, 0)]
+    stack = [_Open("", INSIDE, UNMARKED, 0)]
+    hinted_articles = 0
     text: list[str] = []
 
     def end_block() -> None:
@@ -127,8 +144,15 @@ def read_page(html: str | None) -> tuple[list[tuple[str, bool, bool]], list[tupl
                 close(i)
             if stack[i if i < len(stack) else -1].tag not in INLINE:
                 break
-        outside = stack[-1].outside or _marked_outside(tag, token["attributes"], stack[-1].article)
-        stack.append(_Open(tag, outside, stack[-1].article or (tag in ARTICLE and not outside), len(blocks)))
+        article = stack[-1].article
+        outside = max(stack[-1].outside, _marked_outside(tag, token["attributes"], article))
+        if tag in ARTICLE and not article and outside != TAGGED:
+            article = MARKED
+            if tag == "article" and outside == HINTED:
+                hinted_articles += 1
+                article += hinted_articles
+            outside = INSIDE
+        stack.append(_Open(tag, outside, article, len(blocks)))
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
@@ -149,9 +173,19 @@ def _article(blocks: list, subtrees: list, template: set[int] | frozenset[int] =
     for digest, first, end in subtrees:
         if digest in template:
             deleted.update(range(first, end))
-    marked = any(article and not outside for _, outside, article in blocks)
-    kept = (b for i, b in enumerate(blocks) if i not in deleted and not b[1] and (b[2] or not marked))
-    return "\n".join(text for text, _, _ in kept)
+    sizes: dict[int, int] = {}
+    for text, outside, article in blocks:
+        if not outside:
+            sizes[article] = sizes.get(article, 0) + len(text)
+    # An article within a hinted element is the page's own unless there is another, or more text without a mark: then it is a teaser.
+    hinted = max((size for article, size in sizes.items() if article > MARKED), default=0)
+    if MARKED in sizes:
+        of_page = {MARKED}
+    elif hinted > sizes.get(UNMARKED, 0):
+        of_page = sizes.keys() - {UNMARKED}
+    else:
+        of_page = {UNMARKED}
+    return "\n".join(b[0] for i, b in enumerate(blocks) if i not in deleted and not b[1] and b[2] in of_page)
 
 
 def _report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -15,6 +15,22 @@ def test_pages_that_mark_no_article_keep_their_text():
     assert main_text("plain") == "plain"
 
 
+def test_classes_that_only_mention_a_sidebar_or_header_keep_the_text():
+    for name in ("layout no-sidebar", "content has-sidebar", "entry-header"):
+        assert main_text(f'<div class="{name}"><h1>Title</h1><p>Text</div>') == "Title\nText"
+    for name in ("sidebar", "x site-footer", "cookie-notice", "related-posts", "widget-2"):
+        assert main_text(f'<div class="{name}">No</div><p>Text') == "Text"
+
+
+def test_no_class_removes_what_holds_the_article():
+    for tag in ("article", "main"):
+        page = f'<div class="sidebar">No<{tag}><header class="header">Title</header><p>Text<div class="share">No</div></{tag}></div>No'
+        assert main_text(page) == "Title\nText"
+    teaser = '<div class="related"><article>Other</article></div>'
+    assert main_text(f"<article>Text</article>{teaser}") == "Text"
+    assert main_text(f"<p>Whole text</p>{teaser}") == "Whole text"
+
+
 def test_broken_markup():
     for html in (None, "", "<", "<!--", "<p", "<a href='", "</div></p>", "<script>x"):
         assert main_text(html) in ("", "<")
