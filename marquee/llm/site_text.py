@@ -2,7 +2,7 @@
 
 Elements that occur with the same content on many pages of a host are its
 template: menus, notices, adverts. Every page reports a hash of each element's
-subtree, Spark counts them per host, and extraction deletes the frequent ones.
+subtree, Spark counts them per host, and extraction deletes the repeated ones.
 Copies of one article count as one page, so they do not turn the article into
 template. What shows by its tag or class that it is no article text goes too,
 also on hosts with few pages; where a page marks its article, only that counts,
@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 
 from marquee.llm.tables import stored
 
-# A subtree is template from this many different pages of a host, and this share of them.
+# A subtree is template from this many different pages of a host, however many the host has.
 LEAST_PAGES = 5
-LEAST_SHARE = 0.1
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
@@ -189,28 +188,29 @@ def _article(blocks: list, subtrees: list, template: set[int] | frozenset[int] =
 
 
 def _report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each page's subtrees, once each, with a hash of its article; subtree 0 stands for the page."""
+    """Each page's subtrees, once each, with a hash of its article."""
     for batch in batches:
         rows = []
-        for host, html in zip(batch.host, batch.html, strict=True):
+        for host, page, html in zip(batch.host, batch.page, batch.html, strict=True):
             blocks, subtrees = read_page(html)
-            page = xxhash.xxh64_intdigest(_article(blocks, subtrees)) - (1 << 63)
-            rows += [(host, subtree, page) for subtree in {0, *(s[0] for s in subtrees)}]
-        yield pd.DataFrame(rows, columns=["host", "subtree", "page"])
+            article = xxhash.xxh64_intdigest(_article(blocks, subtrees)) - (1 << 63)
+            rows.append((host, page, article, sorted({s[0] for s in subtrees})))
+        yield pd.DataFrame(rows, columns=["host", "page", "article", "subtrees"])
 
 
-def site_templates(pages: DataFrame) -> DataFrame:
-    """The subtrees that each host repeats: ``host`` and ``template``, an array of hashes.
+def page_templates(pages: DataFrame) -> DataFrame:
+    """The subtrees of each page that its host repeats: ``host``, ``page`` and ``template``, an array of hashes.
 
-    ``pages`` has ``host`` and ``html``. As a subtree must be on a share of the
-    host's pages, an array holds few hashes however many pages there are.
+    ``pages`` has ``host``, ``page`` (a hash of the html) and ``html``. Pages
+    without such subtrees are absent. An array holds no more than its page
+    does, however much the host repeats.
     """
-    found = pages.mapInPandas(_report, "host string, subtree long, page long").distinct()
-    counts = stored(found.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages")), "subtrees")
-    hosts = counts.where("subtree = 0").select(F.col("host").alias("of"), F.col("pages").alias("all"))
-    often = (F.col("pages") >= LEAST_PAGES) & (F.col("pages") >= LEAST_SHARE * F.col("all")) & (F.col("subtree") != 0)
-    repeated = counts.join(hosts, F.col("host").eqNullSafe(F.col("of"))).where(often)
-    return repeated.groupBy("host").agg(F.collect_list("subtree").alias("template"))
+    found = pages.mapInPandas(_report, "host string, page long, article long, subtrees array<long>")
+    found = stored(found.where(F.size("subtrees") > 0).distinct(), "subtrees")
+    subtrees = found.select("host", "page", "article", F.explode("subtrees").alias("subtree"))
+    counts = subtrees.select("host", "subtree", "article").distinct().groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages"))
+    repeated = stored(counts.where(F.col("pages") >= LEAST_PAGES).select("host", "subtree"), "repeated")
+    return subtrees.join(repeated, ["host", "subtree"]).groupBy("host", "page").agg(F.collect_list("subtree").alias("template"))
 
 
 def extract_text(pages: DataFrame, id_columns: list[str], url_column: str, html_column: str) -> DataFrame:
@@ -220,12 +220,13 @@ def extract_text(pages: DataFrame, id_columns: list[str], url_column: str, html_
     share one template.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_column), F.lit("")), r"://([^/?#]*)", 1))
-    rows = pages.select(*id_columns, host.alias("_host"), F.col(html_column).alias("_html"))
-    templates = site_templates(rows.select(F.col("_host").alias("host"), F.col("_html").alias("html")))
-    templates = stored(templates, "site-templates").select(F.col("host").alias("_host"), F.col("template").alias("_template"))
+    html = F.col(html_column)
+    rows = pages.select(*id_columns, host.alias("_host"), F.xxhash64(html).alias("_page"), html.alias("_html"))
+    templates = page_templates(rows.select(F.col("_host").alias("host"), F.col("_page").alias("page"), F.col("_html").alias("html")))
+    templates = stored(templates.toDF("_host", "_page", "_template"), "page-templates")
 
     @F.pandas_udf("string")
     def extracted(html: pd.Series, template: pd.Series) -> pd.Series:
         return pd.Series([main_text(h, set(() if t is None else t)) for h, t in zip(html, template, strict=True)], dtype=object)
 
-    return rows.join(templates, "_host", "left").select(*id_columns, extracted("_html", "_template").alias("text"))
+    return rows.join(templates, ["_host", "_page"], "left").select(*id_columns, extracted("_html", "_template").alias("text"))

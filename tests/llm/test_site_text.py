@@ -52,6 +52,12 @@ def test_what_a_site_repeats_goes(spark):
     assert extract_text(table.limit(0), ["id"], "url", "html").collect() == []
 
 
+def test_a_box_on_few_pages_of_a_large_host_goes(spark):
+    pages = [(i, "http://a.org/x", f"{'<div>Read our app</div>' if i < 6 else ''}<p>Text {i}</p>") for i in range(200)]
+    found = extract_text(spark.createDataFrame(pages, "id int, url string, html string"), ["id"], "url", "html")
+    assert {r.id: r.text for r in found.collect()} == {i: f"Text {i}" for i in range(200)}
+
+
 def test_equal_subtrees_have_equal_hashes():
     (a, *_), (b, *_), (c, *_) = (read_page(h)[1] for h in ("<div>x<p>y</div>", "<p>1</p><div> x <p>y</p></div>", "<div>x y</div>"))
     assert a[0] == b[0] != c[0]
