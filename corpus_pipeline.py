@@ -36,12 +36,18 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of near copies."""
+    """One document, that of the smallest id, of each group of near copies.
+
+    Ids may be missing or repeat: documents are told apart by id and text.
+    """
     use_small_batches(spark)
-    groups = near_copy_groups(docs, "doc_id", "text")
-    first = groups.where(F.col("id").eqNullSafe(F.col("group_id"))).select("id").distinct()
-    kept = docs.select(COLUMNS).join(first, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    docs = docs.select(*COLUMNS, F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
+    # Missing ids come last, so that they name a group only where all are missing.
+    key = F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("id"), F.col("digest").alias("of"))
+    groups = near_copy_groups(docs.select(key.alias("key"), "text"), "key", "text")
+    first = groups.select("group_id.id", "group_id.of").distinct()
+    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("of")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "digest"]).select(COLUMNS)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

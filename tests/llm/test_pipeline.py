@@ -25,5 +25,15 @@ def test_odd_rows_and_empty_tables(spark, sf001):
             stage(spark, docs, sf001).collect()
 
 
+def test_one_document_of_each_group_stays_whatever_the_ids(spark, sf001):
+    texts = [" ".join(f"{word}{i}" for word in "some words that no other text here has in common with it".split()) for i in range(7)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[2]), (5, texts[3]), (5, texts[4]), (5, texts[4])]
+    rows += [(8, texts[5]), (7, texts[5]), (None, texts[5]), (None, texts[6]), (None, texts[6])]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t), 1) for i, t in rows], SCHEMA)
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, docs, sf001).collect()]
+    want = [(None, texts[0]), (None, texts[1]), (None, texts[2]), (5, texts[3]), (5, texts[4]), (7, texts[5]), (None, texts[6])]
+    assert sorted(kept, key=str) == sorted(want, key=str)
+
+
 def test_run(spark, sf001):
     assert corpus_pipeline.run(spark, sf001).count() >= 150
