@@ -58,9 +58,11 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, those of small sources repeated to lift their share."""
+    """All documents in the order of the mixture, those of small sources repeated to lift their share."""
     plan = mixing.source_plan(docs, "doc_id", "source", word_count("text"), repetition_limit=REPETITION_LIMIT)
-    return mixing.mix_sources(docs.select(COLUMNS), plan, "doc_id", "source").select(COLUMNS)
+    mixed = mixing.mix_sources(docs.select(COLUMNS), plan, "doc_id", "source")
+    # The text's hash spreads documents without an id, which share a position.
+    return mixed.orderBy("position", "doc_id", F.xxhash64("text")).select(COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -35,5 +35,12 @@ def test_one_document_of_each_group_stays_whatever_the_ids(spark, sf001):
     assert sorted(kept, key=str) == sorted(want, key=str)
 
 
+def test_sources_are_written_mixed(spark, sf001):
+    rows = [(i, f"text {i}", "en", "a" if i < 200 else "b", 8, 1) for i in range(400)]
+    mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, SCHEMA), sf001).collect()
+    assert sorted(r.doc_id for r in mixed) == list(range(400))
+    assert 25 < sum(r.source == "a" for r in mixed[:100]) < 75
+
+
 def test_run(spark, sf001):
     assert corpus_pipeline.run(spark, sf001).count() >= 150
