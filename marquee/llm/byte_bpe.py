@@ -227,7 +227,13 @@ class Tokenizer:
         def decode(ids: pd.Series) -> pd.Series:
             return pd.Series([shared.value.decode(i or b"") for i in ids], dtype=object)
 
-        self._encode, self._decode = encode, decode
+        @F.pandas_udf("ids binary, decoded binary")
+        def round_trip(texts: pd.Series) -> pd.DataFrame:
+            ids = shared.value.encode_all([t or "" for t in texts])
+            decoded = pd.Series([shared.value.decode(i) for i in ids], dtype=object)
+            return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": decoded})
+
+        self._encode, self._decode, self._round_trip = encode, decode, round_trip
 
     def encode(self, text: Column | str) -> Column:
         """A text column's ids, packed as little-endian unsigned 32-bit integers; none for null and empty texts."""
@@ -236,3 +242,7 @@ class Tokenizer:
     def decode(self, ids: Column | str) -> Column:
         """The UTF-8 bytes that packed ids stand for; empty for null."""
         return self._decode(ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A text column's packed ``ids`` and the bytes that they decode to (``decoded``), encoding each text once."""
+        return self._round_trip(text)

@@ -7,6 +7,7 @@ tell whether two runs agree.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,11 +16,13 @@ from pyspark.sql import functions as F
 from marquee.llm import mixing
 from marquee.llm.byte_bpe import Tokenizer
 from marquee.llm.language import language_profiles, predict_language
+from marquee.llm.licences import find_licences
 from marquee.llm.near_copies import near_copy_groups
 from marquee.llm.secrets import secret_spans
 from marquee.llm.site_text import extract_text
-from marquee.llm.tables import read_table, stored
+from marquee.llm.tables import read_table, small_batches, stored
 from marquee.llm.url_filter import Rule, judge_urls
+from marquee.llm.vector_codes import compress_vectors, whole_vectors
 from marquee.llm.vector_search import top_products
 
 # No source is read more often than this for one pass over the largest.
@@ -32,6 +35,8 @@ URL_RULES = [
     Rule("block", "net", "/fr/"),
 ]
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+# Licences whose plain mention is counted apart from other signs.
+NAMED_LICENCES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 
 def word_count(text: str) -> Column:
@@ -121,10 +126,45 @@ def document_tokens(spark: SparkSession, root: str, tokenizers: str | None = Non
     environment variable TOKENIZER_DIR.
     """
     bpe = Tokenizer(spark, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    encoded = read_table(spark, root, "documents").select("doc_id", bpe.encode("text").alias("ids"))
-    return encoded.withColumn("decoded", bpe.decode("ids")).select(
+    encoded = read_table(spark, root, "documents").select("doc_id", bpe.round_trip("text").alias("tokens"))
+    digests = encoded.select(
         "doc_id",
-        (F.length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.length("tokens.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
+    )
+    with small_batches(spark):
+        return stored(digests, "tokens")
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as four one-byte codes, with its error, that of its label, and a digest of the codebooks."""
+    vectors = read_table(spark, root, "embeddings")
+    vectors = vectors.select(F.col("vec_id").alias("id"), "label", whole_vectors("embedding", 1024).alias("vector"))
+    codes, codebooks = compress_vectors(vectors.where("vector is not null"))
+    codes = stored(codes.select(F.col("id").alias("vec_id"), "label", F.lower(F.hex("code")).alias("code"), "error"), "codes")
+    errors = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def document_licences(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that every document names or quotes, and where it names the three commonest."""
+    found = find_licences(read_table(spark, root, "documents").select("doc_id", "text"), "text")
+    named = F.filter("licences", lambda m: m["phrase"].isin(list(NAMED_LICENCES)))
+
+    def labels(matches: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.col(f"{matches}.label"))), ",")
+
+    return found.select("doc_id", "n_words", "licences", named.alias("named")).select(
+        "doc_id",
+        "n_words",
+        F.size("named").cast("long").alias("n_base"),
+        F.array_min("named.place").alias("first_word"),
+        F.array_max("named.place").alias("last_word"),
+        labels("named").alias("base_labels"),
+        labels("licences").alias("labels"),
+        F.coalesce(F.array_max("licences.score"), F.lit(0.0)).alias("score"),
     )

@@ -69,7 +69,8 @@ def language_profiles(labelled: DataFrame, text_column: str, lang_column: str, s
     rows = labelled.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).dropna()
     counts = rows.mapInPandas(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    return counts.withColumn("place", place - 1).where(F.col("place") < size).select("lang", "gram", "place")
+    # A limit on the row number itself lets every task drop the n-grams that are not among its most frequent.
+    return counts.withColumn("place", place).where(F.col("place") <= size).select("lang", "gram", (F.col("place") - 1).alias("place"))
 
 
 class Profiles:

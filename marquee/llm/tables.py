@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.session import scratch_folder
@@ -18,6 +21,17 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_ROWS, TEXTS_PER_BATCH)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Smaller Arrow batches for the jobs that run inside; afterwards the session's own size holds again."""
+    before = spark.conf.get(BATCH_ROWS)
+    use_small_batches(spark)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` under ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
