@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Digits, a-z and all code points beyond ASCII. Java matches a negated class of the others many times more slowly.
+WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
 # Words by which a notice is indexed.
 INDEXED = 6
 # Share of the indexed words' weight that must be in place.
