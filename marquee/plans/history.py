@@ -5,12 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.assets import SNAPSHOT_DATE, TITLE_BASICS
-from marquee.plans import daily, publish
+from marquee.plans import daily, publications, publish
 from marquee.sources import tables
 from marquee.sources.dumps import Day, as_date, common_days, read_all_raw
 
@@ -128,40 +127,30 @@ def leaderboard_history(spark: SparkSession, root: str, store: str | None = None
 
 # -- versions of the stored credit view -----------------------------------------------
 
-VERSION_SCHEMA = "version bigint, snapshot_date date, rows bigint, published_at timestamp"
+VERSION_SCHEMA = "version bigint, snapshot_date date, rows bigint, published_at timestamp, current boolean"
 
 
-def view_versions(spark: SparkSession, store: str) -> DataFrame:
-    """The recorded versions of the credit view published to ``store``, the last of them marked as current."""
-    try:
-        versions = spark.read.schema(VERSION_SCHEMA).parquet(f"{store.rstrip('/')}/credit_details_history")
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        versions = spark.createDataFrame([], VERSION_SCHEMA)
-    # One row per publication: few enough for a window over all of them.
-    return versions.withColumn("current", F.col("version") == F.max("version").over(Window.partitionBy()))
+def view_versions(spark: SparkSession, namespace: str = tables.DEFAULT_NAMESPACE) -> DataFrame:
+    """Every version of the credit view ever published to a namespace, whichever job published it.
 
-
-def publish_view(
-    spark: SparkSession, root: str, day: Day, store: str, namespace: str = tables.DEFAULT_NAMESPACE
-) -> None:
-    """Publish the credit view of a day and record the new version; a refresh that fails records nothing."""
-    last = view_versions(spark, store).where("current").first()
-    rows = publish.view_refresh(spark, root, day, store, namespace).count()
-    now = dt.datetime.now(dt.timezone.utc)
-    if last is not None:
-        now = max(now, last["published_at"].astimezone(dt.timezone.utc))
-    record = [(last["version"] + 1 if last else 1, as_date(day), rows, now)]
-    record = spark.createDataFrame(record, VERSION_SCHEMA).coalesce(1)
-    record.write.mode("append").parquet(f"{store.rstrip('/')}/credit_details_history")
+    ``current`` marks the version that readers see: the last that was not undone.
+    """
+    log = tables.publication_log(spark, namespace)
+    undone = {s.publication for s in log if s.event == tables.UNDONE}
+    versions = [s for s in log if s.event == tables.PUBLISHED and s.table == publish.VIEW_TABLE]
+    seen = max((s.publication for s in versions if s.publication not in undone), default=None)
+    rows = [(n, s.snapshot_date, s.rows, s.at, s.publication == seen) for n, s in enumerate(versions, 1)]
+    return spark.createDataFrame(rows, VERSION_SCHEMA)
 
 
 def credit_view_history(
-    spark: SparkSession, root: str, store: str | None = None, namespace: str = tables.DEFAULT_NAMESPACE
+    spark: SparkSession, root: str, store: str | None = None, namespace: str | None = None
 ) -> DataFrame:
-    """Publish the credit view of every day on which all assets landed, in order; returns the record of all versions."""
-    store = store or _new_store(spark, "view-history")
+    """Publish the credit view of every day on which all assets landed, in order; returns the record of all versions.
+
+    ``namespace`` defaults to a new one, whose history starts empty.
+    """
+    namespace = namespace or publications.new_namespace()
     for day in common_days(read_all_raw(spark, root)):
-        publish_view(spark, root, day, store, namespace)
-    return view_versions(spark, store)
+        publish.view_refresh(spark, root, day, store, namespace)
+    return view_versions(spark, namespace)

@@ -33,7 +33,7 @@ from marquee.plans import daily
 from marquee.plans.publish import VIEW_TABLE, _store, view_base, view_refresh
 from marquee.session import scratch_folder
 from marquee.sources import tables
-from marquee.sources.dumps import Day, latest_days, read_all_raw
+from marquee.sources.dumps import Day, as_date, latest_days, read_all_raw
 from marquee.assets import TITLE_BASICS
 
 
@@ -152,7 +152,8 @@ def merge_credit_view(
     stored = tables.read_published(spark, VIEW_TABLE, namespace)
     before = daily.typed_tables(spark, root, day_a)
     after = daily.typed_tables(spark, root, day_b)
-    tables.publish(spark, C.stored_layout(merged_view(stored, before, after)), store, VIEW_TABLE, namespace, base)
+    merged = C.stored_layout(merged_view(stored, before, after))
+    tables.publish(spark, merged, store, VIEW_TABLE, namespace, base, as_date(day_b))
     return tables.read_published(spark, VIEW_TABLE, namespace)
 
 

@@ -14,6 +14,7 @@ whose partial aggregation collapses a repeated key map-side.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Iterable, Mapping
 
@@ -38,6 +39,7 @@ from marquee.sources import jdbc, tables, tsv
 from marquee.sources.dumps import (
     Day,
     Landing,
+    as_date,
     landing_base,
     landings_in_force,
     latest_days,
@@ -195,7 +197,7 @@ def full_refresh(
     dumps, chosen = read_day_dumps(spark, root, ASSETS, day)
     report, passed = check_day(spark, dumps, chosen)
     if passed:
-        publish_day(spark, dumps, landing_base(root, chosen), store, namespace)
+        publish_day(spark, dumps, landing_base(root, chosen), store, namespace, as_date(day))
     return report
 
 
@@ -214,6 +216,7 @@ def publish_day(
     base: str,
     store: str | None = None,
     namespace: str = tables.DEFAULT_NAMESPACE,
+    day: dt.date | None = None,
 ) -> None:
     """Publish the typed tables of a day's dumps and their credit view together; ``base`` names the landings."""
 
@@ -221,7 +224,7 @@ def publish_day(
         return {VIEW_TABLE: C.stored_layout(C.credit_details({k: written[a.table] for a, k in TABLE_KEYS.items()}))}
 
     typed_dumps = {a.table: typed(dumps[a], a) for a in ASSETS}
-    tables.publish_together(spark, typed_dumps, _store(spark, store), namespace, view, base)
+    tables.publish_together(spark, typed_dumps, _store(spark, store), namespace, view, base, day)
 
 
 def asset_job(
@@ -246,7 +249,8 @@ def asset_job(
     store = _store(spark, store) if any(passed.values()) else store
     for asset in assets:
         if passed[asset.name]:
-            tables.publish(spark, typed(dumps[asset], asset), store, asset.table, namespace)
+            day = chosen[asset].snapshot_date
+            tables.publish(spark, typed(dumps[asset], asset), store, asset.table, namespace, day=day)
     return _report(spark, chosen, metrics, passed)
 
 
@@ -270,7 +274,7 @@ def table_overwrite(
     store = _store(spark, store)
     for d in days:
         dumps, _ = read_day_dumps(spark, root, (TITLE_BASICS,), d)
-        tables.publish(spark, typed(dumps[TITLE_BASICS], TITLE_BASICS), store, TITLE_BASICS.table, namespace)
+        tables.publish(spark, typed(dumps[TITLE_BASICS], TITLE_BASICS), store, TITLE_BASICS.table, namespace, day=as_date(d))
     return tables.read_published(spark, TITLE_BASICS.table, namespace)
 
 
@@ -288,11 +292,10 @@ def view_refresh(
     namespace: str = tables.DEFAULT_NAMESPACE,
 ) -> DataFrame:
     """Recompute the credit view for a day and publish it as a new version; returns the published view."""
-    from marquee.plans import daily
-
-    base, day = view_base(spark, root, day)
-    view = daily.credit_details(spark, root, day)
-    tables.publish(spark, C.stored_layout(view), _store(spark, store), VIEW_TABLE, namespace, base)
+    dumps, chosen = read_day_dumps(spark, root, ASSETS, day)
+    day = next((c.snapshot_date for c in chosen.values() if c), as_date(day))
+    view = C.stored_layout(C.credit_details({TABLE_KEYS[a]: typed(dump, a) for a, dump in dumps.items()}))
+    tables.publish(spark, view, _store(spark, store), VIEW_TABLE, namespace, landing_base(root, chosen), day)
     return tables.read_published(spark, VIEW_TABLE, namespace)
 
 
@@ -402,7 +405,7 @@ def load_asset(
             raise ValueError(refusal)
         LOG.warning(refusal)
         return table
-    tables.publish(spark, table, _store(spark, store), asset.table, namespace)
+    tables.publish(spark, table, _store(spark, store), asset.table, namespace, day=chosen[asset].snapshot_date)
     return tables.read_published(spark, asset.table, namespace)
 
 
@@ -508,7 +511,7 @@ def stored_ranking(
     base, day = view_base(spark, root, day)
     if not tables.is_built_from(spark, LEADERBOARD_TABLE, base, namespace):
         board = daily.leaderboard_all_professions(spark, root, day).repartitionByRange("category", "rank")
-        tables.publish(spark, board, _store(spark, store), LEADERBOARD_TABLE, namespace, base)
+        tables.publish(spark, board, _store(spark, store), LEADERBOARD_TABLE, namespace, base, as_date(day))
     return spark.read.parquet(tables.published_location(spark, LEADERBOARD_TABLE, namespace))
 
 

@@ -56,7 +56,7 @@ def load_complete_days(
     current = _stored_reports(spark, reports).where(F.col("base").isin(*bases.values()))
     latest = current.where("published").agg(F.max(SNAPSHOT_DATE)).first()[0]
     if latest is not None and not tables.is_built_from(spark, publish.VIEW_TABLE, bases[latest], namespace):
-        publish.publish_day(spark, ingest.stored_dumps(spark, store, days[latest]), bases[latest], versions, namespace)
+        publish.publish_day(spark, ingest.stored_dumps(spark, store, days[latest]), bases[latest], versions, namespace, latest)
     return current.drop("base")
 
 

@@ -56,12 +56,15 @@ def test_ranking_moves(spark, odd):
 
 
 def test_view_versions_are_recorded(spark, odd, scratch):
-    assert history.view_versions(spark, scratch).count() == 0
-    history.credit_view_history(spark, odd, scratch, "view_history")
+    ns = "view_history"
+    assert history.view_versions(spark, ns).count() == 0
+    history.credit_view_history(spark, odd, scratch, ns)
     with pytest.raises(AnalysisException):
-        history.publish_view(spark, f"{odd}/missing", DAYS[0], scratch, "view_history")
-    history.publish_view(spark, odd, DAYS[0], scratch, "view_history")
-    found = history.view_versions(spark, scratch).orderBy("version").collect()
+        publish.view_refresh(spark, f"{odd}/missing", DAYS[0], scratch, ns)
+    # Any job that publishes the view adds a version.
+    publish.table_scan(spark, odd, DAYS[0], scratch, ns)
+    publish.table_overwrite(spark, odd, store=scratch, namespace=ns)
+    found = history.view_versions(spark, ns).orderBy("version").collect()
     days = [*DAYS, DAYS[0]]
     assert [(r.version, r.snapshot_date.isoformat(), r.current) for r in found] == [
         (n + 1, d, n == 2) for n, d in enumerate(days)
