@@ -38,10 +38,11 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--namespace", default="catalogue")
 
     rank = sub.add_parser("rank", help="write a ranking as JSON Lines in rank order")
-    rank.add_argument("--root", required=True)
+    rank.add_argument("--root", required=True, help="the dumps whose published credit view is ranked")
     rank.add_argument("--out", required=True, help="new folder for the JSON Lines files")
     rank.add_argument("--profession", default="actor", choices=["actor", "actress"])
-    rank.add_argument("--day", default=None)
+    rank.add_argument("--day", default=None, help="default: the published day")
+    rank.add_argument("--namespace", default="catalogue")
 
     ingest = sub.add_parser("ingest", help="ingest the landing files that have arrived, then stop")
     ingest.add_argument("--incoming", required=True)
@@ -49,14 +50,17 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--checkpoint", required=True, help="streaming checkpoint folder (keep it between runs)")
     ingest.add_argument("--format", default="parquet", choices=["parquet", "tsv"])
     ingest.add_argument("--load", default=None, help="also load each complete day, with table versions and reports in this folder")
-    ingest.add_argument("--announced", default=None, help="folder of announced line counts: only whole landings are loaded")
+    ingest.add_argument("--announced", default=None, help="folder of announced line counts, needed to load whole landings only")
     ingest.add_argument("--namespace", default="catalogue")
     return parser
 
 
 def main(argv: list[str] | None = None, spark=None) -> dict:
     """Run one command; returns (and prints) its summary."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "ingest" and args.load and not args.announced:
+        parser.error("--load needs --announced: without line counts, a landing that is still arriving would be loaded")
     spark = spark or build_session(app_name=f"marquee-{args.command}")
     if args.command == "land":
         from marquee.sources import landing
@@ -77,7 +81,9 @@ def main(argv: list[str] | None = None, spark=None) -> dict:
     elif args.command == "rank":
         from marquee.plans import publish
 
-        ranked = publish.leaderboard_json(spark, args.root, args.profession, args.day, args.out)
+        ranked = publish.served_json(
+            spark, args.root, args.profession, args.day, args.out, namespace=args.namespace
+        )
         out = {"command": "rank", "profession": args.profession, "rows": ranked.count(), "out": args.out}
     elif args.load:
         from marquee.streaming import refresh

@@ -32,7 +32,9 @@ from pyspark.sql.types import (
 
 from marquee.functions.typing import CLEAN_TYPERS
 from marquee.assets import ASSETS, ID_LIMIT, NAME_BASICS, TABLE_KEYS, TITLE_BASICS, TITLE_PRINCIPALS, TITLE_RATINGS, Asset
+from marquee.functions.records import leaderboard_record
 from marquee.operators.cleaning import typed
+from marquee.operators.ranking import score_order, with_positions
 from marquee.plans import credits as C
 from marquee.session import scratch_folder
 from marquee.sources import jdbc, tables, tsv
@@ -459,17 +461,17 @@ def quarantine_ragged(
 def leaderboard_json(
     spark: SparkSession, root: str, profession: str = "actor", day: Day = None, folder: str | None = None
 ) -> DataFrame:
-    """Write a full ranking as JSON Lines in rank order and return (position, record).
-
-    The records are range-partitioned by position and sorted, so the part
-    files, read in name order, list the ranking from first to last.
-    """
+    """Write a full ranking as JSON Lines in rank order and return (position, record)."""
     from marquee.plans import daily
 
-    ranked = daily.leaderboard_json(spark, root, profession, day)
-    folder = folder or scratch_folder(spark, "leaderboard-json")
-    ranked.orderBy("position").select("record").write.mode("errorifexists").text(folder)
-    return ranked
+    return _written_in_order(daily.leaderboard_json(spark, root, profession, day), folder)
+
+
+def _written_in_order(records: DataFrame, folder: str | None) -> DataFrame:
+    """Write records as JSON Lines, ordered by position so that the part files, read in name order, list them all."""
+    folder = folder or scratch_folder(records.sparkSession, "leaderboard-json")
+    records.orderBy("position").select("record").write.mode("errorifexists").text(folder)
+    return records
 
 
 def served_leaderboard(
@@ -482,15 +484,33 @@ def served_leaderboard(
 ) -> DataFrame:
     """Rank one profession from the stored credit view, as the serving path reads it.
 
-    Grouping reads only the stored view's rows of that category. The view is
-    built only if the published one does not hold the day's landings.
+    Grouping reads only the stored view's rows of that category, and the dumps
+    are not looked at: keeping the view fresh is left to the daily load. It is
+    built here only if none is published from ``root``, or none of the ``day``
+    asked for.
     """
     C.check_profession(profession)
-    if not tables.is_built_from(spark, VIEW_TABLE, view_base(spark, root, day)[0], namespace):
+    published = tables.published_day(spark, VIEW_TABLE, root, namespace)
+    if published is None or as_date(day) not in (None, published):
         view_refresh(spark, root, day, store, namespace)
     return C.leaderboard_from_view(tables.read_published(spark, VIEW_TABLE, namespace), profession)
 
 
+def served_json(
+    spark: SparkSession,
+    root: str,
+    profession: str = "actor",
+    day: Day = None,
+    folder: str | None = None,
+    store: str | None = None,
+    namespace: str = tables.DEFAULT_NAMESPACE,
+) -> DataFrame:
+    """Write the ranking of ``served_leaderboard`` as JSON Lines in rank order and return (position, record)."""
+    board = served_leaderboard(spark, root, profession, day, store, namespace)
+    ranked = with_positions(board, [], score_order(), position="position")
+    return _written_in_order(ranked.select("position", leaderboard_record().alias("record")), folder)
+
+
 # -- rankings by page -------------------------------------------------------------------
 
 

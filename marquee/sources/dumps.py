@@ -173,9 +173,14 @@ def landing_base(root: str, chosen: Mapping[Asset, Landing | None]) -> str:
     return base_name(root, [f"{a.name} {c.snapshot_date} {c.landed_at}" if c else a.name for a, c in chosen.items()])
 
 
+def root_name(root: str) -> str:
+    """A short name for a folder of landed dumps; the names of what was built from it start with this."""
+    return hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:8]
+
+
 def base_name(root: str, parts: Iterable[str]) -> str:
     """A short name for ``parts`` under ``root``, in any order."""
-    return hashlib.sha256("\n".join([root.rstrip("/"), *sorted(parts)]).encode()).hexdigest()[:16]
+    return f"{root_name(root)}-{hashlib.sha256(chr(10).join(sorted(parts)).encode()).hexdigest()[:16]}"
 
 
 def latest_days(raws: Mapping[Asset, DataFrame], n: int = 2) -> dict[Asset, list[dt.date]]:

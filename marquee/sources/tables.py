@@ -30,6 +30,8 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.sources.dumps import root_name
+
 DEFAULT_NAMESPACE = "catalogue"
 LOG_SCHEMA = (
     "entry bigint, event string, publication bigint, table string, folder string, replaced string, "
@@ -134,6 +136,12 @@ def is_built_from(spark: SparkSession, table: str, base: str, namespace: str = D
     return (published_location(spark, table, namespace) or "").rstrip("/").endswith(f"-{base}")
 
 
+def _on_storage(spark: SparkSession, folder: str):
+    """The file system and path of a folder, on whatever storage it lies."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
 # -- the log ----------------------------------------------------------------------------
 
 
@@ -208,6 +216,26 @@ def settle(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) -> list[Swit
     return log
 
 
+def published_day(
+    spark: SparkSession, table: str, root: str, namespace: str = DEFAULT_NAMESPACE
+) -> dt.date | None:
+    """The day that a published table describes, if it was built from dumps under ``root``; else None.
+
+    Only the catalog and the log are read. A catalog that is new to the
+    namespace, as that of a session without a metastore is, gets the table from
+    the log.
+    """
+    last = next((s for s in reversed(publication_log(spark, namespace)) if s.table == table and s.event != EXPIRED), None)
+    if last is None or last.folder is None or f"-{root_name(root)}-" not in last.folder.rstrip("/").split("/")[-1]:
+        return None
+    if published_location(spark, table, namespace) is None:
+        files, path = _on_storage(spark, last.folder)
+        if not files.exists(path):
+            return None
+        point_table(spark, namespace, table, last.folder)
+    return last.snapshot_date
+
+
 # -- publishing -------------------------------------------------------------------------
 
 
@@ -312,12 +340,6 @@ def undo_publication(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) ->
     return last[0].publication
 
 
-def _on_storage(spark: SparkSession, folder: str):
-    """The file system and path of a folder, on whatever storage it lies."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
-
-
 def clean_up(spark: SparkSession, keep: int = 2, namespace: str = DEFAULT_NAMESPACE) -> list[str]:
     """Keep only the last ``keep`` publications restorable, and remove the versions that none of them needs.
 

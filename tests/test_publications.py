@@ -171,3 +171,15 @@ def test_rollback_shows_the_publication_before(spark, request, scratch, folder):
     assert [(r.publication, r.table) for r in log] == [(n + 1, t) for n in range(len(states)) for t in sorted(NAMES)]
     assert [r.rows for r in log if r.table == publish.VIEW_TABLE] == [v.count() for v in views]
     assert all(r.restorable == r.current == (r.publication == len(states)) for r in log)
+
+
+def test_serving_reads_the_published_view_only(spark, sf001, scratch):
+    ns = "publications_served"
+    publish.view_refresh(spark, sf001, DAYS[0], scratch, ns)
+    # The folder of dumps is only named: serving finds the view published from it without reading it.
+    served = publish.served_leaderboard(spark, sf001, namespace=ns)
+    assert {publish.VIEW_TABLE} == {f.split("/")[-3] for f in served.inputFiles()}
+    assert [r.name for r in served.collect()] == [r.name for r in daily.leaderboard_actor(spark, sf001, DAYS[0]).collect()]
+    publish.served_leaderboard(spark, sf001, day=DAYS[1], store=scratch, namespace=ns)
+    found = publications.publications(spark, ns).orderBy("publication").collect()
+    assert [r.snapshot_date.isoformat() for r in found] == [*DAYS]
