@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.assets import SNAPSHOT_DATE, TITLE_BASICS
+from marquee.assets import SNAPSHOT_DATE, TABLE_KEYS, TITLE_BASICS
+from marquee.operators.cleaning import typed
+from marquee.plans import credits as C
 from marquee.plans import daily, publications, publish
 from marquee.sources import tables
-from marquee.sources.dumps import Day, as_date, common_days, read_all_raw
+from marquee.sources.dumps import Day, as_date, common_days, complete_days, landing_base, read_all_raw, select_landing
 
 TITLE_COLUMNS = [f.output for f in TITLE_BASICS.fields]
 
@@ -23,6 +27,10 @@ def _new_store(spark: SparkSession, name: str) -> str:
 
 # -- title versions ---------------------------------------------------------------
 
+RUN_SCHEMA = ", ".join(f"{f.output} {f.kind}" for f in TITLE_BASICS.fields) + ", copies bigint, valid_from date, valid_to date"
+# A history as it stands: its days, and the additions that hold its runs. The last of these holds the open ones.
+STATE_SCHEMA = "days array<date>, additions array<string>"
+
 
 def with_day(history: DataFrame | None, days: list[dt.date], titles: DataFrame, day: dt.date) -> DataFrame:
     """A title history over ``days`` with one more day, or with that day replaced.
@@ -50,16 +58,65 @@ def with_day(history: DataFrame | None, days: list[dt.date], titles: DataFrame,
     ).select(*TITLE_COLUMNS, "copies", "valid_from", "valid_to")
 
 
+def with_newest_day(open_runs: DataFrame, titles: DataFrame, day: dt.date) -> DataFrame:
+    """The runs that a day after all others changes: those still open, and those that end with it.
+
+    A version has one open run at most, so grouping pairs it with the new day's rows.
+    """
+    nothing = F.lit(None)
+    today = titles.groupBy(*TITLE_COLUMNS).agg(F.count(F.lit(1)).alias("now"))
+    today = today.select(*TITLE_COLUMNS, "now", nothing.cast("bigint").alias("was"), nothing.cast("date").alias("since"))
+    known = open_runs.select(
+        *TITLE_COLUMNS, nothing.cast("bigint").alias("now"), F.col("copies").alias("was"), F.col("valid_from").alias("since")
+    )
+    pairs = today.unionByName(known).groupBy(*TITLE_COLUMNS).agg(*[F.max(c).alias(c) for c in ("now", "was", "since")])
+    goes_on = F.col("now").eqNullSafe(F.col("was"))
+    today_, never = F.lit(day), nothing.cast("date")
+    ended = F.struct(F.col("was").alias("copies"), F.col("since").alias("valid_from"), today_.alias("valid_to"))
+    current = F.struct(
+        F.col("now").alias("copies"), F.when(goes_on, F.col("since")).otherwise(today_).alias("valid_from"), never.alias("valid_to")
+    )
+    runs = F.array_compact(
+        F.array(F.when(F.col("was").isNotNull() & ~goes_on, ended), F.when(F.col("now").isNotNull(), current))
+    )
+    return pairs.select(*TITLE_COLUMNS, F.inline(runs))
+
+
+def _additions(spark: SparkSession, store: str, names: list[str]) -> DataFrame:
+    """The runs written by the given additions; the others' folders are not read."""
+    runs = spark.read.schema(f"{RUN_SCHEMA}, addition string, open boolean").parquet(f"{store.rstrip('/')}/runs")
+    return runs.where(F.col("addition").isin(names))
+
+
+def stored_runs(spark: SparkSession, store: str, history: str) -> DataFrame:
+    """The whole title history stored in folder ``history`` of ``store``."""
+    state = spark.read.schema(STATE_SCHEMA).parquet(history).first()
+    runs = _additions(spark, store, state.additions)
+    return runs.where(~F.col("open") | (F.col("addition") == state.additions[-1])).drop("addition", "open")
+
+
 def add_title_day(spark: SparkSession, root: str, day: Day, base: str | None, store: str) -> str:
-    """Store the history in folder ``base`` (None: an empty one) with a landed day added; returns the new folder."""
-    day = as_date(day)
-    history, days = None, []
+    """Store the history in folder ``base`` (None: an empty one) with a landed day added; returns the new folder.
+
+    A day after all others reads and writes open runs only: those that ended
+    stay where they are. A day before others, or one that is landed again,
+    writes the whole history anew.
+    """
+    day, days, additions = as_date(day), [], []
     if base is not None:
-        history = spark.read.parquet(f"{base}/runs")
-        days = [r[0] for r in spark.read.parquet(f"{base}/days").collect()]
+        days, additions = spark.read.schema(STATE_SCHEMA).parquet(base).first()
+    titles = daily.clean_titles(spark, root, day)
+    if days and day > max(days):
+        runs = with_newest_day(_additions(spark, store, additions[-1:]).where("open"), titles, day)
+    else:
+        runs = with_day(stored_runs(spark, store, base) if base else None, days, titles, day)
+        additions = []
     folder = tables.new_version_folder(store, "title_history")
-    with_day(history, days, daily.clean_titles(spark, root, day), day).write.parquet(f"{folder}/runs")
-    spark.createDataFrame([(d,) for d in sorted({*days, day})], "day date").coalesce(1).write.parquet(f"{folder}/days")
+    addition = folder.split("/")[-1]
+    runs = runs.withColumn("open", F.isnull("valid_to"))
+    runs.write.partitionBy("open").parquet(f"{store.rstrip('/')}/runs/addition={addition}")
+    state = spark.createDataFrame([(sorted({*days, day}), [*additions, addition])], STATE_SCHEMA)
+    state.coalesce(1).write.parquet(folder)
     return folder
 
 
@@ -77,37 +134,58 @@ def title_history(spark: SparkSession, root: str, store: str | None = None) -> D
         folder = add_title_day(spark, root, day, folder, store)
     if folder is None:
         return with_day(None, [], daily.clean_titles(spark, root), dt.date.min)
-    return spark.read.parquet(f"{folder}/runs")
+    return stored_runs(spark, store, folder)
 
 
-# -- rankings ---------------------------------------------------------------------
+# -- results kept by day ------------------------------------------------------------
 
+KEPT_SCHEMA = f"{SNAPSHOT_DATE} date, base string"
 
-def store_ranking(spark: SparkSession, root: str, day: Day, store: str) -> None:
-    """Rank a landed day and store both rankings under that day, replacing only an earlier ranking of it."""
-    board = daily.leaderboard_all_professions(spark, root, day)
-    board.write.mode("overwrite").parquet(f"{store.rstrip('/')}/{SNAPSHOT_DATE}={as_date(day)}")
+
+def keep_by_day(
+    spark: SparkSession, root: str, store: str, result: Callable[[dict[str, DataFrame]], DataFrame]
+) -> tuple[list[dt.date], DataFrame | None]:
+    """Every complete day's result from its typed tables, computed only where the day's landings are new.
+
+    Returns the days, and their rows with ``snapshot_date`` (None without any
+    day). A day's result is listed once all its rows are written, so a run that
+    stops loses nothing, and an earlier result stays until then.
+    """
+    raws = read_all_raw(spark, root)
+    days = complete_days(raws)
+    bases = {day: landing_base(root, chosen) for day, chosen in days.items()}
+    listed = f"{store.rstrip('/')}/_listed"
+    try:
+        known = {tuple(r) for r in spark.read.schema(KEPT_SCHEMA).parquet(listed).collect()}
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        known = set()
+    for day, chosen in days.items():
+        if (day, bases[day]) not in known:
+            t = {TABLE_KEYS[a]: typed(select_landing(raws[a], landing), a) for a, landing in chosen.items()}
+            result(t).write.mode("overwrite").parquet(f"{store.rstrip('/')}/{SNAPSHOT_DATE}={day}/base={bases[day]}")
+            spark.createDataFrame([(day, bases[day])], KEPT_SCHEMA).coalesce(1).write.mode("append").parquet(listed)
+    if not days:
+        return [], None
+    rows = spark.read.parquet(store).withColumn(SNAPSHOT_DATE, F.col(SNAPSHOT_DATE).cast("date"))
+    return list(days), rows.where(F.col("base").isin(*bases.values())).drop("base")
+
+
+# -- rankings ---------------------------------------------------------------------
 
 
 def leaderboard_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Both rankings of every day on which all assets landed, with each name's move since the ranked day before.
 
     A rise is a positive ``rank_change``; it is NULL for a name that was not
-    ranked on the day before. Names that dropped out have no row.
+    ranked on the day before. Names that dropped out have no row. With a
+    ``store`` that is kept, only days whose landings changed are ranked.
     """
-    store = store or _new_store(spark, "leaderboard-history")
-    days = common_days(read_all_raw(spark, root))
-    for day in days:
-        store_ranking(spark, root, day, store)
+    days, ranked = keep_by_day(spark, root, store or _new_store(spark, "leaderboard-history"), C.leaderboard_all_professions)
+    if ranked is None:
+        ranked = daily.leaderboard_all_professions(spark, root).withColumn(SNAPSHOT_DATE, F.lit(None).cast("date"))
     previous = spark.createDataFrame(list(zip(days, [None, *days], strict=False)), f"{SNAPSHOT_DATE} date, day_before date")
-    boards = [
-        spark.read.parquet(f"{store.rstrip('/')}/{SNAPSHOT_DATE}={day}").withColumn(SNAPSHOT_DATE, F.lit(day)) for day in days
-    ]
-    if not boards:
-        boards = [daily.leaderboard_all_professions(spark, root).withColumn(SNAPSHOT_DATE, F.lit(None).cast("date"))]
-    ranked = boards[0]
-    for board in boards[1:]:
-        ranked = ranked.unionByName(board)
     order = Window.partitionBy("category", "name").orderBy(SNAPSHOT_DATE)
     moved = ranked.join(previous, SNAPSHOT_DATE).withColumn(
         "previous_rank", F.when(F.lag(SNAPSHOT_DATE).over(order) == F.col("day_before"), F.lag("rank").over(order))
@@ -125,6 +203,40 @@ def leaderboard_history(spark: SparkSession, root: str, store: str | None = None
     )
 
 
+# -- titles over spans of days ----------------------------------------------------------
+
+# Sketches are exact up to 2 to this power titles; beyond that they are within 2 % for 99 names in 100.
+SKETCH_SIZE = 14
+
+
+def title_sketches(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Per category and name of a day's credit view, a sketch of its distinct titles."""
+    sketch = F.theta_sketch_agg("tconst", SKETCH_SIZE).alias("titles")
+    return C.credit_details(t).groupBy("category", "name").agg(sketch)
+
+
+def titles_over_days(
+    spark: SparkSession, root: str, first: Day = None, last: Day = None, store: str | None = None
+) -> DataFrame:
+    """How many different titles each name has over a span of days, and on how many of the days it has any.
+
+    ``first`` and ``last`` are both included and default to all days on which all
+    assets landed. Spans are answered from one small stored sketch per day,
+    category and name, which can be merged: the credits are read only for days
+    whose landings are new to ``store``.
+    """
+    first, last = as_date(first), as_date(last)
+    if first is not None and last is not None and last < first:
+        raise ValueError(f"the span ends on {last}, before it begins on {first}")
+    days, sketches = keep_by_day(spark, root, store or _new_store(spark, "titles-by-day"), title_sketches)
+    if sketches is None:
+        sketches = title_sketches(daily.typed_tables(spark, root)).withColumn(SNAPSHOT_DATE, F.lit(None).cast("date"))
+    span = [d for d in days if (first is None or d >= first) and (last is None or d <= last)]
+    merged = F.theta_sketch_estimate(F.theta_union_agg("titles", SKETCH_SIZE)).cast("bigint").alias("titles")
+    rows = sketches.where(F.col(SNAPSHOT_DATE).isin(span) if span else F.lit(False))
+    return rows.groupBy("category", "name").agg(F.count(F.lit(1)).alias("days"), merged)
+
+
 # -- versions of the stored credit view -----------------------------------------------
 
 VERSION_SCHEMA = "version bigint, snapshot_date date, rows bigint, published_at timestamp, current boolean"

@@ -193,6 +193,15 @@ def common_days(raws: Mapping[Asset, DataFrame]) -> list[dt.date]:
     return sorted(set.intersection(*_landed_days(raws).values()))
 
 
+def complete_days(raws: Mapping[Asset, DataFrame]) -> dict[dt.date, dict[Asset, Landing]]:
+    """The landings in force on every day on which all given assets have landed, oldest day first."""
+    by_name = {a.name: a for a in raws}
+    days: dict[dt.date, dict[Asset, Landing]] = {}
+    for r in landing_manifest(raws).collect():
+        days.setdefault(r[SNAPSHOT_DATE], {})[by_name[r["asset"]]] = Landing(r[SNAPSHOT_DATE], r[LANDED_AT])
+    return {day: {a: days[day][a] for a in raws} for day in sorted(days) if len(days[day]) == len(by_name)}
+
+
 def select_landing(raw: DataFrame, landing: Landing | None) -> DataFrame:
     """The rows of one landing, keeping every raw column."""
     if landing is None:
