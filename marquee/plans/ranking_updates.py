@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from marquee.operators.ranking import PARTIALS, mean_of_partials, merged_partials, rating_partials
 from marquee.plans import credits as C
 from marquee.plans import daily, publications, publish
-from marquee.session import scratch_folder
+from marquee.session import kept
 from marquee.sources import tables
 from marquee.sources.dumps import Day, as_date, common_days, read_all_raw
 
@@ -110,13 +110,6 @@ def _fixed(spark: SparkSession, table: str, namespace: str) -> DataFrame:
     return spark.read.parquet(tables.published_location(spark, table, namespace))
 
 
-def _kept(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared checkpoint folder, as several steps read it."""
-    folder = scratch_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def start_rankings(spark: SparkSession, root: str, day: Day, store: str | None, namespace: str) -> None:
     """Rank a day from its whole dumps, and publish the rankings with all that later updates need."""
     t = daily.typed_tables(spark, root, day)
@@ -143,11 +136,11 @@ def update_rankings(
     digests, rows, sums = (_fixed(spark, t, namespace) for t in (DIGESTS_TABLE, ROWS_TABLE, SUMS_TABLE))
     t = daily.typed_tables(spark, root, day)
     base, _ = publish.view_base(spark, root, day)
-    new_digests = _kept(title_digests(t), "digests")
+    new_digests = kept(title_digests(t), "digests")
     other = new_digests.withColumnRenamed("digest", "new_digest")
     changed = digests.join(other, "tconst", "full").where(~F.col("digest").eqNullSafe(F.col("new_digest")))
-    changed = _kept(changed.select("tconst"), "changed-titles")
-    fresh = _kept(C.credit_details({k: df.join(changed, "tconst", "left_semi") for k, df in t.items()}), "fresh-rows")
+    changed = kept(changed.select("tconst"), "changed-titles")
+    fresh = kept(C.credit_details({k: df.join(changed, "tconst", "left_semi") for k, df in t.items()}), "fresh-rows")
     gone = rows.join(changed, "tconst", "left_semi")
     unchanged = rows.join(changed, "tconst", "left_anti")
 

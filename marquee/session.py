@@ -6,7 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.errors import PySparkNotImplementedError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. Adaptive execution re-plans joins from
 # measured sizes (a shuffled side found small is broadcast), coalesces small
@@ -62,8 +62,13 @@ def checkpoint_folder(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-
-
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new, uniquely named folder under the checkpoint folder for intermediate tables."""
     return f"{checkpoint_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new folder under the checkpoint folder and read back, for results that several steps read."""
+    folder = scratch_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -66,6 +67,25 @@ def audit_landings(raws: Mapping[Asset, DataFrame]) -> DataFrame:
     )
 
 
+def shared_ids(raws: Mapping[Asset, DataFrame]) -> DataFrame:
+    """How many different ids each two landings of an asset share: ``asset``, ``a``, ``b`` and ``ids``.
+
+    ``a`` and ``b`` are (landed_at, snapshot_date), ``a`` not after ``b``; where
+    they are the same, ``ids`` counts the landing's own. Ids found in the same
+    landings are counted together first, so pairs are formed of few rows.
+    """
+    landing = F.struct(LANDED_AT, SNAPSHOT_DATE).alias("landing")
+    parts = [raw.select(F.lit(a.name).alias("asset"), F.col(a.raw_columns[0]).alias("id"), landing) for a, raw in raws.items()]
+    ids = parts[0]
+    for part in parts[1:]:
+        ids = ids.unionByName(part)
+    held = ids.where("id is not null").groupBy("asset", "id").agg(F.sort_array(F.collect_set("landing")).alias("landings"))
+    alike = held.groupBy("asset", "landings").agg(F.count(F.lit(1)).alias("ids"))
+    first = alike.select("asset", "landings", "ids", F.posexplode("landings").alias("at", "a"))
+    both = first.select("asset", "a", "ids", F.explode(F.expr("slice(landings, at + 1, size(landings))")).alias("b"))
+    return both.groupBy("asset", "a", "b").agg(F.sum("ids").alias("ids"))
+
+
 def label_days(raws: Mapping[Asset, DataFrame]) -> DataFrame:
     """Storage labels of every asset and day present: asset, snapshot_date, asset_label, date_label, path."""
     days = landing_manifest(raws).select("asset", SNAPSHOT_DATE)
@@ -224,3 +244,34 @@ def snapshot_labels(spark: SparkSession, root: str) -> DataFrame:
 def landing_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every landing of every asset and day with its line count and whether it is in force."""
     return audit_landings(read_all_raw(spark, root))
+
+
+BROKEN_SCHEMA = (
+    f"asset string, {SNAPSHOT_DATE} date, {LANDED_AT} timestamp_ntz, ids bigint, compared_with timestamp_ntz, "
+    "lost_ids bigint, new_ids bigint, broken_off boolean"
+)
+
+
+def broken_landings(spark: SparkSession, root: str, share: float = 0.1) -> DataFrame:
+    """Every landing, compared with the latest earlier one of its asset that did not break off itself.
+
+    A landing counts as broken off if it lacks more than ``share`` of the ids of
+    the landing before. What is brought to the driver is one number for each two
+    landings of an asset.
+    """
+    counts: dict[str, dict] = {}
+    for asset, a, b, ids in shared_ids(read_all_raw(spark, root)).collect():
+        counts.setdefault(asset, {})[tuple(a), tuple(b)] = ids
+    rows = []
+    for asset, shared in counts.items():
+        sound = None
+        for landing in sorted(a for a, b in shared if a == b):
+            ids, compared, lost, new, broken = shared[landing, landing], None, None, None, False
+            if sound is not None:
+                both, compared = shared.get((sound, landing), 0), sound[0]
+                lost, new = shared[sound, sound] - both, ids - both
+                broken = lost > Fraction(str(share)) * shared[sound, sound]
+            if not broken:
+                sound = landing
+            rows.append((asset, landing[1], landing[0], ids, compared, lost, new, broken))
+    return spark.createDataFrame(rows, BROKEN_SCHEMA)
