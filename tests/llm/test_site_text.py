@@ -1,3 +1,6 @@
+from pyspark.sql import functions as F
+
+from marquee.llm import jobs
 from marquee.llm.site_text import extract_text, main_text, read_page
 
 PAGE = """<!DOCTYPE html><html><head><title>No</title></head><body><div class="cookie-notice">No</div><header>No</header>
@@ -61,3 +64,33 @@ def test_a_box_on_few_pages_of_a_large_host_goes(spark):
 def test_equal_subtrees_have_equal_hashes():
     (a, *_), (b, *_), (c, *_) = (read_page(h)[1] for h in ("<div>x<p>y</div>", "<p>1</p><div> x <p>y</p></div>", "<div>x y</div>"))
     assert a[0] == b[0] != c[0]
+
+
+def words(text):
+    return set(text.split())
+
+
+def test_shapes_alone_find_menus_and_adverts(spark, sf01):
+    pages = spark.read.parquet(f"{sf01}/pages.parquet")
+    known = {r.page_id: r.text for r in jobs.page_texts(spark, sf01).collect()}
+    hosts = {r.host: r["count"] for r in pages.groupBy(F.expr("lower(regexp_extract(url, '://([^/?#]*)', 1))").alias("host")).count().collect()}
+    parts = F.expr("regexp_extract(html, '(?s)<nav>(.*?)</nav>', 1)"), F.expr("regexp_extract(html, '(?s)<article>(.*)</article>', 1)")
+    html = {r.page_id: r for r in pages.select("page_id", "url", *[c.alias(n) for c, n in zip(parts, ("nav", "article"))]).collect()}
+    found = {r.page_id: r.text for r in extract_text(pages, ["page_id"], "url", "html", marks=False).collect()}
+    large = [i for i, r in html.items() if hosts[r.url.split("://")[1].split("/")[0].split("?")[0].split("#")[0].lower()] >= 12]
+    assert len(large) > 50
+    exact = sum(found[i] == known[i] for i in large)
+    assert exact > 0.9 * len(large)
+    # Whatever else stays, no article loses a word.
+    assert all(words(known[i]) <= words(found[i]) for i in html)
+
+
+def test_shapes_do_not_take_articles_apart(spark):
+    # Made-up sites: articles cut into boxes of one shape, and articles with lists like those of the menu.
+    boxes = [(i, "http://a.org", "".join(f"<div class=part><p>Part {i} {j} {'long ' * 30 * (j == 0)}</p></div>" for j in range(4))) for i in range(9)]
+    menu = "<div class=top><ul><li>{0} a<li>{0} b</ul></div>"
+    lists = [(i, "http://b.org", f"{menu.format(i)}<div><p>{f'text {i} ' * 50}</p><ul><li>one {i}<li>two {i}</ul></div>") for i in range(10, 19)]
+    rows = spark.createDataFrame(boxes + lists, "id int, url string, html string")
+    found = {r.id: r.text for r in extract_text(rows, ["id"], "url", "html").collect()}
+    assert all(f"Part {i} {j}" in found[i] for i in range(9) for j in range(4))
+    assert all(found[i].endswith(f"one {i}\ntwo {i}") and found[i].startswith("text") for i in range(10, 19))
