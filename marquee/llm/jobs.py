@@ -18,7 +18,7 @@ from marquee.llm.byte_bpe import Tokenizer
 from marquee.llm.language import language_profiles, predict_language
 from marquee.llm.licences import find_licences
 from marquee.llm.near_copies import near_copy_groups
-from marquee.llm.secrets import secret_spans
+from marquee.llm.secrets import secret_spans, word_ranks
 from marquee.llm.site_text import extract_text
 from marquee.llm.tables import read_table, small_batches, stored
 from marquee.llm.url_filter import Rule, judge_urls
@@ -109,7 +109,8 @@ def _counted(kind: str) -> Column:
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Where every document holds secrets: counts by kind, all spans, and a digest of those of the fixed patterns."""
-    found = read_table(spark, root, "documents").select("doc_id", secret_spans("text").alias("spans"))
+    documents = read_table(spark, root, "documents")
+    found = documents.select("doc_id", secret_spans("text", word_ranks(documents, "text")).alias("spans"))
     fixed = F.filter("spans", lambda s: s["kind"] != "guess")
     return found.select(
         "doc_id",

@@ -4,16 +4,19 @@ Three fixed patterns always count. Beside them, values in a credential context
 ("pwd: …", "Authorization: Bearer …") that the patterns do not cover, or only
 in part, count if guessing them would take many tries. That cost comes from
 the cheapest way to build the value from words, dates, repeats, keyboard walks
-and single characters, found by dynamic programming over its prefixes.
+and single characters, found by dynamic programming over its prefixes. A word
+costs its place in a list: frequent passwords first, then the frequent words of
+the texts themselves.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from math import log10
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ASSIGNMENT = re.compile(
@@ -49,6 +52,12 @@ COMMON_WORDS = (
     "shadow superman michael jordan hunter test user guest root secret changeme default example love "
     "summer winter spring autumn hello freedom whatever trustno ninja flower cheese computer internet"
 ).split()
+# Their places in that order; the words of texts follow.
+PASSWORD_RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 2)}
+# Words taken from texts, and how many letters they may have.
+TEXT_WORDS, FEWEST_LETTERS, MOST_LETTERS = 20_000, 4, 20
+# What follows a colon or equals sign may be a secret that many copies of a text repeat, so it is not a known word.
+TEXT_WORD = rf"\b(?<![:=]['\x22 ]{{0,2}})[a-z]{{{FEWEST_LETTERS},{MOST_LETTERS}}}\b"
 # Rows of keys; neighbours in a row, and neighbours in the alphabet or among digits, make a walk.
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz", "0123456789")
 STEPS = {pair for row in KEY_ROWS for a, b in zip(row, row[1:], strict=False) for pair in (a + b, b + a)}
@@ -62,7 +71,15 @@ CHARACTERS = ((re.compile("[0-9]"), 10), (re.compile("[a-z]"), 26), (re.compile(
 LONGEST_PERIOD = 8
 
 
-def guess_cost(value: str) -> float:
+def word_ranks(texts: DataFrame, text_column: str, size: int = TEXT_WORDS) -> dict[str, int]:
+    """The place of every word that an attacker would try: frequent passwords, then the ``size`` most frequent words of ``texts``."""
+    words = F.regexp_extract_all(F.lower(F.coalesce(F.col(text_column), F.lit(""))), F.lit(TEXT_WORD), F.lit(0))
+    counts = texts.select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    found = [row["word"] for row in counts.orderBy(F.desc("n"), "word").limit(size).collect()]
+    return {word: rank for rank, word in enumerate(dict.fromkeys([*COMMON_WORDS, *found]), 2)}
+
+
+def guess_cost(value: str, ranks: Mapping[str, int] = PASSWORD_RANKS) -> float:
     """The power of ten of the tries needed to guess ``value``; 0 for an empty one."""
     size = len(value)
     plain = value.lower().translate(LOOKALIKES)
@@ -70,12 +87,11 @@ def guess_cost(value: str) -> float:
     for pattern, cost in ((DATE, DAY), (WORD_LIKE, WORD)):
         for found in pattern.finditer(value):
             ends.setdefault(found.end(), []).append((found.start(), cost))
-    for rank, word in enumerate(COMMON_WORDS, 2):
-        at = plain.find(word)
-        while at >= 0:
-            upper = STEP * (value[at : at + len(word)] != word)
-            ends.setdefault(at + len(word), []).append((at, log10(rank) + upper))
-            at = plain.find(word, at + 1)
+    for start in range(size - FEWEST_LETTERS + 1):
+        for end in range(start + FEWEST_LETTERS, min(start + MOST_LETTERS, size) + 1):
+            if rank := ranks.get(plain[start:end]):
+                changed = STEP * (value[start:end] != plain[start:end])
+                ends.setdefault(end, []).append((start, log10(rank) + changed))
     character = log10(sum(count for kind, count in CHARACTERS if kind.search(value)) or 1)
     best, walk = [0.0] * (size + 1), float("inf")
     same = [0] * (LONGEST_PERIOD + 1)
@@ -96,7 +112,7 @@ def guess_cost(value: str) -> float:
     return best[size]
 
 
-def find_secrets(text: str | None) -> list[tuple[str, int, int, float]]:
+def find_secrets(text: str | None, ranks: Mapping[str, int] = PASSWORD_RANKS) -> list[tuple[str, int, int, float]]:
     """Every secret as (kind, start, end, guess cost), by start and then kind; null and empty texts have none.
 
     Positions are code points, ends are exclusive. Spans of different kinds may
@@ -106,44 +122,44 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, float]]:
     lower = text.lower()
     spans = []
     if any(hint in lower for hint in ASSIGNMENT_HINTS):
-        spans += [("assign", *m.span(), guess_cost(m[2])) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= ASSIGNED]
+        spans += [("assign", *m.span(), guess_cost(m[2], ranks)) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= ASSIGNED]
     for kind, pattern in (("access", ACCESS_KEY), ("hex", HEX)):
-        spans += [(kind, *m.span(), guess_cost(m[0])) for m in pattern.finditer(text)]
+        spans += [(kind, *m.span(), guess_cost(m[0], ranks)) for m in pattern.finditer(text)]
     if any(hint in lower for hint in CONTEXT_HINTS):
         fixed = [span[1:3] for span in spans]
         for m in CONTEXT.finditer(text):
             start, end = m.span(1)
-            if (cost := guess_cost(m[1])) >= HARD_TO_GUESS and not any(a <= start and end <= b for a, b in fixed):
+            if (cost := guess_cost(m[1], ranks)) >= HARD_TO_GUESS and not any(a <= start and end <= b for a, b in fixed):
                 spans.append(("guess", start, end, cost))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def redacted(text: str | None) -> str | None:
+def redacted(text: str | None, ranks: Mapping[str, int] = PASSWORD_RANKS) -> str | None:
     """The text with every stretch covered by secrets replaced by ``[secret]``; null stays null."""
     parts, at = [], 0
-    for _, start, end, _ in find_secrets(text):
+    for _, start, end, _ in find_secrets(text, ranks):
         if start >= at:
             parts += [text[at:start], "[secret]"]
         at = max(at, end)
     return text if not parts else "".join(parts) + text[at:]
 
 
-def secret_spans(text: Column | str) -> Column:
+def secret_spans(text: Column | str, ranks: Mapping[str, int] = PASSWORD_RANKS) -> Column:
     """The secrets of a text column, as ``find_secrets`` lists them; empty for null."""
     names = ("kind", "start", "end", "cost")
 
     @F.pandas_udf("array<struct<kind string, start long, end long, cost double>>")
     def found(texts: pd.Series) -> pd.Series:
-        return pd.Series([[dict(zip(names, s, strict=True)) for s in find_secrets(t)] for t in texts], dtype=object)
+        return pd.Series([[dict(zip(names, s, strict=True)) for s in find_secrets(t, ranks)] for t in texts], dtype=object)
 
     return found(text)
 
 
-def redact_secrets(text: Column | str) -> Column:
+def redact_secrets(text: Column | str, ranks: Mapping[str, int] = PASSWORD_RANKS) -> Column:
     """A text column without its secrets; texts that have none stay exactly as they are."""
 
     @F.pandas_udf("string")
     def cleaned(texts: pd.Series) -> pd.Series:
-        return pd.Series([redacted(t) for t in texts], dtype=object)
+        return pd.Series([redacted(t, ranks) for t in texts], dtype=object)
 
     return cleaned(text)
