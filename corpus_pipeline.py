@@ -17,7 +17,7 @@ from marquee.llm.byte_bpe import Tokenizer
 from marquee.llm.jobs import RANKS_FILE, word_count
 from marquee.llm.language import UNDETERMINED, language_profiles, predict_language
 from marquee.llm.near_copies import near_copy_groups
-from marquee.llm.secrets import redact_secrets
+from marquee.llm.secrets import redact_secrets, word_ranks
 from marquee.llm.tables import read_table, stored, use_small_batches
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -51,9 +51,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, with ``[secret]`` in place of every secret."""
+    """All documents, with ``[secret]`` in place of every secret; null texts stay null."""
     use_small_batches(spark)
-    cleaned = docs.select(COLUMNS).withColumn("text", redact_secrets("text"))
+    cleaned = docs.select(COLUMNS).withColumn("text", redact_secrets("text", word_ranks(docs, "text")))
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
