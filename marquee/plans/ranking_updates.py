@@ -81,7 +81,7 @@ def updated_sums(before: DataFrame, gone: DataFrame, fresh: DataFrame, rows: Dat
     taken = name_sums(gone).select(*NAME, *_typed_sums(lambda c: -F.col(c)))
     every = before.unionByName(taken).unionByName(name_sums(fresh))
     summed = every.groupBy(*NAME).agg(*_typed_sums(lambda c: F.sum(c)), F.max(F.abs("huge")).alias("rounded"))
-    summed = summed.where("titles > 0").checkpoint()
+    summed = kept(summed.where("titles > 0"), "sums")
     exact = summed.where("rounded = 0").select(*NAME, *SUMS)
     # Names with a huge rating are summed anew. They are few: a mean rating has one digit before the point, or two.
     again = summed.where("rounded > 0").select(F.col("category").alias("c"), F.col("name").alias("n"))
@@ -116,7 +116,7 @@ def start_rankings(spark: SparkSession, root: str, day: Day, store: str | None,
     base, _ = publish.view_base(spark, root, day)
 
     def derived(written: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        sums = name_sums(written[ROWS_TABLE]).checkpoint()
+        sums = kept(name_sums(written[ROWS_TABLE]), "sums")
         return {SUMS_TABLE: sums, publish.LEADERBOARD_TABLE: _boards(sums)}
 
     frames = {DIGESTS_TABLE: title_digests(t), ROWS_TABLE: C.credit_details(t)}
@@ -145,7 +145,7 @@ def update_rankings(
     unchanged = rows.join(changed, "tconst", "left_anti")
 
     def derived(written: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        new_sums = updated_sums(sums, gone, fresh, written[ROWS_TABLE]).checkpoint()
+        new_sums = kept(updated_sums(sums, gone, fresh, written[ROWS_TABLE]), "sums")
         return {SUMS_TABLE: new_sums, publish.LEADERBOARD_TABLE: _boards(new_sums)}
 
     frames = {DIGESTS_TABLE: new_digests, ROWS_TABLE: unchanged.unionByName(fresh)}
