@@ -58,15 +58,37 @@ def read_dump(spark: SparkSession, path: str, asset: Asset, partitions: int | No
     published as a single large file, ``partitions`` spreads the lines over
     that many partitions (one round-robin shuffle) before anything else runs.
     """
-    lines = data_lines(spark.read.option("lineSep", "\n").text(path))
+    text = _tasks_per_file(spark).read.option("lineSep", "\n").text(path)
+    # Rows are numbered from 0 in every task, in the lower 33 bits.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    text = text.select(F.col("value").alias(LINE), (first & (F.col("_metadata.file_block_start") == 0)).alias("header"))
+    # Joined to nothing of the caller's session, the lines belong to that session and follow its settings.
+    lines = spark.sql(f"SELECT '' AS {LINE}, false AS header WHERE false").unionByName(text)
+    lines = lines.where(~F.col("header") & (F.col(LINE) != "")).select(LINE)
     if partitions:
         lines = lines.repartition(partitions)
     return lines.select(*positional_fields(asset))
 
 
+def _tasks_per_file(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` whose scans never read two files in one task.
+
+    Opening a file is declared to cost as much as a task may read, so a file's
+    first line is the first row of its task.
+    """
+    alone = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if alone.conf.get(name, None) != value:
+            alone.conf.set(name, value)
+    alone.conf.unset("spark.sql.files.maxPartitionNum")
+    alone.conf.set("spark.sql.files.openCostInBytes", alone.conf.get("spark.sql.files.maxPartitionBytes"))
+    return alone
+
+
 def data_lines(text: DataFrame) -> DataFrame:
-    """The lines of dump files read as text (``line``, ``file``), without each file's header and blank lines.
+    """The lines of streamed dump files (``line``, ``file``), without each file's header and blank lines.
 
+    A stream can't number its rows, so headers are told by the file they begin.
     Lines stay exactly as written, whatever characters they hold. Only a file's
     beginning has a header, should a file be read in several parts.
     """

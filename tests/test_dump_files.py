@@ -58,6 +58,32 @@ def test_lines_survive_as_written(spark, scratch):
     assert sorted(map(str, found)) == sorted(str(r) for r in _rows(rows[:-1]))
 
 
+def test_headers_go_without_python(spark, scratch):
+    import os
+
+    from marquee.assets import TITLE_RATINGS
+
+    os.makedirs(f"{scratch}/plain")
+    # Made-up rating lines: many small files, one without lines, one with a header only, one read in many parts.
+    wanted = []
+    for i in range(40):
+        lines = [f"tt{i}-{j}\t{j % 10}\t3" for j in range({0: 0, 1: 20_000}.get(i, 3))]
+        wanted += [line.split("\t")[0] for line in lines]
+        with open(f"{scratch}/plain/part-{i}.tsv", "w", encoding="utf-8") as f:
+            f.write("\n".join(["tconst\taverageRating\tnumVotes", *lines]) + "\n" if i != 2 else "")
+    wanted = [w for w in wanted if not w.startswith("tt2-")]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        found = tsv.read_dump(spark, f"{scratch}/plain", TITLE_RATINGS)
+        assert sorted(r.tconst for r in found.collect()) == sorted(wanted)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "InPandas" not in plan and "Union" not in plan
+    assert found.sparkSession is spark
+
+
 def _rows(fields):
     from pyspark.sql import Row
 
