@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marquee.assets import NAME_BASICS, TABLE_KEYS
 from marquee.operators.cleaning import type_fields, typed
 from marquee.operators.ranking import mean_of_partials, merged_partials, rating_partials
+from marquee.operators.spread import join_spread
 from marquee.plans import credits as C
 from marquee.sources.dumps import Day, read_day_dumps
 
@@ -76,8 +77,10 @@ def credit_outcomes(spark: SparkSession, root: str, day: Day = None) -> DataFram
         .join(t["people"].select("tconst", "nconst").distinct().withColumn("listed", met), ["tconst", "nconst"], "left")
         .join(titles, "tconst", "left")
         .join(t["ratings"].select("tconst").distinct().withColumn("has_rating", met), "tconst", "left")
-        .join(people.select("nconst").distinct().withColumn("known_person", met), "nconst", "left")
     )
+    # One person may hold a large share of all credits.
+    known = people.select("nconst").distinct().withColumn("known_person", met)
+    pairs = join_spread(pairs, known, "nconst", by="tconst", sizes=t["credits"].where(F.col("category").isin(*C.ACTING_CATEGORIES)))
     flags = ["known_person", "listed", "known_title", "has_runtime", "has_rating"]
     return pairs.select(
         "nconst",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marquee.assets import ASSETS, NAME_BASICS, TITLE_BASICS, TITLE_PRINCIPALS, TITLE_RATINGS, Asset
 from marquee.operators.cleaning import type_fields
 from marquee.operators.ranking import mean_of_partials, merged_partials, rating_partials
+from marquee.operators.spread import join_spread
 from marquee.plans import publish
 from marquee.sources import tables
 from marquee.sources.dumps import Day, landing_base, read_day_dumps
@@ -47,7 +48,7 @@ def title_credits(credits: DataFrame, people: DataFrame) -> DataFrame:
     credits meet in one task, which is why repeats are removed before.
     """
     names = people.where("nconst is not null").groupBy("nconst").agg(F.min("primaryName").alias("name"))
-    rows = credits.where("tconst is not null").distinct().join(names, "nconst", "left")
+    rows = join_spread(credits.where("tconst is not null").distinct(), names, "nconst", by="tconst", sizes=credits)
     # Nulls come last in every field, so each field is led by whether it is missing.
     order = [F.struct(F.isnull(c).alias("missing"), F.col(c).alias("value")).alias(c) for c in CREDIT_COLUMNS]
     listed = F.sort_array(F.collect_list(F.struct(*order, F.col("name").alias("name"))))
