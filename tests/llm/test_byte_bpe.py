@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from marquee.llm import jobs
-from marquee.llm.byte_bpe import ByteBpe, read_ranks, replay_merges
+from marquee.llm.byte_bpe import ByteBpe, Tokenizer, read_ranks, replay_merges
 
 RANKS = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], jobs.RANKS_FILE))
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -52,3 +52,11 @@ def test_documents(spark, odd):
         want = np.array(LIBRARY.encode_ordinary(texts[r.doc_id]), "<u4")
         assert (r.n_tokens, r.ids_sha256) == (len(want), hashlib.sha256(want.tobytes()).hexdigest())
         assert r.decoded_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest()
+
+
+def test_odd_columns(spark):
+    bpe = Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], jobs.RANKS_FILE))
+    rows = spark.createDataFrame([(None,), ("",), ("word " * 100_000,)], "text string")
+    packed = [bytes(r[0] or b"") for r in rows.select(bpe.encode("text")).collect()]
+    assert packed[:2] == [b"", b""] and ids(packed[2]) == LIBRARY.encode_ordinary("word " * 100_000)
+    assert rows.limit(0).select(bpe.encode("text")).collect() == []

@@ -1,4 +1,7 @@
 import random
+import re
+
+import xxhash
 
 from marquee.llm.fingerprints import fingerprints, likeness, near_fingerprints
 
@@ -45,3 +48,23 @@ def test_search_finds_all_near_fingerprints_once(spark):
     got = [tuple(r) for r in near_fingerprints(some, rows, 3).collect()]
     want = {(a, b, apart(a, b)) for a in signed if abs(a) % 3 == 0 for b in signed if 0 < apart(a, b) <= 3}
     assert len(got) == len(set(got)) and set(got) == want
+
+
+def plain_fingerprint(text):
+    words = re.split(r"\s+", (text or "").strip(" ").lower(), flags=re.ASCII)
+    votes, total = [0] * 64, 0
+    for word, following in zip(words, [*words[1:], None]):
+        h = xxhash.xxh64_intdigest(word.encode(), 42)
+        if following is not None:
+            h = xxhash.xxh64_intdigest(following.encode(), h)
+        total += len(word)
+        for bit in range(64):
+            votes[bit] += len(word) * (h >> bit & 1)
+    return sum(1 << bit for bit in range(64) if 2 * votes[bit] > total)
+
+
+def test_a_whole_table_matches_a_plain_count(spark, odd):
+    texts = spark.read.parquet(f"{odd}/documents.parquet").where("length(text) < 3000 or text is null").distinct()
+    want = {r.doc_id: plain_fingerprint(r.text) for r in texts.collect()}
+    found = {r.doc_id: r.fingerprint & (2**64 - 1) for r in fingerprints(texts, ["doc_id"], "text").collect()}
+    assert found == want

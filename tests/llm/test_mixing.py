@@ -1,9 +1,11 @@
 import math
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.llm import jobs
 from marquee.llm.mixing import mix_sources, source_plan
 
 SIZES = {"large": 4000, "middle": 1000, "small": 250, None: 125}
@@ -58,3 +60,20 @@ def test_odd_tables(spark):
     rows = spark.createDataFrame([(1, "a", None, "x"), (None, None, 0, "x"), (2, "b", 5, "x"), (2, "b", 5, "x")], schema)
     mixed = mix_sources(rows, plan(rows, repetition_limit=2.0)[0], "id", "source").collect()
     assert sorted(r.id or 0 for r in mixed) == [0, 1, 2, 2]
+
+
+def test_documents_are_read_by_weights_found_in_closed_form(spark, sf001):
+    texts = {r.doc_id: (r.source, len(re.findall(r"\S+", r.text or "", re.ASCII))) for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+    sizes = Counter()
+    for source, words in texts.values():
+        sizes[source] += words
+    # The smallest source is read as often as allowed for one pass over the largest, or all alike if that takes less.
+    spread = math.log(max(sizes.values()) / min(sizes.values()))
+    exponent = max(0.0, 1 - math.log(jobs.REPETITION_LIMIT) / spread)
+    lifted = {s: n**exponent for s, n in sizes.items()}
+    rows = jobs.source_mixture(spark, sf001).collect()
+    assert {r.doc_id for r in rows} == texts.keys()
+    for r in rows:
+        assert r.source == texts[r.doc_id][0] and 0 <= r.position <= 1
+        assert r.weight == pytest.approx(lifted[r.source] / sum(lifted.values()), rel=1e-6)
+    assert max(Counter(r.doc_id for r in rows).values()) <= jobs.REPETITION_LIMIT

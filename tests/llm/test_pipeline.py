@@ -25,6 +25,15 @@ def test_odd_rows_and_empty_tables(spark, sf001):
             stage(spark, docs, sf001).collect()
 
 
+def test_very_long_texts_pass_every_stage(spark, sf001):
+    words = " ".join(f"word{i}" for i in range(100_000))
+    docs = spark.createDataFrame([(1, words, "en", "a", len(words), 1), (2, "Some short text", "en", "a", 15, 1)], SCHEMA)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = corpus_pipeline.stored(stage(spark, docs, sf001), "stage")
+        assert {r.doc_id for r in docs.select("doc_id").collect()} == {1, 2}
+    assert docs.where("doc_id = 1").first().n_tokens > 100_000
+
+
 def test_one_document_of_each_group_stays_whatever_the_ids(spark, sf001):
     texts = [" ".join(f"{word}{i}" for word in "some words that no other text here has in common with it".split()) for i in range(7)]
     rows = [(None, texts[0]), (None, texts[1]), (None, texts[2]), (5, texts[3]), (5, texts[4]), (5, texts[4])]
