@@ -51,14 +51,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, with ``[secret]`` in place of every secret; null texts stay null."""
+    """All documents, with ``[secret]`` in place of every secret; null texts stay null, and so does their ``n_chars``."""
     use_small_batches(spark)
     cleaned = docs.select(COLUMNS).withColumn("text", redact_secrets("text", word_ranks(docs, "text")))
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents in the order of the mixture, those of small sources repeated to lift their share."""
+    """All documents in the order of the mixture, those of small sources repeated to lift their share.
+
+    Documents without a source form one of their own; null texts count no words and stay.
+    """
     plan = mixing.source_plan(docs, "doc_id", "source", word_count("text"), repetition_limit=REPETITION_LIMIT)
     mixed = mixing.mix_sources(docs.select(COLUMNS), plan, "doc_id", "source")
     # The text's hash spreads documents without an id, which share a position.
@@ -66,7 +69,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Each document's token ids, packed as little-endian unsigned 32-bit integers, and their number."""
+    """Each document's token ids, packed as little-endian unsigned 32-bit integers, and their number.
+
+    Null texts have no tokens.
+    """
     use_small_batches(spark)
     bpe = Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
     tokens = docs.select("doc_id", "lang", "source", bpe.encode("text").alias("token_ids"))
