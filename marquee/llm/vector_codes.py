@@ -47,15 +47,15 @@ class GridCells:
 
     def _candidates(self, cells: np.ndarray) -> np.ndarray:
         """For each cell, which entries can be nearest to a point of its box."""
-        low = cells * self.cell
-        high = low + self.cell - 1
         least = np.zeros((len(cells), len(self.entries)), np.int64)
         most = np.zeros_like(least)
         for axis in range(cells.shape[1]):
-            below = low[:, axis, None] - self.entries[:, axis]
-            above = self.entries[:, axis] - high[:, axis, None]
-            least += np.maximum(np.maximum(below, above), 0) ** 2
-            most += np.maximum(np.abs(below), np.abs(above)) ** 2
+            # Many cells share a side, whose distances to the entries are worked out once.
+            sides, side = np.unique(cells[:, axis], return_inverse=True)
+            low = sides[:, None] * self.cell
+            below, above = low - self.entries[:, axis], self.entries[:, axis] - (low + self.cell - 1)
+            least += (np.maximum(np.maximum(below, above), 0) ** 2)[side]
+            most += (np.maximum(np.abs(below), np.abs(above)) ** 2)[side]
         return least <= most.min(axis=1, keepdims=True)
 
     def nearest(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
