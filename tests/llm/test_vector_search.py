@@ -38,3 +38,18 @@ def test_bounds_never_fall_below_the_product():
     for segments in (1, 4, 16):
         stats = segment_statistics(x, segments)
         assert (stats @ stats.T >= x @ x.T - 1e-9).all()
+
+
+def test_full_blocks_and_queries_in_several_batches(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SPREAD", 2)
+    monkeypatch.setattr(vector_search, "BLOCK_NUMBERS", 100)
+    rng = np.random.default_rng(4)
+    rows = [(i, rng.integers(-3, 4, 5).tolist()) for i in range(90)]
+    table = spark.createDataFrame(rows, "id long, vector array<long>")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        found = top_products(table, table, 3).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert sorted(map(tuple, found)) == slow_top(rows, rows, 3)
