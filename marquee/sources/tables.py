@@ -15,7 +15,9 @@ back. If the run stops half-way, the next publication finds the last entry of
 the log not carried out and finishes it first. Publications can be undone, last
 one first, and versions that none of the kept ones needs can be removed.
 
-One job at a time may publish to a namespace.
+One job at a time may publish to a catalog's namespace. Sessions with catalogs
+of their own may share a warehouse, and with it the log: each entry has a number
+and a folder of its own, so they can add to it at the same time.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -153,7 +156,8 @@ def log_folder(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) -> str:
 def publication_log(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) -> list[Switch]:
     """Every entry of a namespace's log, oldest first; a few short rows for each publication."""
     try:
-        rows = spark.read.schema(LOG_SCHEMA).parquet(log_folder(spark, namespace)).collect()
+        reader = spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true")
+        rows = reader.parquet(log_folder(spark, namespace)).collect()
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -163,10 +167,29 @@ def publication_log(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) ->
     return sorted(switches, key=lambda s: (s.entry, s.table))
 
 
+def _new_entry(spark: SparkSession, namespace: str, after: int) -> int:
+    """The first number above ``after`` that no other entry of the log has taken."""
+    entry = after + 1
+    while True:
+        files, path = _on_storage(spark, f"{log_folder(spark, namespace)}/_taken/{entry}")
+        try:
+            if files.createNewFile(path):
+                return entry
+        except Py4JJavaError as err:
+            # Taken between the look and the creation.
+            if not err.java_exception.getClass().getName().endswith("FileAlreadyExistsException"):
+                raise
+        entry += 1
+
+
 def _record(spark: SparkSession, namespace: str, switches: Iterable[Switch]) -> None:
-    """Add one entry to the log: a single file, so that it is there as a whole or not at all."""
+    """Add one entry to the log: a single file, so that it is there as a whole or not at all.
+
+    It gets a new folder, as jobs that write to one folder remove each other's unfinished files.
+    """
     rows = [tuple(vars(s).values()) for s in switches]
-    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_folder(spark, namespace))
+    folder = f"{log_folder(spark, namespace)}/{uuid.uuid4().hex}"
+    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.parquet(folder)
 
 
 def _same_version(a: str | None, b: str | None) -> bool:
@@ -182,7 +205,7 @@ def _last_switch(log: list[Switch]) -> list[Switch]:
 
 def _undo(spark: SparkSession, namespace: str, log: list[Switch], undone: list[Switch]) -> None:
     """Write down that a publication is undone, then switch its tables back."""
-    entry = max(s.entry for s in [*log, *undone]) + 1
+    entry = _new_entry(spark, namespace, max(s.entry for s in [*log, *undone]))
     at = max(dt.datetime.now(dt.timezone.utc), max(s.at for s in undone))
     back = [
         Switch(entry, UNDONE, s.publication, s.table, s.replaced, s.folder, s.snapshot_date, s.rows, at) for s in undone
@@ -244,8 +267,10 @@ def _switch_all(
 ) -> None:
     """Publish new versions of several tables: all of them, or none if one can't be switched."""
     log = settle(spark, namespace)
-    entry = max((s.entry for s in log), default=0) + 1
-    number = max((s.publication for s in log), default=0) + 1
+    last = max((s.entry for s in log), default=0)
+    entry = _new_entry(spark, namespace, last)
+    # Publications that others are adding just now have the numbers between.
+    number = max((s.publication for s in log), default=0) + entry - last
     at = max([dt.datetime.now(dt.timezone.utc), *(s.at for s in log)])
     new = [
         Switch(entry, PUBLISHED, number, t, folder, published_location(spark, t, namespace), day, rows[t], at)
@@ -365,7 +390,7 @@ def clean_up(spark: SparkSession, keep: int = 2, namespace: str = DEFAULT_NAMESP
     leaving = [s for s in old if s.publication not in expired]
     if leaving:
         # Written down first: what is removed must not be restored, even if the run stops here.
-        entry = max(s.entry for s in log) + 1
+        entry = _new_entry(spark, namespace, max(s.entry for s in log))
         _record(spark, namespace, [Switch(**{**vars(s), "entry": entry, "event": EXPIRED}) for s in leaving])
     left = []
     for folder in sorted({s.folder for s in old} - needed):

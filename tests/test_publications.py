@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -141,6 +142,20 @@ def test_versions_of_other_processes_are_listed_not_removed(spark, sf001, scratc
     assert tables.clean_up(spark, 1, ns) == folders[:2] and tables.read_published(spark, "numbers", ns).count() == 3
 
 
+def test_sessions_add_to_a_shared_log_at_the_same_time(spark):
+    ns, at = "publications_shared", dt.datetime(2027, 1, 3, tzinfo=dt.timezone.utc)
+
+    entries = [tables._new_entry(spark, ns, 0) for _ in range(32)]
+    assert len(set(entries)) == 32
+
+    def add(n):
+        tables._record(spark, ns, [tables.Switch(n, tables.PUBLISHED, n, f"t{n}", "folder", None, None, 1, at)])
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(add, entries))
+    assert [s.table for s in tables.publication_log(spark, ns)] == [f"t{n}" for n in sorted(entries)]
+
+
 def test_arrivals():
     # Made-up landings: day 2 is complete at 5, lands again in part at 6; day 1 is complete at 6, too.
     a, b, c, d = ASSETS
