@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,7 +80,12 @@ def _tasks_per_file(spark: SparkSession) -> SparkSession:
     alone = spark.newSession()
     for name, value in spark.conf.getAll.items():
         if alone.conf.get(name, None) != value:
-            alone.conf.set(name, value)
+            try:
+                alone.conf.set(name, value)
+            except AnalysisException as err:
+                # Settings of the whole application can't be set for one session.
+                if not err.getCondition().startswith("CANNOT_MODIFY"):
+                    raise
     alone.conf.unset("spark.sql.files.maxPartitionNum")
     alone.conf.set("spark.sql.files.openCostInBytes", alone.conf.get("spark.sql.files.maxPartitionBytes"))
     return alone

@@ -88,3 +88,15 @@ def _rows(fields):
     from pyspark.sql import Row
 
     return [Row(tconst=t, averageRating=r, numVotes=v, ragged=v is None) for t, r, v in fields]
+
+
+def test_settings_of_the_whole_application_do_not_stop_a_read(spark, scratch):
+    from marquee.assets import TITLE_RATINGS
+
+    session = spark.newSession()
+    # As after a second ``getOrCreate`` that names another folder: the session holds a setting that none may set.
+    session._jsparkSession.sessionState().conf().setConfString("spark.checkpoint.dir", f"{scratch}/other")
+    # Made-up rating lines for the test.
+    rows = [("tt1", "7.0", "3"), ("tt2", "5.5", "1")]
+    tsv.write_dump(session.createDataFrame(rows, "tconst string, averageRating string, numVotes string"), f"{scratch}/dump", TITLE_RATINGS)
+    assert sorted(tuple(r)[:3] for r in tsv.read_dump(session, f"{scratch}/dump", TITLE_RATINGS).collect()) == rows
