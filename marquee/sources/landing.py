@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 
 from marquee.assets import ASSETS, LANDED_AT, SNAPSHOT_DATE, TITLE_RATINGS, Asset
 from marquee.functions.records import asset_label, date_label, dump_path
-from marquee.session import scratch_folder
+from marquee.session import ROWS_PER_FILE, scratch_folder
 from marquee.sources.dumps import (
     MANIFEST_SCHEMA,
     Day,
@@ -159,6 +159,7 @@ def land(spark: SparkSession, raw: DataFrame, store: str, asset: Asset) -> list[
         lines.select(*asset.raw_columns, LANDED_AT, SNAPSHOT_DATE)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .partitionBy(SNAPSHOT_DATE)
         .parquet(store_folder(store, asset))
     )

@@ -33,6 +33,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.session import ROWS_PER_FILE
 from marquee.sources.dumps import root_name
 
 DEFAULT_NAMESPACE = "catalogue"
@@ -89,7 +90,7 @@ def new_version_folder(store: str, table: str, base: str | None = None) -> str:
 def write_version(df: DataFrame, store: str, table: str, base: str | None = None) -> str:
     """Write a DataFrame as a new, unpublished version of a table; returns its folder."""
     folder = new_version_folder(store, table, base)
-    df.write.mode("errorifexists").parquet(folder)
+    df.write.mode("errorifexists").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder)
     _written.add(folder)
     return folder
 
